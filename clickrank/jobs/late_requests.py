@@ -1,0 +1,70 @@
+"""Page counts with a side output for the requests that came too late for them."""
+
+from datetime import timedelta
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickrank.functions.epoch import millis
+from clickrank.jobs.leaderboards import ACCESS_DELAY, append_counts
+from clickrank.operators.hits import PAGE_REQUESTS
+from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
+from clickrank.sources.tables import ACCESS_EVENTS
+from clickrank.storage.versions import VERSION, table_path
+from clickrank.streaming.job import CATCH_UP, RunUntil, StreamJob, StreamOptions
+from clickrank.streaming.windows import watermarked
+
+
+class PageCounts(NamedTuple):
+    """The ``counts`` of closed windows, and the ``late`` requests that some of those windows lack."""
+
+    counts: DataFrame
+    late: DataFrame
+
+
+def count_pages_keeping_late(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    window: SlidingWindow = DEFAULT_WINDOW,
+    delay: timedelta = ACCESS_DELAY,
+    options: StreamOptions = CATCH_UP,
+) -> PageCounts:
+    """Count each URL's requests per window, and set aside every request that missed a closed window.
+
+    Spark drops late rows without handing them out, so a second query tracks the same watermark and lists them. The two
+    agree because both take all that has landed since the last run as one delivery. A run that failed should therefore
+    be repeated before more files land.
+    """
+    if options.until == RunUntil.STOPPED or options.batch_limit or options.release_every:
+        raise ValueError("this job takes one whole delivery per run and closes each window on its own")
+    job = StreamJob(spark, output_folder, options)
+    store = job.store("side_output")
+    requests = ACCESS_EVENTS.stream(spark, input_folder).select("ip", "url", "http_method", "ts")
+    append_counts(job, watermarked(job.closable(requests), delay), PAGE_REQUESTS, window)
+
+    def set_aside(delivery: DataFrame, draft: str) -> None:
+        saved = store.latest("clock", StructType.fromDDL("clock_ms BIGINT")).first()
+        clock_ms = F.lit(saved.clock_ms if saved else None).cast("bigint")
+        late_requests(delivery, clock_ms - millis(delay), window).write.parquet(table_path(draft, "late"))
+        advanced = F.greatest(F.max(F.unix_millis("ts")), clock_ms)
+        delivery.agg(advanced.alias("clock_ms")).write.parquet(table_path(draft, "clock"))
+
+    job.commit_batches("side_output", requests, set_aside)
+    job.run()
+    late = late_requests(requests, F.lit(None).cast("bigint"), window).schema
+    return PageCounts(job.table("counts"), store.appended("late", late).drop(VERSION))
+
+
+def late_requests(requests: DataFrame, watermark_ms: Column, window: SlidingWindow) -> DataFrame:
+    """The requests with a window that ends at or before the watermark, and how many such windows each has."""
+    return (
+        PAGE_REQUESTS.of(requests)
+        .select("ip", "url", F.unix_millis("ts").alias("ts_ms"), watermark_ms.alias("watermark_ms"), *window.span())
+        .select(
+            "ip", "url", "ts_ms", "watermark_ms", window.closed_in_span(F.col("watermark_ms")).alias("missed_window_cnt")
+        )
+        .where(F.col("missed_window_cnt") > 0)
+    )
