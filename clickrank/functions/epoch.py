@@ -59,5 +59,5 @@ def wall_clock(time_ms: Column, zone: str) -> Column:
 
 def instant(clock_reading: Column, zone: str = "UTC") -> Column:
     """The instant at which a clock in ``zone`` shows the given ``TIMESTAMP_NTZ``."""
-    as_if_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_WALL_CLOCK), clock_reading))
+    as_if_utc = F.timestamp_seconds((clock_reading - F.expr(_EPOCH_WALL_CLOCK)).cast("decimal(18, 6)"))
     return as_if_utc if zone == "UTC" else F.to_utc_timestamp(as_if_utc, zone)

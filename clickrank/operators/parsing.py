@@ -113,5 +113,5 @@ def _judge(
         message = F.format_string("malformed log line (%s): %s", reason, "line")
         reason = F.when(reason.isNotNull(), F.raise_error(message)).cast("string")
     # Filters stop at a generator. Pushed through a projection, each would split and validate the line again.
-    outcome = F.inline(F.array(F.struct(*fields, reason.alias("reason"))))
-    return ParsedLines(read.select(*carried, outcome), fields)
+    outcome = F.inline(F.array(F.struct(*fields, "reason")))
+    return ParsedLines(read.withColumn("reason", reason).select(*carried, outcome), fields)

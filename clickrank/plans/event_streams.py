@@ -12,7 +12,7 @@ from clickrank.plans import sql_parts as sql
 from clickrank.sources.replay import by_event_time, replay
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from clickrank.storage.workspace import new_folder
-from clickrank.streaming.job import CATCH_UP, RUN_TO_END, StreamOptions
+from clickrank.streaming.job import BACKFILL, CATCH_UP, RUN_TO_END, StreamOptions
 
 
 def _replay_in_time_order(events: DataFrame, job: Callable[..., DataFrame], options: StreamOptions) -> DataFrame:
@@ -27,7 +27,7 @@ def _replay_in_time_order(events: DataFrame, job: Callable[..., DataFrame], opti
 
 def top_items_restart(spark: SparkSession, data_folder: str) -> DataFrame:
     """The streaming item leaderboard, stopped with windows open and restarted from its saved progress."""
-    return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), leaderboards.rank_item_events, RUN_TO_END)
+    return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), leaderboards.rank_item_events, BACKFILL)
 
 
 TOP_ITEMS_RESTART_SQL = f"SELECT * FROM {sql.ITEM_BOARD}"

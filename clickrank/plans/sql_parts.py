@@ -66,8 +66,9 @@ JUDGED_ACCESS_LINES = """(
                  epoch_ms(try_strptime(fields[4], '%d/%m/%Y:%H:%M:%S')) AS ts_ms
           FROM access_lines))"""
 
+# DuckDB puts "?" for an invalid byte where Spark puts U+FFFD. That shows only if the byte is in the behavior field.
 _TOPIC_LINES = """(
-    SELECT DISTINCT partition_id, record_offset, appended_at, try(decode(record_value)) AS line
+    SELECT DISTINCT partition_id, record_offset, appended_at, decode(record_value, 'replace') AS line
     FROM behavior_topic WHERE topic = 'hotitems')"""
 
 LOGGED_BEHAVIOR = f"(SELECT * FROM {JUDGED_BEHAVIOR_LINES} WHERE reason IS NULL)"
@@ -88,8 +89,8 @@ def counted(windowed: str, keys: str, measures: str = "count(*) AS cnt") -> str:
 
 
 def ranked(rows: str, order: str, per: str = "window_end_ms", n: int | None = 5) -> str:
-    limit = "" if n is None else f" QUALIFY row_num <= {n}"
-    return f"(SELECT *, row_number() OVER (PARTITION BY {per} ORDER BY {order}) AS row_num FROM {rows}{limit})"
+    numbered = f"(SELECT *, row_number() OVER (PARTITION BY {per} ORDER BY {order}) AS row_num FROM {rows})"
+    return numbered if n is None else f"(SELECT * FROM {numbered} WHERE row_num <= {n})"
 
 
 def board(rows: str, key: str, size: int = ONE_HOUR, slide: int = FIVE_MINUTES, n: int | None = 5) -> str:

@@ -47,10 +47,8 @@ class VersionedFolder:
 
     def appended(self, table: str, schema: StructType) -> DataFrame:
         """The rows that all versions added to ``table``, each with its ``version``."""
-        paths = filter(self._files.exists, (self.path(version, table) for version in self.versions()))
-        with_version = StructType([*schema, StructField(VERSION, LongType())])
-        rows = self._spark.read.schema(with_version).option("basePath", self._folder).parquet(*paths)
-        return rows.select(*with_version.names)
+        paths = [path for version in self.versions() if self._files.exists(path := self.path(version, table))]
+        return self._read(paths, StructType([*schema, StructField(VERSION, LongType())]))
 
     def latest(self, table: str, schema: StructType) -> DataFrame:
         """``table`` as the newest version wrote it, for tables that every step replaces whole."""
@@ -69,7 +67,10 @@ class VersionedFolder:
         return self._read(list(newest.values()), schema)
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        reader = self._spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", self._folder)
+        return reader.parquet(*paths).select(*schema.names)
 
 
 def table_path(version_path: str, table: str) -> str:

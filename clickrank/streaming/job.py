@@ -1,6 +1,7 @@
 """Running the streaming queries of one job against one output folder."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -36,6 +37,7 @@ _STREAM_DEFAULTS = {
     # Sessions are merged before the shuffle, so a very busy address does not send all its rows to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 class RunUntil(StrEnum):
@@ -223,11 +225,12 @@ class StreamJob:
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for one block. A streaming query copies the session's settings when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -71,17 +71,16 @@ class WindowCounter:
         group = F.window("ts", interval_text(window.size + period - window.slide), interval_text(period))
         group_first = window.last_started_by(F.unix_millis("window.start"))
         group_last = group_first + (window.slides_in(period) - 1)
+        key, count = self.hits.key, F.count("*").alias("cnt")
+        hits = keep_behind_watermark(events, self.hits.condition())
+        if period == window.slide:
+            counts = hits.groupBy(group, key).agg(count)
+            return counts.select(key, group_first.alias(FIRST), group_last.alias(LAST), "cnt")
         return (
-            keep_behind_watermark(events, self.hits.condition())
-            .select(group, self.hits.key, *window.span())
-            .groupBy(
-                "window",
-                self.hits.key,
-                F.greatest(F.col(FIRST), group_first).alias(FIRST),
-                F.least(F.col(LAST), group_last).alias(LAST),
-            )
-            .agg(F.count("*").alias("cnt"))
-            .drop("window")
+            hits.select(key, "ts", *window.span())
+            .groupBy(group, key, FIRST, LAST)
+            .agg(count)
+            .select(key, F.greatest(FIRST, group_first).alias(FIRST), F.least(LAST, group_last).alias(LAST), "cnt")
         )
 
     def counts(self, batch: DataFrame) -> DataFrame:
