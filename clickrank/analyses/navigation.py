@@ -15,14 +15,14 @@ from clickrank.operators.ranking import DEFAULT_N, top_n
 # Values of ``user_id`` that name no account.
 ANONYMOUS = ("", "-")
 
-_CHUNK_MICROSECONDS = 60_000_000
+_CHUNK_MICROSECONDS = 10_000_000
 
 
 def page_moves(requests: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFrame:
     """``cnt`` moves from ``url`` to ``next_url``: successive requests of one address for different URLs.
 
-    Requests at the same time are ordered by URL. An address's requests are put in order a minute at a time, so a
-    crawler or proxy is spread over many tasks.
+    Requests at the same time are ordered by URL. An address's requests are put in order ten seconds at a time, so
+    a crawler or proxy is spread over many tasks.
     """
     steps = with_values(requests, "ip").withColumn("time_us", F.unix_micros("ts"))
     pause_us = F.col("later.time_us") - F.col("earlier.time_us")

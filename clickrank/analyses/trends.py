@@ -22,7 +22,7 @@ _HALF_LIVES_PER_ERA = 256
 
 
 def rank_movements(board: DataFrame, key: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Each key whose rank differs from the window before: it has ``entered`` or ``left``, or gone ``up`` or ``down``."""
+    """Each key whose rank differs from the window before, as having entered, left, or gone up or down."""
     now = board.select(WINDOW_END, key, "row_num")
     before = board.select(
         (F.col(WINDOW_END) + millis(window.slide)).alias(WINDOW_END), key, F.col("row_num").alias("prev_row_num")

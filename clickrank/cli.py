@@ -95,6 +95,7 @@ _FLAGS = {
     "console": ("--console", bool, "also print each report when its window closes"),
     "drop_retries": ("--drop-retries", bool, "count records with equal fields as one event"),
     "batch_limit": ("--batch-limit", int, "most files, or Kafka records, in a micro-batch"),
+    "view": ("--view", str, "name of the counts in SQL"),
     "group": ("--group", str, "consumer group"),
     "threshold": ("--threshold", int, "requests per minute that make a flood"),
     "gap": ("--gap", duration, "longest pause within a visit"),
@@ -187,7 +188,9 @@ def _value(name: str, arguments: argparse.Namespace, spark: SparkSession) -> Any
         case "topic":
             return FolderTopic(arguments.records, arguments.topic)
         case "options":
-            return StreamOptions(arguments.until, arguments.on_malformed, arguments.batch_limit, arguments.release_every)
+            return StreamOptions(
+                arguments.until, arguments.on_malformed, arguments.batch_limit, arguments.release_every
+            )
         case "parser":
             return _PARSERS[arguments.kind]
         case "events":

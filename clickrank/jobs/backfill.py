@@ -9,7 +9,7 @@ from clickrank.operators.ranking import DEFAULT_N, leaderboard
 from clickrank.operators.reports import leaderboard_reports
 from clickrank.operators.windows import DEFAULT_WINDOW, WINDOW_END, SlidingWindow
 from clickrank.sources.logs import read_lines
-from clickrank.storage.versions import VersionedFolder, table_path
+from clickrank.storage.versions import VersionedFolder
 from clickrank.storage.workspace import materialize
 
 
@@ -31,10 +31,10 @@ def backfill_item_reports(
     reports = leaderboard_reports(leaderboard(ITEM_VIEWS.of(parsed.events), "item_id", window, n), zone=zone)
     store = VersionedFolder(spark, output_folder)
     with store.commit() as draft:
-        _write_text(materialize(reports, table_path(draft, "reports")), table_path(draft, "text"))
+        _write_text(materialize(reports, draft.table("reports")), draft.table("text"))
         if on_malformed == OnMalformed.QUARANTINE:
-            parsed.rejects.write.parquet(table_path(draft, "quarantine"))
-    return store.latest("reports", reports.schema)
+            parsed.rejects.write.parquet(draft.table("quarantine"))
+    return store.latest(reports.schema, "reports")
 
 
 def _write_text(reports: DataFrame, folder: str) -> None:

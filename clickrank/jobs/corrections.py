@@ -9,7 +9,7 @@ from clickrank.operators.hits import ITEM_VIEWS
 from clickrank.operators.ranking import DEFAULT_N, leaderboard, rank_runs
 from clickrank.operators.windows import DEFAULT_WINDOW, FIRST, LAST, WINDOW_END, SlidingWindow, merge_spans
 from clickrank.storage.settings import require_unchanged
-from clickrank.storage.versions import VERSION, VersionedFolder, parts_of, table_path, write_parts
+from clickrank.storage.versions import VERSION, VersionedFolder, parts_of, write_parts
 from clickrank.storage.workspace import materialize, temporary_folder
 
 _BOARDS = "window_end_ms BIGINT, item_id BIGINT, cnt BIGINT, row_num BIGINT"
@@ -31,7 +31,7 @@ def publish_boards(
     )
     boards = rank_runs(merge_spans(spans, ["item_id"]), "item_id", window, n)
     with VersionedFolder(spark, output_folder).commit() as draft:
-        write_parts(boards, _day(), table_path(draft, "boards"))
+        write_parts(boards, _day(), draft.table("boards"))
     return read_boards(spark, output_folder)
 
 
@@ -48,7 +48,7 @@ def repair_boards(
     store = VersionedFolder(spark, output_folder)
     stored = read_boards(spark, output_folder)
     published = stored.withColumnsRenamed({"item_id": "published_item_id", "cnt": "published_cnt"})
-    unchanged = F.col("item_id").eqNullSafe(F.col("published_item_id")) & F.col("cnt").eqNullSafe(F.col("published_cnt"))
+    unchanged = F.equal_null("item_id", "published_item_id") & F.equal_null("cnt", "published_cnt")
     differences = (
         leaderboard(ITEM_VIEWS.of(events), "item_id", window, n)
         .join(published, _PLACE, "left")
@@ -58,16 +58,16 @@ def repair_boards(
     with temporary_folder(spark, "repair") as scratch:
         corrections = materialize(differences, f"{scratch}/corrections")
         if days := parts_of(corrections, _day()):
-            kept = store.current("boards", stored.schema, days).join(corrections, _PLACE, "left_anti")
+            kept = store.current(stored.schema, "boards", days).join(corrections, _PLACE, "left_anti")
             with store.commit() as draft:
-                corrections.write.parquet(table_path(draft, "corrections"))
-                write_parts(kept.unionByName(corrections.select(*kept.columns)), _day(), table_path(draft, "boards"))
-    return store.appended("corrections", differences.schema).drop(VERSION)
+                corrections.write.parquet(draft.table("corrections"))
+                write_parts(kept.unionByName(corrections.select(*kept.columns)), _day(), draft.table("boards"))
+    return store.appended(differences.schema, "corrections").drop(VERSION)
 
 
 def read_boards(spark: SparkSession, output_folder: str) -> DataFrame:
     """The stored leaderboards, with all repairs so far."""
-    return VersionedFolder(spark, output_folder).current("boards", StructType.fromDDL(_BOARDS))
+    return VersionedFolder(spark, output_folder).current(StructType.fromDDL(_BOARDS), "boards")
 
 
 def _day() -> Column:

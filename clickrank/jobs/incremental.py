@@ -17,7 +17,7 @@ from clickrank.operators.windows import (
 )
 from clickrank.sources.logs import read_named_lines
 from clickrank.storage.settings import require_unchanged
-from clickrank.storage.versions import VersionedFolder, parts_of, table_path, write_parts
+from clickrank.storage.versions import VersionedFolder, parts_of, write_parts
 from clickrank.storage.workspace import materialize, temporary_folder
 
 _COUNTS = "item_id BIGINT, window_end_ms BIGINT, cnt BIGINT, file_cnt BIGINT"
@@ -55,24 +55,24 @@ def add_files_to_counts(
     unloaded = lines.select("file_name").distinct().join(loaded_files(spark, output_folder), "file_name", "left_anti")
 
     with temporary_folder(spark, "new-counts") as scratch, store.commit() as draft:
-        new_files = sized_for_join(materialize(unloaded, table_path(draft, "files")))
+        new_files = sized_for_join(materialize(unloaded, draft.table("files")))
         parsed = parse_behavior_lines(lines.join(new_files, "file_name", "left_semi"), on_malformed == OnMalformed.FAIL)
         if on_malformed == OnMalformed.QUARANTINE:
-            parsed.rejects.write.parquet(table_path(draft, "quarantine"))
+            parsed.rejects.write.parquet(draft.table("quarantine"))
 
         spans = count_distinct_spans(ITEM_VIEWS.of(parsed.events), ["item_id"], "file_name", window)
         runs = materialize(merge_spans(spans, ["item_id"], ["cnt", "distinct_cnt"]), f"{scratch}/runs")
         added = per_window(runs, window).withColumnRenamed("distinct_cnt", "file_cnt")
         merged = (
-            store.current("counts", schema, parts_of(added, day))
+            store.current(schema, "counts", parts_of(added, day))
             .unionByName(added)
             .groupBy("item_id", WINDOW_END)
             .agg(F.sum("cnt").alias("cnt"), F.sum("file_cnt").alias("file_cnt"))
         )
-        write_parts(merged, day, table_path(draft, "counts"))
-    return store.current("counts", schema)
+        write_parts(merged, day, draft.table("counts"))
+    return store.current(schema, "counts")
 
 
 def loaded_files(spark: SparkSession, output_folder: str) -> DataFrame:
     """The ``file_name`` of every counted file, with the ``version`` that added it."""
-    return VersionedFolder(spark, output_folder).appended("files", StructType.fromDDL("file_name STRING"))
+    return VersionedFolder(spark, output_folder).appended(StructType.fromDDL("file_name STRING"), "files")

@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 from clickrank.functions.epoch import millis
 from clickrank.jobs.leaderboards import ACCESS_DELAY, append_counts
 from clickrank.operators.hits import PAGE_REQUESTS
-from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
+from clickrank.operators.windows import DEFAULT_WINDOW, FIRST, LAST, SlidingWindow
 from clickrank.sources.tables import ACCESS_EVENTS
-from clickrank.storage.versions import VERSION, table_path
+from clickrank.storage.versions import VERSION, Version
 from clickrank.streaming.job import CATCH_UP, RunUntil, StreamJob, StreamOptions
-from clickrank.streaming.windows import watermarked
 
 
 class PageCounts(NamedTuple):
@@ -43,19 +42,19 @@ def count_pages_keeping_late(
     job = StreamJob(spark, output_folder, options)
     store = job.store("side_output")
     requests = ACCESS_EVENTS.stream(spark, input_folder).select("ip", "url", "http_method", "ts")
-    append_counts(job, watermarked(job.closable(requests), delay), PAGE_REQUESTS, window)
+    append_counts(job, job.watermarked(requests, delay), PAGE_REQUESTS, window)
 
-    def set_aside(delivery: DataFrame, draft: str) -> None:
-        saved = store.latest("clock", StructType.fromDDL("clock_ms BIGINT")).first()
+    def set_aside(delivery: DataFrame, draft: Version) -> None:
+        saved = store.latest(StructType.fromDDL("clock_ms BIGINT"), "clock").first()
         clock_ms = F.lit(saved.clock_ms if saved else None).cast("bigint")
-        late_requests(delivery, clock_ms - millis(delay), window).write.parquet(table_path(draft, "late"))
+        late_requests(delivery, clock_ms - millis(delay), window).write.parquet(draft.table("late"))
         advanced = F.greatest(F.max(F.unix_millis("ts")), clock_ms)
-        delivery.agg(advanced.alias("clock_ms")).write.parquet(table_path(draft, "clock"))
+        delivery.agg(advanced.alias("clock_ms")).write.parquet(draft.table("clock"))
 
     job.commit_batches("side_output", requests, set_aside)
     job.run()
     late = late_requests(requests, F.lit(None).cast("bigint"), window).schema
-    return PageCounts(job.table("counts"), store.appended("late", late).drop(VERSION))
+    return PageCounts(job.table("counts"), store.appended(late, "late").drop(VERSION))
 
 
 def late_requests(requests: DataFrame, watermark_ms: Column, window: SlidingWindow) -> DataFrame:
@@ -63,8 +62,7 @@ def late_requests(requests: DataFrame, watermark_ms: Column, window: SlidingWind
     return (
         PAGE_REQUESTS.of(requests)
         .select("ip", "url", F.unix_millis("ts").alias("ts_ms"), watermark_ms.alias("watermark_ms"), *window.span())
-        .select(
-            "ip", "url", "ts_ms", "watermark_ms", window.closed_in_span(F.col("watermark_ms")).alias("missed_window_cnt")
-        )
+        .withColumn("missed_window_cnt", window.closed_in_span(F.col("watermark_ms")))
         .where(F.col("missed_window_cnt") > 0)
+        .drop(FIRST, LAST)
     )

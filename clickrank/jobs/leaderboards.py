@@ -4,6 +4,7 @@ Every job keeps its tables and progress in ``output_folder``, goes on from there
 all that it has written so far. ``delay`` is how far events may be out of order before they miss a window.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -14,19 +15,20 @@ from clickrank.operators.hits import ITEM_VIEWS, PAGE_REQUESTS, Hits
 from clickrank.operators.parsing import parse_access_lines, parse_behavior_lines
 from clickrank.operators.ranking import DEFAULT_N
 from clickrank.operators.reports import leaderboard_reports
-from clickrank.operators.sql import rank_counts_in_sql
+from clickrank.operators.sql import RANK_COUNTS
 from clickrank.operators.windows import DEFAULT_WINDOW, WINDOW_END, SlidingWindow
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.sources.topics import RECORD_IDENTITY, Topic, record_lines
+from clickrank.sources.topics import Topic, record_identity, record_lines
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
-from clickrank.streaming.windows import WindowCounter, watermarked, watermarked_without_repeats
+from clickrank.streaming.windows import WindowCounter
 
 # Behavior events are sent in time order; web servers log a request up to a minute after it began.
 BEHAVIOR_DELAY = timedelta(0)
 ACCESS_DELAY = MINUTE
 
-_EVENT_IDENTITY = ["user_id", "item_id", "category_id", "behavior"]
+# With the item and the time, these make up all the fields of a view.
+_VIEW_IDENTITY = ["user_id", "category_id"]
 
 
 def report_top_items(
@@ -42,8 +44,8 @@ def report_top_items(
 ) -> DataFrame:
     """Append a text report of the most viewed items of a topic for each window, and print it if ``console`` is set."""
     job = StreamJob(spark, output_folder, options)
-    events = topic_events(job, topic, topic.stream(spark, options.batch_limit), window, delay)
-    counter = counter_for(job, ITEM_VIEWS, window)
+    events = topic_events(job, topic.stream(spark, options.batch_limit), delay)
+    counter = _counter(job, ITEM_VIEWS, window, record_identity(topic))
     job.append_finished(
         "reports",
         counter.closed(events),
@@ -65,8 +67,9 @@ def rank_topic_items(
 ) -> DataFrame:
     """Rank the most viewed items of a topic. With ``drop_retries``, records with equal fields are one event."""
     job = StreamJob(spark, output_folder, options)
-    events = topic_events(job, topic, topic.stream(spark, options.batch_limit), window, delay, drop_retries)
-    return append_ranking(job, events, ITEM_VIEWS, window, n).run().table("ranking")
+    events = topic_events(job, topic.stream(spark, options.batch_limit), delay)
+    identity = _VIEW_IDENTITY if drop_retries else record_identity(topic)
+    return append_ranking(job, events, ITEM_VIEWS, window, n, identity).run().table("ranking")
 
 
 def rank_logged_items(
@@ -76,13 +79,18 @@ def rank_logged_items(
     window: SlidingWindow = DEFAULT_WINDOW,
     n: int = DEFAULT_N,
     delay: timedelta = BEHAVIOR_DELAY,
+    view: str = "item_counts",
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Stream behavior log files into a table of finished item counts, and rank that table in SQL."""
+    """Stream behavior log files into a table of finished item counts, and rank that table in SQL.
+
+    The counts stay available to the session's SQL under the name ``view``.
+    """
     job = StreamJob(spark, output_folder, options)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parse_behavior_lines)
-    counts = append_counts(job, watermarked(job.closable(events), delay), ITEM_VIEWS, window).run().table("counts")
-    return rank_counts_in_sql(counts, n).select("item_id", WINDOW_END, "cnt", "row_num")
+    counts = append_counts(job, job.watermarked(events, delay), ITEM_VIEWS, window).run().table("counts")
+    counts.createOrReplaceTempView(view)
+    return spark.sql(RANK_COUNTS.format(counts=view, n=n)).select("item_id", WINDOW_END, "cnt", "row_num")
 
 
 def rank_logged_pages(
@@ -98,7 +106,7 @@ def rank_logged_pages(
     """Rank the most requested URLs of access log files whose times are written in ``zone``."""
     job = StreamJob(spark, output_folder, options)
     requests = job.parse(stream_lines(spark, input_folder, options.batch_limit), partial(parse_access_lines, zone=zone))
-    requests = watermarked(job.closable(requests), delay)
+    requests = job.watermarked(requests, delay)
     return append_ranking(job, requests, PAGE_REQUESTS, window, n).run().table("ranking")
 
 
@@ -112,7 +120,7 @@ def count_item_events(
 ) -> DataFrame:
     """Count each item's views per window from Parquet files of behavior events."""
     job = StreamJob(spark, output_folder, options)
-    events = watermarked(job.closable(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit)), delay)
+    events = job.watermarked(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit), delay)
     return append_counts(job, events, ITEM_VIEWS, window).run().table("counts")
 
 
@@ -127,7 +135,7 @@ def rank_item_events(
 ) -> DataFrame:
     """Rank the most viewed items from Parquet files of behavior events."""
     job = StreamJob(spark, output_folder, options)
-    events = watermarked(job.closable(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit)), delay)
+    events = job.watermarked(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit), delay)
     return append_ranking(job, events, ITEM_VIEWS, window, n).run().table("ranking")
 
 
@@ -142,48 +150,37 @@ def rank_page_events(
 ) -> DataFrame:
     """Rank the most requested URLs from Parquet files of web requests."""
     job = StreamJob(spark, output_folder, options)
-    requests = watermarked(job.closable(ACCESS_EVENTS.stream(spark, input_folder, options.batch_limit)), delay)
+    requests = job.watermarked(ACCESS_EVENTS.stream(spark, input_folder, options.batch_limit), delay)
     return append_ranking(job, requests, PAGE_REQUESTS, window, n).run().table("ranking")
 
 
-def topic_events(
-    job: StreamJob,
-    topic: Topic,
-    records: DataFrame,
-    window: SlidingWindow,
-    delay: timedelta,
-    drop_retries: bool = False,
-) -> DataFrame:
-    """The watermarked behavior events in a stream of a topic's records, each record at most once."""
-    events = job.closable(job.parse(record_lines(records), parse_behavior_lines))
-    if not (drop_retries or topic.redelivers):
-        return watermarked(events, delay)
-    identity = _EVENT_IDENTITY if drop_retries else RECORD_IDENTITY
-    needed = dict.fromkeys([*identity, "item_id", "behavior", "ts"])
-    return watermarked_without_repeats(events.select(*needed), identity, delay, memory=window.size)
-
-
-def counter_for(job: StreamJob, hits: Hits, window: SlidingWindow) -> WindowCounter:
-    """The job's window counter, which must be the same in every run."""
-    counter = WindowCounter(hits, window, job.options.release_every or window.slide)
-    job.require_unchanged(key=hits.key, size=window.size, slide=window.slide, release_every=counter.release_every)
-    return counter
+def topic_events(job: StreamJob, records: DataFrame, delay: timedelta) -> DataFrame:
+    """The watermarked behavior events in a stream of a topic's records."""
+    return job.watermarked(job.parse(record_lines(records), parse_behavior_lines), delay)
 
 
 def append_counts(job: StreamJob, events: DataFrame, hits: Hits, window: SlidingWindow) -> StreamJob:
     """Have ``job`` append the closed windows of a watermarked stream to its ``counts`` table."""
-    counter = counter_for(job, hits, window)
+    counter = _counter(job, hits, window, identity=())
     job.append_finished("counts", counter.closed(events), counter.counts)
     return job
 
 
-def append_ranking(job: StreamJob, events: DataFrame, hits: Hits, window: SlidingWindow, n: int) -> StreamJob:
+def append_ranking(
+    job: StreamJob, events: DataFrame, hits: Hits, window: SlidingWindow, n: int, identity: Sequence[str] = ()
+) -> StreamJob:
     """Have ``job`` append the leaderboards of a watermarked stream's closed windows to its ``ranking`` table."""
-    counter = counter_for(job, hits, window)
+    counter = _counter(job, hits, window, identity)
     job.append_finished("ranking", counter.closed(events), partial(counter.ranking, n=n))
     return job
 
 
+def _counter(job: StreamJob, hits: Hits, window: SlidingWindow, identity: Sequence[str]) -> WindowCounter:
+    counter = WindowCounter(hits, window, job.options.release_every, identity)
+    job.require_unchanged(keys=[hits.key, *identity], size=window.size, slide=window.slide, period=counter.period)
+    return counter
+
+
 def _print_reports(reports: DataFrame) -> None:
     for row in reports.orderBy(WINDOW_END).toLocalIterator():
         print(row.report, flush=True)

@@ -30,10 +30,9 @@ from clickrank.operators.windows import (
 )
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.storage.versions import VersionedFolder, parts_of, table_path, write_parts
+from clickrank.storage.versions import Version, VersionedFolder, parts_of, write_parts
 from clickrank.storage.workspace import materialize
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
-from clickrank.streaming.windows import watermarked
 
 _ITEM_RANKING = "item_id BIGINT, cnt BIGINT, window_end_ms BIGINT, row_num BIGINT"
 
@@ -63,19 +62,19 @@ def log_item_ranking_changes(
     job.require_unchanged(size=window.size, slide=window.slide, n=n)
     store, schema = job.store("leaderboard"), StructType.fromDDL(_ITEM_RANKING)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parse_behavior_lines)
-    counts = count_views_in_sql(watermarked(job.closable(events), delay), window)
+    counts = count_views_in_sql(job.watermarked(events, delay), window)
 
-    def update(changed_counts: DataFrame, draft: str) -> None:
-        challengers = materialize(rank_counts_in_sql(changed_counts, n), table_path(draft, "challengers"))
+    def update(changed_counts: DataFrame, draft: Version) -> None:
+        challengers = materialize(rank_counts_in_sql(changed_counts, n), draft.table("challengers"))
         if days := parts_of(challengers, _ranking_day(window)):
-            before = store.current("ranking", schema, days)
+            before = store.current(schema, "ranking", days)
             newest = before.unionByName(challengers).groupBy("item_id", WINDOW_END).agg(F.max("cnt").alias("cnt"))
-            after = write_parts(rank_counts_in_sql(newest, n), _ranking_day(window), table_path(draft, "ranking"))
+            after = write_parts(rank_counts_in_sql(newest, n), _ranking_day(window), draft.table("ranking"))
             _write_changes(changes_between(before, after), draft)
 
     job.commit_batches("leaderboard", counts, update, output_mode="update")
     job.run()
-    return apply_changes(store.appended("changes", _extended(schema, "is_insert BOOLEAN")), schema.names)
+    return apply_changes(store.appended(_extended(schema, "is_insert BOOLEAN"), "changes"), schema.names)
 
 
 def keep_item_leaderboard(
@@ -117,44 +116,44 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
     entry = StructType.fromDDL(f"{WINDOW_END} BIGINT, {key_field}, cnt BIGINT, row_num BIGINT")
     ranking = _extended(entry, "changed_on DATE")
 
-    def update(delivery: DataFrame, draft: str) -> None:
+    def update(delivery: DataFrame, draft: Version) -> None:
         latest_arrival = delivery.agg(F.max(utc_date(F.unix_millis("arrived_at")))).first()[0]
         delivery_date = F.lit(latest_arrival).cast("date")
         spans, days = _add_spans(store, draft, hits.of(delivery), hits.key, window)
-        before = store.current("ranking", ranking, days)
+        before = store.current(ranking, "ranking", days)
         upserted = (
             rank_runs(merge_spans(spans, [hits.key]), hits.key, window, n)
             .join(before, entry.names, "left")
             .withColumn("changed_on", F.coalesce("changed_on", delivery_date))
         )
-        after = write_parts(upserted, _ranking_day(window), table_path(draft, "ranking"))
+        after = write_parts(upserted, _ranking_day(window), draft.table("ranking"))
         changes = changes_between(before.drop("changed_on"), after.drop("changed_on"))
         _write_changes(changes.withColumn("delivery_date", delivery_date), draft)
 
     job.commit_batches("leaderboard", events.select(hits.key, hits.column, "ts", "arrived_at"), update)
     job.run()
     changes = _extended(entry, "delivery_date DATE, is_insert BOOLEAN")
-    return LiveLeaderboard(store.current("ranking", ranking), store.appended("changes", changes))
+    return LiveLeaderboard(store.current(ranking, "ranking"), store.appended(changes, "changes"))
 
 
 def _add_spans(
-    store: VersionedFolder, draft: str, hits: DataFrame, key: str, window: SlidingWindow
+    store: VersionedFolder, draft: Version, hits: DataFrame, key: str, window: SlidingWindow
 ) -> tuple[DataFrame, set[int]]:
     """Add ``hits`` to the stored spans. Returns all spans of the days that this touched, and those days."""
     day = window.day_of(F.col(FIRST))
     added = split_spans(hits.select(key, *window.span(), F.lit(1).cast("bigint").alias("cnt")), window.slides_in(DAY))
     days = parts_of(added, day)
-    spans = store.current("spans", added.schema, days).unionByName(added)
+    spans = store.current(added.schema, "spans", days).unionByName(added)
     merged = spans.groupBy(key, FIRST, LAST).agg(F.sum("cnt").alias("cnt"))
-    return write_parts(merged, day, table_path(draft, "spans")), days
+    return write_parts(merged, day, draft.table("spans")), days
 
 
 def _ranking_day(window: SlidingWindow) -> Column:
     return window.day_of(window.ending_at(F.col(WINDOW_END)))
 
 
-def _write_changes(changes: DataFrame, draft: str) -> None:
-    changes.write.partitionBy("is_insert").parquet(table_path(draft, "changes"))
+def _write_changes(changes: DataFrame, draft: Version) -> None:
+    changes.write.partitionBy("is_insert").parquet(draft.table("changes"))
 
 
 def _extended(schema: StructType, more_fields: str) -> StructType:

@@ -12,7 +12,6 @@ from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from clickrank.streaming.attribution import PurchaseMatcher
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
 from clickrank.streaming.requests import flood_alerts, frequent_pages, visitor_sessions
-from clickrank.streaming.windows import watermarked
 
 
 def alert_on_floods(
@@ -68,7 +67,7 @@ def match_purchases(
     job = StreamJob(spark, output_folder, options)
     matcher = PurchaseMatcher(lookback, settle_every=options.release_every or lookback)
     job.require_unchanged(lookback=lookback, settle_every=matcher.settle_every)
-    events = watermarked(job.closable(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit)), delay)
+    events = job.watermarked(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit), delay)
     job.append_finished("purchases", matcher.settled(events), matcher.matches)
     return job.run().table("purchases")
 
@@ -77,5 +76,5 @@ def _watch_requests(
     job: StreamJob, input_folder: str, table: str, summarize: Callable[[DataFrame], DataFrame], delay: timedelta
 ) -> DataFrame:
     requests = ACCESS_EVENTS.stream(job.spark, input_folder, job.options.batch_limit)
-    job.append(table, summarize(watermarked(job.closable(requests), delay)))
+    job.append(table, summarize(job.watermarked(requests, delay)))
     return job.run().table(table)

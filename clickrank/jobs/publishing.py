@@ -13,6 +13,7 @@ from clickrank.operators.ranking import DEFAULT_N
 from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.topics import Topic, record_lines
+from clickrank.storage.versions import Version
 from clickrank.streaming.job import BACKFILL, CATCH_UP, UNLIMITED_DELAY, StreamJob, StreamOptions
 
 _RECEIPT = StructType([StructField("line_cnt", LongType())])
@@ -30,17 +31,16 @@ def publish_log_files(
     No file is published again by a later run. Returns the ``receipts``: the ``line_cnt`` of each batch so far.
     """
     job = StreamJob(spark, output_folder, options)
-    producer, receipts = job.identity(), job.store("receipts")
+    producer = job.identity()
 
-    def publish(lines: DataFrame, draft: str) -> None:
-        read, written = lines.count(), topic.publish(lines, producer, batch_id=len(receipts.versions()))
+    def publish(lines: DataFrame, draft: Version) -> None:
+        read, written = lines.count(), topic.publish(lines, producer, draft.number)
         if written != read:
             raise CountMismatch(f"read {read} lines but published {written} records")
-        spark.range(1, numPartitions=1).select(F.lit(read).cast("bigint").alias("line_cnt")).write.parquet(draft)
+        spark.range(1, numPartitions=1).select(F.lit(read).cast("bigint").alias("line_cnt")).write.parquet(draft.path)
 
     job.commit_batches("receipts", stream_lines(spark, input_folder, options.batch_limit), publish)
-    job.run()
-    return receipts.appended("", _RECEIPT)
+    return job.run().store("receipts").appended(_RECEIPT)
 
 
 def publish_and_rank_items(
@@ -62,7 +62,7 @@ def publish_and_rank_items(
 
     consumer = StreamJob(spark, f"{output_folder}/consumer", replace(BACKFILL, batch_limit=batch_limit))
     records = topic.from_start().stream(spark, batch_limit)
-    append_ranking(consumer, topic_events(consumer, topic, records, window, UNLIMITED_DELAY), ITEM_VIEWS, window, n)
+    append_ranking(consumer, topic_events(consumer, records, UNLIMITED_DELAY), ITEM_VIEWS, window, n)
     consumer.append_finished(
         "parsed",
         parse_behavior_lines(record_lines(records)).events.select(),

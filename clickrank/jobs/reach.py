@@ -15,5 +15,5 @@ def add_to_reach(events: DataFrame, output_folder: str) -> DataFrame:
     store = VersionedFolder(events.sparkSession, output_folder)
     audiences = daily_audiences(ITEM_VIEWS.of(events))
     with store.commit() as draft:
-        audiences.write.parquet(draft)
-    return category_reach(store.appended("", audiences.schema))
+        audiences.write.parquet(draft.path)
+    return category_reach(store.appended(audiences.schema))

@@ -17,5 +17,5 @@ def quarantine_lines(lines: DataFrame, output_folder: str, parser: LineParser) -
     store = VersionedFolder(lines.sparkSession, output_folder)
     rejects = parser(lines).rejects
     with store.commit() as draft:
-        rejects.write.parquet(draft)
-    return store.latest("", rejects.schema)
+        rejects.write.parquet(draft.path)
+    return store.latest(rejects.schema)

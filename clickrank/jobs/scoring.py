@@ -15,7 +15,7 @@ from clickrank.models.recommend import recommend, recommendation_quality
 from clickrank.operators.hits import ITEM_VIEWS
 from clickrank.operators.ranking import DEFAULT_N
 from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
-from clickrank.storage.versions import VersionedFolder, table_path
+from clickrank.storage.versions import VersionedFolder
 from clickrank.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def run_gaming_detection(
 def _commit(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output_folder: str) -> ModelRun:
     store = VersionedFolder(predictions.sparkSession, output_folder)
     with store.commit() as draft:
-        stored = materialize(predictions, table_path(draft, "predictions"))
-        quality = materialize(evaluate(stored), table_path(draft, "quality")).first().asDict()
+        stored = materialize(predictions, draft.table("predictions"))
+        quality = materialize(evaluate(stored), draft.table("quality")).first().asDict()
     logger.info("%s: %s", output_folder, quality)
-    return ModelRun(store.latest("predictions", predictions.schema), quality)
+    return ModelRun(store.latest(predictions.schema, "predictions"), quality)

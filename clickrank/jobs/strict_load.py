@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from clickrank.operators.joins import sized_for_join
 from clickrank.operators.parsing import LineParser
 from clickrank.sources.logs import read_numbered_lines
-from clickrank.storage.versions import VERSION, VersionedFolder, table_path
+from clickrank.storage.versions import VERSION, VersionedFolder
 from clickrank.storage.workspace import materialize, temporary_folder
 
 _MANIFEST = (
@@ -37,17 +37,17 @@ def load_files_strictly(lines: DataFrame, output_folder: str, parser: LineParser
     with temporary_folder(spark, "strict-load") as scratch, store.commit() as draft:
         verdicts = materialize(_verdicts(parser(lines).rows), f"{scratch}/verdicts")
         refused = sized_for_join(verdicts.where(~F.col("accepted")).select("file_name"))
-        lines.join(refused, "file_name", "left_semi").write.parquet(table_path(draft, "quarantine"))
-        events = materialize(parser(lines.join(refused, "file_name", "left_anti")).events, table_path(draft, "events"))
+        lines.join(refused, "file_name", "left_semi").write.parquet(draft.table("quarantine"))
+        events = materialize(parser(lines.join(refused, "file_name", "left_anti")).events, draft.table("events"))
         loaded = events.groupBy("file_name").agg(F.count("*").alias("loaded_cnt"))
         manifest = verdicts.join(loaded, "file_name", "left").fillna(0, ["loaded_cnt"])
-        manifest.write.parquet(table_path(draft, "manifest"))
+        manifest.write.parquet(draft.table("manifest"))
     return read_manifest(spark, output_folder)
 
 
 def read_manifest(spark: SparkSession, output_folder: str) -> DataFrame:
     """The outcome of every file that was ever offered."""
-    return VersionedFolder(spark, output_folder).appended("manifest", StructType.fromDDL(_MANIFEST)).drop(VERSION)
+    return VersionedFolder(spark, output_folder).appended(StructType.fromDDL(_MANIFEST), "manifest").drop(VERSION)
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

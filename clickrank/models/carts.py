@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.epoch import HOUR, epoch_ms, millis, period_number
 from clickrank.operators.hits import BUY, CART, VIEW, with_values
 from clickrank.operators.joins import lookup
+from clickrank.operators.ordered import count_in_range
 from clickrank.storage.workspace import materialize
 
 # A purchase rate starts out as if this many carts had shown the rate of the wider group.
@@ -83,16 +84,10 @@ def _carts(events: DataFrame, horizon: timedelta) -> DataFrame:
     own = period_number(F.col("cart_ms"), horizon)
     periods = F.when(behavior == VIEW, F.array(own, own + 1)).when(behavior == BUY, F.array(own, own - 1))
     timeline = Window.partitionBy("user_id", "item_id", "period").orderBy("cart_ms")
-
-    def count_between(kind: str, start: int, end: int) -> Column:
-        before = [timeline.rangeBetween(Window.unboundedPreceding, offset - 1) for offset in (start, end)]
-        return F.count_if(behavior == kind).over(before[1]) - F.count_if(behavior == kind).over(before[0])
-
     return (
         moments.withColumn("period", F.explode(periods.otherwise(F.array(own))))
-        .withColumns(
-            {"bought": count_between(BUY, 0, millis(horizon)) > 0, "view_cnt": count_between(VIEW, -millis(horizon), 0)}
-        )
+        .withColumn("bought", count_in_range(behavior == BUY, timeline, 0, millis(horizon)) > 0)
+        .withColumn("view_cnt", count_in_range(behavior == VIEW, timeline, -millis(horizon), 0))
         .where(behavior == CART)
         .drop("behavior", "period")
     )

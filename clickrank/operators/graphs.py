@@ -12,6 +12,8 @@ LINKS_PER_SHARD = 500_000
 
 _STEPS_PER_PASS = 4
 _EXTRAPOLATED_PASS = 2
+# A hub sums so many inflows that its score never settles more finely than this.
+_FLOAT_NOISE = 1e-11
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -39,7 +41,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             carried = scores.withColumnRenamed("score", "previous")
             scores = materialize(_step(scores, carried, transitions, jump, most_shards), f"{scratch}/pass-{number}")
 
-            exact_jump = F.lit(jump) - (F.col("score") - F.col("previous"))
+            change = F.col("score") - F.col("previous")
+            exact_jump = jump - F.when(F.abs(change) > F.col("score") * _FLOAT_NOISE, change).otherwise(0.0)
             least, most, total, next_jump = scores.agg(
                 F.min(exact_jump), F.max(exact_jump), F.sum("score"), F.avg(jump_rate * F.col("score"))
             ).first()
@@ -54,7 +57,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
 
 def _numbered_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node with a compact ``id``, its outgoing weight, and the number of ``shards`` that its links are cut into."""
+    """Each node with a compact ``id``, its outgoing weight, and the number of ``shards`` of its links."""
     outgoing = links.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
     )
@@ -79,8 +82,8 @@ def _transitions(numbered: DataFrame, links: DataFrame, damping: float) -> DataF
 def _step(scores: DataFrame, nodes: DataFrame, transitions: DataFrame, jump: float, most_shards: int) -> DataFrame:
     """The columns of ``nodes`` with the ``score`` after one more step of the walk."""
     if most_shards > 1:
-        copies = scores.where(F.col("shards") > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        followed = copies.join(transitions, ["id", "shard"])
+        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        followed = scores.where(F.col("shards") > 0).withColumn("shard", each_shard).join(transitions, ["id", "shard"])
     else:
         followed = scores.join(transitions, "id")
     inflows = followed.select(F.col("target_id").alias("id"), (F.col("score") * F.col("probability")).alias("inflow"))

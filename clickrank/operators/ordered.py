@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _MAX_RANGE_BUCKETS = 2048
@@ -95,3 +95,12 @@ def neighbours(rows: DataFrame, per: Sequence[str], order: Sequence[str], chunk:
         .select(*per, F.col("border").alias("earlier"), "later")
     )
     return inside.unionByName(across)
+
+
+def count_in_range(condition: Column, timeline: WindowSpec, start: int, stop: int) -> Column:
+    """How many rows meet ``condition`` from ``start`` up to but not including ``stop``, relative to the current row.
+
+    This is the difference of two running counts. A sliding frame would be added up again for every row.
+    """
+    before_start, before_stop = (timeline.rangeBetween(Window.unboundedPreceding, edge - 1) for edge in (start, stop))
+    return F.count_if(condition).over(before_stop) - F.count_if(condition).over(before_start)

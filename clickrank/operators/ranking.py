@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.operators.ordered import row_numbers, with_range_bucket
+from clickrank.functions.epoch import floor_div
+from clickrank.operators.ordered import with_range_bucket
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
     FIRST,
@@ -20,6 +21,7 @@ from clickrank.operators.windows import (
     merge_spans,
     per_window,
     split_spans,
+    window_totals,
 )
 
 DEFAULT_N = 5
@@ -27,6 +29,9 @@ DEFAULT_N = 5
 # Beyond this overlap, cutting runs into shorter pieces discards enough rows to pay for one more shuffle.
 _LONG_RUN_WINDOWS = 32
 
+# A task ranks this many window lengths of one key range, so that few runs need to be cut in two.
+_RANKED_TOGETHER = 4
+
 
 def top_n(rows: DataFrame, per: Sequence[str], key: str, n: int, score: str = "cnt") -> DataFrame:
     """The ``n`` best rows of each group, numbered from 1 in ``row_num``.
@@ -97,9 +102,32 @@ def leaderboard_with_ties(
 def full_ranking(events: DataFrame, key: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """A ``leaderboard`` of every key in every window. ``key`` must be numeric.
 
-    Most keys of a window share the lowest few counts, so equal counts are divided further into ranges of keys.
+    A window is divided into chunks of one count and one range of keys, since most keys share the lowest few counts.
+    A histogram tells how many keys come before each chunk. That number enters the chunk as a row without a key, which
+    sorts first, so that a running sum within the chunk gives the ranks. Rows are shuffled as runs, not per window.
     """
-    runs = merge_spans(count_spans(events, [key], window), [key])
-    counts = per_window(with_range_bucket(runs, key, like=events), window).withColumn("deficit", -F.col("cnt"))
-    ranked = row_numbers(counts, per=[WINDOW_END], chunk=["deficit", "bucket"], order=[key])
-    return ranked.select(WINDOW_END, key, "cnt", "row_num")
+    runs = with_range_bucket(merge_spans(count_spans(events, [key], window), [key]), key, like=events)
+    runs = runs.withColumn("key_cnt", F.lit(1).cast("bigint"))
+    earlier_chunks = Window.partitionBy(WINDOW_END).orderBy(F.desc("cnt"), "bucket")
+    number = window.ending_at(F.col(WINDOW_END))
+    keys_before = window_totals(runs, ["key_cnt"], window, by=["cnt", "bucket"]).select(
+        "cnt",
+        "bucket",
+        number.alias(FIRST),
+        number.alias(LAST),
+        F.sum("key_cnt").over(earlier_chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("key_cnt"),
+    )
+    block = _RANKED_TOGETHER * window.overlap
+    pieces = (
+        split_spans(runs, block)
+        .unionByName(keys_before, allowMissingColumns=True)
+        .withColumn("block", floor_div(F.col(FIRST), block))
+        .repartition("block", "bucket")
+    )
+    in_chunk = Window.partitionBy(WINDOW_END, "cnt", "bucket", "block").orderBy(F.asc_nulls_first(key))
+    return (
+        per_window(pieces, window)
+        .withColumn("row_num", F.sum("key_cnt").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.isnotnull(key))
+        .select(WINDOW_END, key, "cnt", "row_num")
+    )

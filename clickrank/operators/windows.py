@@ -168,10 +168,12 @@ def per_window(spans: DataFrame, window: SlidingWindow) -> DataFrame:
     )
 
 
-def window_totals(spans: DataFrame, measures: Sequence[str], window: SlidingWindow) -> DataFrame:
-    """``measures`` summed over all keys, one row per window."""
-    shared = spans.groupBy(FIRST, LAST).agg(*_sums(measures))
-    return per_window(shared, window).groupBy(WINDOW_END).agg(*_sums(measures))
+def window_totals(
+    spans: DataFrame, measures: Sequence[str], window: SlidingWindow, by: Sequence[str] = ()
+) -> DataFrame:
+    """``measures`` summed over all keys, one row for each window and value of the ``by`` columns."""
+    shared = spans.groupBy(*by, FIRST, LAST).agg(*_sums(measures))
+    return per_window(shared, window).groupBy(*by, WINDOW_END).agg(*_sums(measures))
 
 
 def _sums(measures: Sequence[str]) -> list[Column]:

@@ -83,7 +83,7 @@ GROUP BY ip, visit
 
 def stream_purchases_after_view(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each purchase with the buyer's views of the item in the hour before."""
-    return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), monitors.match_purchases, RUN_TO_END)
+    return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), monitors.match_purchases, BACKFILL)
 
 
 STREAM_PURCHASES_AFTER_VIEW_SQL = f"""

@@ -1,4 +1,4 @@
-"""The models, trained on the stored behavior events. Those that predict are evaluated on the events from ``cutoff`` on."""
+"""The models, trained on the stored behavior events. Predictions are evaluated from ``cutoff`` on."""
 
 from datetime import UTC, datetime
 

@@ -5,8 +5,9 @@ never see half a step, a failed step leaves nothing behind, and a retried step f
 versions are never changed or removed. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -17,53 +18,63 @@ VERSION = "version"
 PART = "part"
 
 
+class Version(NamedTuple):
+    """A version, or the draft of one. If it holds a single table, that lies directly at ``path``."""
+
+    number: int
+    path: str
+
+    def table(self, name: str | None) -> str:
+        return self.path if name is None else f"{self.path}/table={name}"
+
+
 class VersionedFolder:
-    """Parquet tables laid out as ``<folder>/version=<n>/table=<name>``, or without a name if there is only one."""
+    """Parquet tables laid out as ``<folder>/version=<n>/table=<name>``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._files = Files(spark)
         self._folder = folder
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return self._files.numbers(self._folder, VERSION)
+    def version(self, number: int) -> Version:
+        return Version(number, f"{self._folder}/{VERSION}={number}")
 
-    def has(self, version: int) -> bool:
-        return self._files.exists(self.path(version))
+    def versions(self) -> list[Version]:
+        """The committed versions, oldest first."""
+        return [self.version(number) for number in self._files.numbers(self._folder, VERSION)]
 
-    def path(self, version: int, table: str = "") -> str:
-        return table_path(f"{self._folder}/{VERSION}={version}", table)
+    def has(self, number: int) -> bool:
+        return self._files.exists(self.version(number).path)
 
     @contextmanager
-    def commit(self, version: int | None = None) -> Iterator[str]:
-        """Yield a path to write to. It becomes ``version``, by default the next one, if the block succeeds."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
+    def commit(self, number: int | None = None) -> Iterator[Version]:
+        """Yield a draft to write to. It becomes version ``number``, by default the next, if the block succeeds."""
+        if number is None:
+            number = max((version.number + 1 for version in self.versions()), default=0)
         with self._files.temporary_folder(self._folder, "_pending") as pending:
-            draft = f"{pending}/draft"
+            draft = Version(number, f"{pending}/draft")
             yield draft
-            self._files.rename(draft, self.path(version))
+            self._files.rename(draft.path, self.version(number).path)
 
-    def appended(self, table: str, schema: StructType) -> DataFrame:
-        """The rows that all versions added to ``table``, each with its ``version``."""
-        paths = [path for version in self.versions() if self._files.exists(path := self.path(version, table))]
+    def appended(self, schema: StructType, table: str | None = None, only: Iterable[int] | None = None) -> DataFrame:
+        """The rows that all versions, or ``only`` the given ones, added to a table, each with its ``version``."""
+        versions = self.versions() if only is None else map(self.version, only)
+        paths = [path for version in versions if self._files.exists(path := version.table(table))]
         return self._read(paths, StructType([*schema, StructField(VERSION, LongType())]))
 
-    def latest(self, table: str, schema: StructType) -> DataFrame:
-        """``table`` as the newest version wrote it, for tables that every step replaces whole."""
-        return self._read([self.path(version, table) for version in self.versions()[-1:]], schema)
+    def latest(self, schema: StructType, table: str | None = None) -> DataFrame:
+        """A table that every step replaces whole, as the newest version wrote it."""
+        return self._read([version.table(table) for version in self.versions()[-1:]], schema)
 
-    def current(self, table: str, schema: StructType, parts: Collection[int] | None = None) -> DataFrame:
+    def current(self, schema: StructType, table: str, parts: Collection[int] | None = None) -> DataFrame:
         """The newest copy of each part of a table written by ``write_parts``, or of the given ``parts`` only."""
         newest = {}
         for version in reversed(self.versions()):
             if parts is not None and len(newest) == len(parts):
                 break
-            folder = self.path(version, table)
-            for part in self._files.numbers(folder, PART):
+            for part in self._files.numbers(version.table(table), PART):
                 if parts is None or part in parts:
-                    newest.setdefault(part, f"{folder}/{PART}={part}")
+                    newest.setdefault(part, f"{version.table(table)}/{PART}={part}")
         return self._read(list(newest.values()), schema)
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
@@ -73,11 +84,6 @@ class VersionedFolder:
         return reader.parquet(*paths).select(*schema.names)
 
 
-def table_path(version_path: str, table: str) -> str:
-    """Where a table lies within a version, or within the draft of one."""
-    return f"{version_path}/table={table}" if table else version_path
-
-
 def write_parts(rows: DataFrame, part: Column, path: str) -> DataFrame:
     """Write whole parts of a table, numbered by ``part``, and read them back. Other parts keep their older copy."""
     rows.withColumn(PART, part).write.partitionBy(PART).parquet(path)

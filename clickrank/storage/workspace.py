@@ -16,12 +16,16 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="clickrank-", ignore_cleanup_errors=True)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may leave it unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return Path(_single_machine_folder().name).as_uri()
 

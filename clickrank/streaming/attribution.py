@@ -10,8 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import HOUR, interval_text, millis
+from clickrank.functions.epoch import HOUR, interval_text, millis, period_number
 from clickrank.operators.hits import BUY, VIEW
+from clickrank.operators.ordered import count_in_range
 from clickrank.streaming.windows import keep_behind_watermark
 
 
@@ -39,14 +40,20 @@ class PurchaseMatcher:
         )
 
     def matches(self, batch: DataFrame) -> DataFrame:
-        """One row per purchase in a micro-batch of ``settled``. A group has at most one row per millisecond."""
-        timeline = Window.partitionBy("window", "user_id", "item_id").orderBy("time_ms")
-        so_far = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        too_old = timeline.rangeBetween(Window.unboundedPreceding, -millis(self.lookback) - 1)
-        view_ms = F.when(F.col("viewed"), F.col("time_ms"))
+        """One row per purchase in a micro-batch of ``settled``.
+
+        A user's events on an item are put in order one lookback at a time, with the views of the lookback before.
+        """
+        own = period_number(F.col("time_ms"), self.lookback)
+        first = period_number(F.unix_millis("window.start"), self.lookback) + 1
+        last = period_number(F.unix_millis("window.end") - 1, self.lookback)
+        timeline = Window.partitionBy("user_id", "item_id", "stretch", "window").orderBy("time_ms")
+        view_cnt = count_in_range(F.col("viewed"), timeline, -millis(self.lookback), 1)
+        last_view_ms = F.max(F.when(F.col("viewed"), F.col("time_ms"))).over(timeline)
         return (
-            batch.withColumn("view_cnt", F.count(view_ms).over(so_far) - F.count(view_ms).over(too_old))
-            .withColumn("last_view_ms", F.when(F.col("view_cnt") > 0, F.max(view_ms).over(so_far)))
-            .where("bought")
+            batch.withColumn("stretch", F.explode(F.array(own, own + 1)))
+            .where(F.col("stretch").between(first, last))
+            .withColumns({"view_cnt": view_cnt, "last_view_ms": F.when(view_cnt > 0, last_view_ms)})
+            .where(F.col("bought") & (F.col("stretch") == own))
             .select("user_id", "item_id", F.col("time_ms").alias("buy_ms"), "view_cnt", "last_view_ms")
         )

@@ -17,7 +17,8 @@ from clickrank.functions.epoch import DAY, SECOND, interval_text, millis
 from clickrank.operators.parsing import LineParser, OnMalformed
 from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
-from clickrank.storage.versions import VERSION, VersionedFolder
+from clickrank.storage.versions import VERSION, Version, VersionedFolder
+from clickrank.storage.workspace import on_one_machine
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ class StreamOptions:
     on_malformed: OnMalformed = OnMalformed.QUARANTINE
     batch_limit: int | None = None
     release_every: timedelta | None = None
-    trigger_interval: timedelta = 5 * SECOND
+    trigger_interval: timedelta = 30 * SECOND
 
     def ending_if(self, is_last: bool) -> "StreamOptions":
         """These options for the last of several runs; for an earlier run, the same but only until caught up."""
@@ -109,17 +110,17 @@ class StreamJob:
             self.append("quarantine", parsed.rejects)
         return parsed.events
 
-    def closable(self, events: DataFrame) -> DataFrame:
-        """``events``, prepared so that a run until the end of the input can close all their windows.
+    def watermarked(self, events: DataFrame, delay: timedelta) -> DataFrame:
+        """``events`` with a watermark that trails their greatest ``ts`` by ``delay``.
 
-        Spark closes a window only when event time passes it. That run therefore feeds the stream one marker, whose
-        ``ts`` lies in the far future and whose other columns are null, so that it counts for nothing.
+        Spark closes a window only when the watermark passes it. A run until the end of the input therefore adds one
+        marker, whose ``ts`` lies in the far future and whose other columns are null, so that it counts for nothing.
         """
         folder = f"{self._folder}/progress/end-of-input"
         self._files.make_folder(folder)
         self._end_marker = f"{folder}/marker"
         marker = self.spark.readStream.text(folder).select(F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias("ts"))
-        return events.unionByName(marker, allowMissingColumns=True)
+        return events.unionByName(marker, allowMissingColumns=True).withWatermark("ts", interval_text(delay))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append a stream's rows to a Parquet table."""
@@ -140,18 +141,21 @@ class StreamJob:
         """
         schema = finish(rows).schema
 
+        def write(batch: DataFrame, draft: Version) -> None:
+            finish(batch).write.parquet(draft.path)
+
         def on_commit(path: str) -> None:
             if announce:
                 announce(self.spark.read.schema(schema).parquet(path))
 
-        self.commit_batches(name, rows, lambda batch, draft: finish(batch).write.parquet(draft), on_commit=on_commit)
-        self._readers[name] = lambda: self.store(name).appended("", schema).drop(VERSION)
+        self.commit_batches(name, rows, write, on_commit=on_commit)
+        self._readers[name] = lambda: self.store(name).appended(schema).drop(VERSION)
 
     def commit_batches(
         self,
         name: str,
         rows: DataFrame,
-        write: Callable[[DataFrame, str], None],
+        write: Callable[[DataFrame, Version], None],
         output_mode: str = "append",
         on_commit: Callable[[str], None] | None = None,
     ) -> None:
@@ -169,7 +173,7 @@ class StreamJob:
             with store.commit(batch_id) as draft:
                 write(batch, draft)
             if on_commit:
-                on_commit(store.path(batch_id))
+                on_commit(store.version(batch_id).path)
 
         self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
 
@@ -197,7 +201,7 @@ class StreamJob:
     def _run_queries(self) -> None:
         with ExitStack() as running:
             queries = []
-            with _session_defaults(self.spark, _STREAM_DEFAULTS):
+            with _stream_defaults(self.spark):
                 for name, writer in self._writers.items():
                     queries.append(self._start(name, writer))
                     running.callback(queries[-1].stop)
@@ -223,8 +227,12 @@ class StreamJob:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for one block. A streaming query copies the session's settings when it starts."""
+    defaults = dict(_STREAM_DEFAULTS)
+    if on_one_machine(spark):
+        # Each partition has a state store of its own, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

@@ -1,4 +1,4 @@
-"""Watermarks and sliding-window counts on streams."""
+"""Sliding-window counts on watermarked streams."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,32 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import interval_text, millis
+from clickrank.functions.epoch import interval_text
 from clickrank.operators.hits import Hits
 from clickrank.operators.ranking import rank_runs
 from clickrank.operators.windows import FIRST, LAST, WINDOW_END, SlidingWindow, merge_spans, per_window
 
 
-def watermarked(events: DataFrame, delay: timedelta) -> DataFrame:
-    """Let event time trail the greatest ``ts`` seen by ``delay``."""
-    return events.withWatermark("ts", interval_text(delay))
-
-
-def watermarked_without_repeats(
-    events: DataFrame, identity: Sequence[str], delay: timedelta, memory: timedelta
-) -> DataFrame:
-    """Like ``watermarked``, keeping only the first of the events that agree in ``identity`` and ``ts``.
-
-    An event is remembered, and accepted late, until event time is ``memory`` past it. With the window size as
-    ``memory``, that is for as long as it could count in any window.
-    """
-    expiring = events.withColumn("expires_at", F.timestamp_micros(F.unix_micros("ts") + 1000 * millis(memory)))
-    expiring = expiring.withWatermark("expires_at", interval_text(delay + memory))
-    # Shifting both the time and the delay leaves the watermark's value as it was, so its mark can pass on to ts.
-    mark = expiring.schema["expires_at"].metadata
-    return expiring.dropDuplicates([*identity, "expires_at"]).drop("expires_at").withMetadata("ts", mark)
-
-
 def keep_behind_watermark(events: DataFrame, condition: Column) -> DataFrame:
     """Filter a watermarked stream so that the rows left out still advance event time.
 
@@ -51,36 +31,43 @@ class WindowCounter:
     By default there is one state row per key and open window, and a late event still counts in those of its windows
     that are open. With ``release_every``, the windows that start within one such period close together, with the last
     of them. State then holds spans instead of single windows, which makes it smaller by nearly the windows' overlap.
+
+    Events that agree in key, time and the ``identity`` columns count once. They share a state row, which goes when
+    its windows close. Unlike ``dropDuplicates``, this merges copies before the shuffle, however many there are.
     """
 
     hits: Hits
     window: SlidingWindow
     release_every: timedelta | None = None
+    identity: Sequence[str] = ()
 
     def __post_init__(self):
-        if self._period < self.window.slide or self._period % self.window.slide:
+        if self.period < self.window.slide or self.period % self.window.slide:
             raise ValueError("release_every must be a positive multiple of the window's slide")
 
     @property
-    def _period(self) -> timedelta:
+    def period(self) -> timedelta:
         return self.release_every or self.window.slide
 
     def closed(self, events: DataFrame) -> DataFrame:
-        """An append stream of the key, span and ``cnt`` of closed windows, from a watermarked stream."""
-        window, period = self.window, self._period
-        group = F.window("ts", interval_text(window.size + period - window.slide), interval_text(period))
-        group_first = window.last_started_by(F.unix_millis("window.start"))
-        group_last = group_first + (window.slides_in(period) - 1)
-        key, count = self.hits.key, F.count("*").alias("cnt")
-        hits = keep_behind_watermark(events, self.hits.condition())
-        if period == window.slide:
-            counts = hits.groupBy(group, key).agg(count)
-            return counts.select(key, group_first.alias(FIRST), group_last.alias(LAST), "cnt")
+        """An append stream of spans of closed windows, each with its key and ``cnt``, from a watermarked stream."""
+        window, key = self.window, self.hits.key
+        group = F.window("ts", interval_text(window.size + self.period - window.slide), interval_text(self.period))
+        first = window.last_started_by(F.unix_millis("window.start"))
+        last = first + (window.slides_in(self.period) - 1)
+        state_key, count = [group, key], F.col("count")
+        if self.period > window.slide:
+            state_key += [FIRST, LAST]
+            first, last = F.greatest(FIRST, first), F.least(LAST, last)
+        if self.identity:
+            state_key += ["time_us", *self.identity]
+            count = F.lit(1).cast("bigint")
         return (
-            hits.select(key, "ts", *window.span())
-            .groupBy(group, key, FIRST, LAST)
-            .agg(count)
-            .select(key, F.greatest(FIRST, group_first).alias(FIRST), F.least(LAST, group_last).alias(LAST), "cnt")
+            keep_behind_watermark(events, self.hits.condition())
+            .select("*", F.unix_micros("ts").alias("time_us"), *window.span())
+            .groupBy(*state_key)
+            .count()
+            .select(key, first.alias(FIRST), last.alias(LAST), count.alias("cnt"))
         )
 
     def counts(self, batch: DataFrame) -> DataFrame:
@@ -91,5 +78,7 @@ class WindowCounter:
         """The leaderboard of every window in a micro-batch of ``closed``."""
         return rank_runs(self._runs(batch), self.hits.key, self.window, n)
 
-    def _runs(self, batch: DataFrame) -> DataFrame:
-        return batch if self._period == self.window.slide else merge_spans(batch, [self.hits.key])
+    def _runs(self, spans: DataFrame) -> DataFrame:
+        if self.identity:
+            spans = spans.groupBy(self.hits.key, FIRST, LAST).agg(F.sum("cnt").alias("cnt"))
+        return merge_spans(spans, [self.hits.key]) if self.period > self.window.slide else spans

@@ -127,7 +127,7 @@ def _with_nulls_and_repeats(dice, rows):
 
 def _behavior_events(dice):
     rows = [
-        (dice.choice(_USERS), dice.choice(_ITEMS), dice.randrange(-1, 7), dice.choice(_BEHAVIORS), ts, _arrival(dice, ts))
+        (*map(dice.choice, [_USERS, _ITEMS, range(-1, 7), _BEHAVIORS]), ts, _arrival(dice, ts))
         for ts in (_time(dice) for _ in range(900))
     ]
     hour = _NIGHT + timedelta(hours=2)
@@ -140,7 +140,7 @@ def _behavior_events(dice):
 def _access_events(dice):
     methods, accounts = ["GET"] * 6 + ["POST", "get"], ["-", "-", "", "ann", "Ann"]
     rows = [
-        (dice.choice(_ADDRESSES), dice.choice(accounts), ts, dice.choice(methods), dice.choice(_URLS), _arrival(dice, ts))
+        (*map(dice.choice, [_ADDRESSES, accounts]), ts, *map(dice.choice, [methods, _URLS]), _arrival(dice, ts))
         for ts in (_time(dice) for _ in range(300))
     ]
     # Addresses on either side of the limits for floods and for proxies.

@@ -41,7 +41,8 @@ def test_page_rank_with_a_sharded_hub_closed_loops_and_dead_ends(spark, monkeypa
     monkeypatch.setattr(graphs, "LINKS_PER_SHARD", 7)
     loops = [(1, 2, 1), (2, 1, 1), (3, 4, 1), (4, 5, 1), (5, 3, 1)]
     links = loops + [(0, page, page) for page in range(1, 40)] + [(page, 0, 1) for page in range(20, 50)]
-    scores = graphs.page_rank(spark.range(55).toDF("node"), spark.createDataFrame(links, ["source", "target", "weight"]))
+    nodes = spark.range(55).toDF("node")
+    scores = graphs.page_rank(nodes, spark.createDataFrame(links, ["source", "target", "weight"]))
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(range(55), links), rel=1e-3)
 
 

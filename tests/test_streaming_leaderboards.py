@@ -40,8 +40,8 @@ def land_events(inbox, *events):
     land(inbox, "behavior_events", [event(*fields) for fields in events])
 
 
-def state(spark, output, query, operator=0):
-    return spark.read.format("statestore").option("operatorId", operator).load(f"{output}/progress/{query}")
+def state(spark, output, query):
+    return spark.read.format("statestore").load(f"{output}/progress/{query}")
 
 
 def test_a_purchase_closes_windows_and_their_state_is_dropped(spark, inbox, output):
@@ -131,7 +131,7 @@ def test_retries_count_once_and_are_forgotten_with_their_last_window(spark, inbo
     land(inbox, "behavior_topic", [record(2, retry), record(3, late), record(4, tick)])
     counts = rows_of(run(), "item_id", "window_end_ms", "cnt")
     assert counts == expected_counts([(1, 0)]) + [(2, ms(end), 1) for end in range(900, 3601, 300)]
-    assert rows_of(state(spark, output, "ranking", operator=1), "key.item_id") == [(2,), (3,), (3,)]
+    assert state(spark, output, "ranking").isEmpty()
 
 
 def test_a_never_ending_job_publishes_as_files_land(spark, inbox, output, tmp_path):
