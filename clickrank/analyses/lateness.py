@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import HOUR, SECOND, floor_div, millis, period_start_ms
@@ -48,37 +48,35 @@ def delay_losses(
 
     A row's clock is the greatest ``ts`` of all the feed's rows, hits or not, that arrived strictly before it.
     """
-    losses = (_feed_losses(name, events, hits, delays, window) for name, (events, hits) in feeds.items())
-    return reduce(DataFrame.unionByName, losses)
-
-
-def _feed_losses(
-    feed: str, events: DataFrame, hits: Hits, delays: Sequence[timedelta], window: SlidingWindow
-) -> DataFrame:
     # Any number of rows can arrive at one instant, so these are added up before they are put in order.
-    arrivals = (
+    per_feed = [
         with_values(events, "ts")
-        .groupBy(F.unix_micros("arrived_at").alias("arrived_us"), *window.span())
+        .groupBy(F.lit(name).alias("feed"), F.unix_micros("arrived_at").alias("arrived_us"), *window.span())
         .agg(F.max(F.unix_millis("ts")).alias("time_ms"), F.count_if(hits.condition()).alias("cnt"))
-    )
+        for name, (events, hits) in feeds.items()
+    ]
+    arrivals = reduce(DataFrame.unionByName, per_feed)
     chunk = floor_div(F.col("arrived_us"), _CHUNK_MICROSECONDS)
-    clocked = max_before(arrivals, [], "arrived_us", chunk, "time_ms", name="clock_ms")
+    every_feed = arrivals.sparkSession.range(1).select(F.explode(F.lit(list(feeds))).alias("feed"))
+    return (
+        max_before(arrivals, ["feed"], "arrived_us", chunk, "time_ms", name="clock_ms")
+        .unionByName(every_feed.withColumn("cnt", F.lit(0)), allowMissingColumns=True)
+        .groupBy("feed")
+        .agg(F.array(*(_losses(delay, window) for delay in delays)).alias("losses"))
+        .select("feed", F.inline("losses"))
+    )
 
-    def outcome(delay: timedelta):
-        missed = window.closed_in_span(F.col("clock_ms") - millis(delay))
-        per_hit = {
-            "event_cnt": F.lit(1),
-            "late_cnt": missed > 0,
-            "lost_cnt": missed > F.col(LAST) - F.col(FIRST),
-            "missed_window_cnt": missed,
-        }
-        totals = (
-            F.coalesce(F.sum(F.col("cnt") * value.cast("bigint")), F.lit(0)).alias(name)
-            for name, value in per_hit.items()
-        )
-        return F.struct(F.lit(feed).alias("feed"), F.lit(delay // SECOND).alias("delay_s"), *totals)
 
-    return clocked.agg(F.array(*map(outcome, delays)).alias("outcomes")).select(F.inline("outcomes"))
+def _losses(delay: timedelta, window: SlidingWindow) -> Column:
+    """Aggregate: what one delay loses of rows that have a span, a ``clock_ms`` and ``cnt`` hits."""
+    hits, missed = F.col("cnt"), window.closed_in_span(F.col("clock_ms") - millis(delay))
+    return F.struct(
+        F.lit(delay // SECOND).alias("delay_s"),
+        F.sum(hits).alias("event_cnt"),
+        F.sum(F.when(missed > 0, hits).otherwise(0)).alias("late_cnt"),
+        F.sum(F.when(missed > F.col(LAST) - F.col(FIRST), hits).otherwise(0)).alias("lost_cnt"),
+        F.sum(hits * missed).alias("missed_window_cnt"),
+    )
 
 
 def arrival_delays(feeds: Mapping[str, DataFrame], rank_error: float = 0.001) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def leading_fields(line: Column, separator: str, count: int) -> Column:
-    """The first ``count`` fields of a line, followed by its unsplit rest if there is any.
+def leading_fields(column: str, separator: str, count: int) -> Column:
+    """The first ``count`` fields of the text in ``column``, followed by its unsplit rest if there is any.
 
-    Empty fields at the end of the line are dropped and inner ones stay. A null line reads as an empty one.
+    Empty fields at the end are dropped and inner ones stay. Null reads as the empty text.
     """
-    return F.split(F.rtrim(F.coalesce(line, F.lit("")), F.lit(separator)), separator, count + 1)
+    return F.split(F.expr(f"trim(TRAILING '{separator}' FROM coalesce({column}, ''))"), separator, count + 1)
 
 
 def strict_integer(text: Column, data_type: str = "bigint") -> Column:

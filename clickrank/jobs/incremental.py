@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrank.functions.epoch import DAY
 from clickrank.operators.hits import ITEM_VIEWS
 from clickrank.operators.joins import sized_for_join
 from clickrank.operators.parsing import OnMalformed, parse_behavior_lines
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
+    FIRST,
     WINDOW_END,
     SlidingWindow,
     count_distinct_spans,
     merge_spans,
     per_window,
+    split_spans,
 )
 from clickrank.sources.logs import read_named_lines
 from clickrank.storage.settings import require_unchanged
@@ -51,7 +54,6 @@ def add_files_to_counts(
     require_unchanged(spark, output_folder, size=window.size, slide=window.slide)
     store = VersionedFolder(spark, output_folder)
     schema = StructType.fromDDL(_COUNTS)
-    day = window.day_of(window.ending_at(F.col(WINDOW_END)))
     unloaded = lines.select("file_name").distinct().join(loaded_files(spark, output_folder), "file_name", "left_anti")
 
     with temporary_folder(spark, "new-counts") as scratch, store.commit() as draft:
@@ -62,14 +64,15 @@ def add_files_to_counts(
 
         spans = count_distinct_spans(ITEM_VIEWS.of(parsed.events), ["item_id"], "file_name", window)
         runs = materialize(merge_spans(spans, ["item_id"], ["cnt", "distinct_cnt"]), f"{scratch}/runs")
+        days = parts_of(split_spans(runs, window.slides_in(DAY)), window.day_of(F.col(FIRST)))
         added = per_window(runs, window).withColumnRenamed("distinct_cnt", "file_cnt")
         merged = (
-            store.current(schema, "counts", parts_of(added, day))
+            store.current(schema, "counts", days)
             .unionByName(added)
             .groupBy("item_id", WINDOW_END)
             .agg(F.sum("cnt").alias("cnt"), F.sum("file_cnt").alias("file_cnt"))
         )
-        write_parts(merged, day, draft.table("counts"))
+        write_parts(merged, window.day_of(window.ending_at(F.col(WINDOW_END))), draft.table("counts"))
     return store.current(schema, "counts")
 
 

@@ -58,7 +58,7 @@ def recommend_popular(views: DataFrame, cutoff: datetime, n: int = DEFAULT_N) ->
     """The baseline: for each user, the ``n`` unviewed items that had the most distinct viewers by ``cutoff``."""
     seen = materialize(_before(views, cutoff).select("user_id", "item_id").distinct())
     items = seen.groupBy("item_id").agg(F.count("*").alias("weight"), F.lit(_WHOLE_SHOP).alias("shelf"))
-    return _best_unseen(_whole_shop_visits(seen, pull=1.0), items, seen, n)
+    return _best_unseen(_whole_shop_visits(seen, pull=1.0), materialize(items), seen, n)
 
 
 def recommendation_quality(

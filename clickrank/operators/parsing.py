@@ -50,7 +50,7 @@ def parse_behavior_lines(lines: DataFrame, strict: bool = False) -> ParsedLines:
 
     There is no quoting or trimming, and further fields are ignored. With ``strict``, a malformed line fails the query.
     """
-    read = lines.withColumn("fields", leading_fields(F.col("line"), ",", 5)).withColumns(
+    read = lines.withColumn("fields", leading_fields("line", ",", 5)).withColumns(
         {
             "user_id": strict_integer(_field(0)),
             "item_id": strict_integer(_field(1)),
@@ -80,7 +80,7 @@ def parse_access_lines(lines: DataFrame, strict: bool = False, zone: str = "UTC"
     day, month, year, hour, minute, second = (F.get("time_parts", position) for position in range(6))
     clock_reading = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     read = (
-        lines.withColumn("fields", leading_fields(F.col("line"), " ", 7))
+        lines.withColumn("fields", leading_fields("line", " ", 7))
         .withColumn("time_parts", F.when(_field(3).rlike(_ACCESS_TIME), time_parts))
         .withColumns(
             {

@@ -7,7 +7,7 @@ from clickrank.analyses import leaderboards, leaders
 from clickrank.functions.epoch import DAY, HOUR, MINUTE, SECOND, millis
 from clickrank.operators.hits import ITEM_VIEWS, with_values
 from clickrank.operators.parsing import parse_behavior_lines
-from clickrank.operators.ranking import full_ranking, leaderboard, leaderboard_with_ties
+from clickrank.operators.ranking import DEFAULT_N, full_ranking, leaderboard, leaderboard_with_ties
 from clickrank.operators.sql import count_views_in_sql, rank_counts_in_sql
 from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow, window_counts
 from clickrank.plans import sql_parts as sql
@@ -23,25 +23,27 @@ HORIZONS = {
 }
 
 
-def item_window_counts(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each item's views in one-hour windows that slide by five minutes."""
-    return window_counts(read_views(spark, data_folder), ["item_id"])
+def item_window_counts(spark: SparkSession, data_folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each item's views per window, by default of one hour sliding by five minutes."""
+    return window_counts(read_views(spark, data_folder), ["item_id"], window)
 
 
 ITEM_WINDOW_COUNTS_SQL = f"SELECT item_id, window_end_ms, cnt FROM {sql.ITEM_COUNTS}"
 
 
-def page_window_counts(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each URL's GET requests in one-hour windows that slide by five minutes."""
-    return window_counts(read_requests(spark, data_folder), ["url"])
+def page_window_counts(spark: SparkSession, data_folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each URL's GET requests per window, by default of one hour sliding by five minutes."""
+    return window_counts(read_requests(spark, data_folder), ["url"], window)
 
 
 PAGE_WINDOW_COUNTS_SQL = f"SELECT url, window_end_ms, cnt FROM {sql.counted(sql.in_windows(sql.REQUESTS), 'url')}"
 
 
-def top_items(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The five most viewed items of the past hour, every five minutes."""
-    return leaderboard(read_views(spark, data_folder), "item_id")
+def top_items(
+    spark: SparkSession, data_folder: str, window: SlidingWindow = DEFAULT_WINDOW, n: int = DEFAULT_N
+) -> DataFrame:
+    """The most viewed items of each window: by default five for the past hour, every five minutes."""
+    return leaderboard(read_views(spark, data_folder), "item_id", window, n)
 
 
 TOP_ITEMS_SQL = f"SELECT * FROM {sql.ITEM_BOARD}"
@@ -49,15 +51,17 @@ TOP_ITEMS_SQL = f"SELECT * FROM {sql.ITEM_BOARD}"
 
 def top_items_in_sql(spark: SparkSession, data_folder: str) -> DataFrame:
     """The item leaderboard stated in Spark SQL over named views, for those who would rather edit SQL."""
-    return rank_counts_in_sql(count_views_in_sql(read_views(spark, data_folder), DEFAULT_WINDOW), n=5)
+    return rank_counts_in_sql(count_views_in_sql(read_views(spark, data_folder), DEFAULT_WINDOW), DEFAULT_N)
 
 
 TOP_ITEMS_IN_SQL_SQL = f"SELECT item_id, cnt, window_end_ms, row_num FROM {sql.ITEM_BOARD}"
 
 
-def top_pages(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The five most requested URLs of the past hour, every five minutes."""
-    return leaderboard(read_requests(spark, data_folder), "url")
+def top_pages(
+    spark: SparkSession, data_folder: str, window: SlidingWindow = DEFAULT_WINDOW, n: int = DEFAULT_N
+) -> DataFrame:
+    """The most requested URLs of each window: by default five for the past hour, every five minutes."""
+    return leaderboard(read_requests(spark, data_folder), "url", window, n)
 
 
 TOP_PAGES_SQL = f"SELECT * FROM {sql.board(sql.REQUESTS, 'url')}"

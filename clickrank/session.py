@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _SINGLE_MACHINE_SETTINGS = {
     # Stages that follow a shuffle fan rows out over windows, so even small partitions are worth a core each.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Likewise, parsing makes even a small log file worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Without Hadoop's native library, the default manager starts a process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -78,10 +78,9 @@ class VersionedFolder:
         return self._read(list(newest.values()), schema)
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self._folder)
-        return reader.parquet(*paths).select(*schema.names)
+        if not paths:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths).select(*schema.names)
 
 
 def write_parts(rows: DataFrame, part: Column, path: str) -> DataFrame:
