@@ -5,6 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -153,6 +154,8 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
             add("--until", type=RunUntil, choices=RunUntil, default=CATCH_UP.until, help="when the run returns")
             add("--batch-limit", type=int, help="most files, or Kafka records, in a micro-batch")
             add("--release-every", type=duration, help="close windows in groups this far apart, to save state")
+            add("--max-clock-lead", type=duration, help="set aside events dated this long after their arrival")
+            add("--trigger-interval", type=duration, default=CATCH_UP.trigger_interval, help="time between looks")
             _add_malformed_flag(command)
         case "on_malformed":
             _add_malformed_flag(command)
@@ -188,9 +191,7 @@ def _value(name: str, arguments: argparse.Namespace, spark: SparkSession) -> Any
         case "topic":
             return FolderTopic(arguments.records, arguments.topic)
         case "options":
-            return StreamOptions(
-                arguments.until, arguments.on_malformed, arguments.batch_limit, arguments.release_every
-            )
+            return StreamOptions(**{field.name: getattr(arguments, field.name) for field in fields(StreamOptions)})
         case "parser":
             return _PARSERS[arguments.kind]
         case "events":

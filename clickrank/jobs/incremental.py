@@ -18,7 +18,7 @@ from clickrank.operators.windows import (
     per_window,
     split_spans,
 )
-from clickrank.sources.logs import read_named_lines
+from clickrank.sources.logs import read_lines
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VersionedFolder, parts_of, write_parts
 from clickrank.storage.workspace import materialize, temporary_folder
@@ -34,7 +34,7 @@ def add_folder_to_counts(
     on_malformed: OnMalformed = OnMalformed.QUARANTINE,
 ) -> DataFrame:
     """Add the new behavior log files of a folder to a stored table of window counts, without opening the others."""
-    lines = read_named_lines(spark, input_folder, skip=loaded_files(spark, output_folder))
+    lines = read_lines(spark, input_folder, skip=loaded_files(spark, output_folder))
     return add_files_to_counts(lines, output_folder, window, on_malformed)
 
 

@@ -37,8 +37,8 @@ def count_pages_keeping_late(
     agree because both take all that has landed since the last run as one delivery. A run that failed should therefore
     be repeated before more files land.
     """
-    if options.until == RunUntil.STOPPED or options.batch_limit or options.release_every:
-        raise ValueError("this job takes one whole delivery per run and closes each window on its own")
+    if options.until == RunUntil.STOPPED or options != StreamOptions(options.until):
+        raise ValueError("this job takes one whole delivery per run, and no option but whether it is the last")
     job = StreamJob(spark, output_folder, options)
     store = job.store("side_output")
     requests = ACCESS_EVENTS.stream(spark, input_folder).select("ip", "url", "http_method", "ts")

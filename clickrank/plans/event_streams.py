@@ -4,9 +4,11 @@ Each replay lands the earlier half of the table, runs the job, lands the later h
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.functions.epoch import SECOND
 from clickrank.jobs import leaderboards, monitors
 from clickrank.plans import sql_parts as sql
 from clickrank.sources.replay import by_event_time, replay
@@ -33,6 +35,17 @@ def top_items_restart(spark: SparkSession, data_folder: str) -> DataFrame:
 TOP_ITEMS_RESTART_SQL = f"SELECT * FROM {sql.ITEM_BOARD}"
 
 
+def stream_top_items_clock_guarded(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The streaming item leaderboard, setting aside events whose sender's clock runs over ten seconds fast."""
+    guarded = replace(BACKFILL, max_clock_lead=10 * SECOND)
+    return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), leaderboards.rank_item_events, guarded)
+
+
+STREAM_TOP_ITEMS_CLOCK_GUARDED_SQL = f"""
+SELECT * FROM {sql.board(f"(SELECT * FROM {sql.VIEWS} WHERE ts_ms - arrived_ms <= 10000)", "item_id")}
+"""
+
+
 def stream_closed_item_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The item counts that a never-ending stream has emitted: only those of windows that event time has passed."""
     return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), leaderboards.count_item_events, CATCH_UP)

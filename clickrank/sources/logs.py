@@ -1,4 +1,4 @@
-"""Text log files as rows with a ``line`` column."""
+"""Text log files as rows of ``file_name``, which is the full path, and ``line``."""
 
 import re
 from collections.abc import Iterable
@@ -12,23 +12,18 @@ from clickrank.sources.tables import file_stream
 from clickrank.storage.workspace import materialize
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files at or below ``folder``."""
-    return spark.read.text(folder, recursiveFileLookup=True).select(F.col("value").alias("line"))
+def read_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """Every line of the files at or below ``folder``. Files whose ``file_name`` is in ``skip`` are not opened."""
+    return _read_text(spark, folder, skip).select(_file_name(), F.col("value").alias("line"))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of the files that land below ``folder``, at most ``max_files`` files per micro-batch."""
-    return file_stream(spark, max_files).text(folder).select(F.col("value").alias("line"))
-
-
-def read_named_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """``file_name`` (the file's full path) and ``line``. Files whose ``file_name`` is in ``skip`` are not opened."""
-    return _read_text(spark, folder, skip).select(_file_name(), F.col("value").alias("line"))
+    return file_stream(spark, max_files).text(folder).select(_file_name(), F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """Like ``read_named_lines``, with each line's position in its file, from 1, as ``line_no``.
+    """Like ``read_lines``, with each line's position in its file, from 1, as ``line_no``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the sizes of the earlier splits are
     added afterwards, so no file is ever sorted or gathered in one task.

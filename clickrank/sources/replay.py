@@ -49,16 +49,13 @@ def _write_log_files(lines: DataFrame, folder: str) -> None:
     text.write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def by_file(lines: DataFrame, deliveries: int, resend: bool = False) -> list[DataFrame]:
-    """Divide all ``lines`` into deliveries of whole files, in the order of ``file_name``.
-
-    With ``resend``, each delivery also holds the last file of the one before.
-    """
+def by_file(lines: DataFrame, deliveries: int) -> list[DataFrame]:
+    """Divide all ``lines`` into deliveries of about equally many whole files, in the order of ``file_name``."""
     names = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name"))
     landmarks = sorted(row.file_name for row in names.take(_LANDMARKS_PER_DELIVERY * deliveries)) or [""]
     cuts = [landmarks[(len(landmarks) * position - 1) // deliveries] for position in range(1, deliveries)]
     name = F.col("file_name")
-    starts = [F.lit(True), *(name >= cut if resend else name > cut for cut in cuts)]
+    starts = [F.lit(True), *(name > cut for cut in cuts)]
     ends = [*(name <= cut for cut in cuts), F.lit(True)]
     return [lines.where(start & end) for start, end in zip(starts, ends)]
 

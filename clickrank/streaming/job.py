@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -54,17 +54,18 @@ class RunUntil(StrEnum):
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a streaming job runs.
-
-    ``batch_limit`` bounds a micro-batch, in files or Kafka records. ``release_every`` makes windows close in groups, a
-    multiple of the slide apart. That needs far less state, so it suits a backlog; by default each closes on its own.
-    """
+    """How a streaming job runs."""
 
     until: RunUntil = RunUntil.CAUGHT_UP
     on_malformed: OnMalformed = OnMalformed.QUARANTINE
     batch_limit: int | None = None
+    """The most files, or Kafka records, in a micro-batch."""
     release_every: timedelta | None = None
+    """Close windows in groups this far apart, a multiple of the slide. That takes far less state, to suit a backlog."""
+    max_clock_lead: timedelta | None = None
+    """Set aside events dated more than this after their arrival, since one such event could close every window."""
     trigger_interval: timedelta = 30 * SECOND
+    """How often a run until stopped looks for new input."""
 
     def ending_if(self, is_last: bool) -> "StreamOptions":
         """These options for the last of several runs; for an earlier run, the same but only until caught up."""
@@ -116,6 +117,10 @@ class StreamJob:
         Spark closes a window only when the watermark passes it. A run until the end of the input therefore adds one
         marker, whose ``ts`` lies in the far future and whose other columns are null, so that it counts for nothing.
         """
+        if self.options.max_clock_lead is not None:
+            ahead = _clock_lead_ms(events) > millis(self.options.max_clock_lead)
+            self.append("fast_clocks", events.where(ahead))
+            events = events.where(~ahead)
         folder = f"{self._folder}/progress/end-of-input"
         self._files.make_folder(folder)
         self._end_marker = f"{folder}/marker"
@@ -226,6 +231,12 @@ class StreamJob:
             logger.warning("%s: %d updates came after their window had closed and were dropped", self._folder, dropped)
 
 
+def _clock_lead_ms(events: DataFrame) -> Column:
+    """How far ``ts`` lies after the time at which the collector, the broker or else this job received the event."""
+    received = [F.col(name) for name in ("arrived_at", "appended_at") if name in events.columns]
+    return F.unix_millis("ts") - F.unix_millis(F.coalesce(*received, F.current_timestamp()))
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for one block. A streaming query copies the session's settings when it starts."""

@@ -18,6 +18,7 @@ def outcomes(spark, parser, lines, **options):
     numbered = frame(spark, "behavior_lines", [("log", number, text) for number, text in enumerate(lines)])
     parsed = parser(numbered, **options)
     rows = parsed.rows.withColumn("ts", F.unix_seconds("ts")).orderBy("line_no").collect()
+    assert rows_of(parsed.rejects, "line_no") == [(row.line_no,) for row in rows if row.reason]
     return [row.reason or tuple(row[name] for name in parsed.fields) for row in rows]
 
 

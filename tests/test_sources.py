@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from clickrank.sources.logs import read_lines, read_named_lines, read_numbered_lines
+from clickrank.sources.logs import read_lines, read_numbered_lines
 from clickrank.sources.replay import as_log_files, by_event_time, by_file, replay
 from clickrank.sources.tables import TOPIC_RECORDS
 from clickrank.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, record_lines
@@ -25,30 +25,26 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox):
 
 def test_skipped_files_are_not_opened_and_odd_names_are_no_patterns(spark, inbox):
     (Path(inbox) / "old.log.gz").write_bytes(gzip.compress(b"old\n"))
-    known = spark.createDataFrame(read_named_lines(spark, inbox).collect())
-    assert rows_of(read_named_lines(spark, inbox, skip=known), "line") == []
+    known = spark.createDataFrame(read_lines(spark, inbox).collect())
+    assert rows_of(read_lines(spark, inbox, skip=known), "line") == []
 
     # Corrupted on purpose: opening this file would now fail.
     (Path(inbox) / "old.log.gz").write_bytes(b"not gzip")
     (Path(inbox) / "new [1] {a,b} 100%+ü.log").write_text("new\n")
-    assert rows_of(read_named_lines(spark, inbox, skip=known), "line") == [("new",)]
+    assert rows_of(read_lines(spark, inbox, skip=known), "line") == [("new",)]
 
 
 def test_lines_survive_the_trip_through_log_files(spark):
     texts = ["\N{ZERO WIDTH NO-BREAK SPACE}a", "\N{ZERO WIDTH NO-BREAK SPACE}a", "", "  ", '"q",商店\t', "\x00", ""]
     lines = frame(spark, "behavior_lines", [("log", number, text) for number, text in enumerate(texts)]).coalesce(1)
     with as_log_files(lines) as logs:
-        assert rows_of(read_lines(spark, logs)) == sorted((text,) for text in texts)
+        assert rows_of(read_lines(spark, logs), "line") == sorted((text,) for text in texts)
 
 
 def test_deliveries_by_file_hold_every_file_whole(spark):
     lines = frame(spark, "behavior_lines", [(name, number, "") for name in "abcdef" for number in (1, 2)])
-
-    def names(deliveries):
-        return ["".join(name for (name,) in rows_of(delivery, "file_name")) for delivery in deliveries]
-
-    assert names(by_file(lines, 3)) == ["aabb", "ccdd", "eeff"]
-    assert names(by_file(lines, 3, resend=True)) == ["aabb", "bbccdd", "ddeeff"]
+    names = ["".join(name for (name,) in rows_of(delivery, "file_name")) for delivery in by_file(lines, 3)]
+    assert names == ["aabb", "ccdd", "eeff"]
 
 
 def test_a_replay_in_time_order_lands_every_row_once(spark):

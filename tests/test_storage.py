@@ -36,9 +36,9 @@ def test_a_failed_step_leaves_nothing_and_touches_nothing_else(spark, output):
 def test_of_two_writers_of_one_version_only_the_first_succeeds(spark, output, schema):
     store = VersionedFolder(spark, output)
     with pytest.raises(FileExistsError), store.commit() as slow:
-        spark.range(1).write.parquet(slow)
+        spark.range(1).write.parquet(slow.path)
         with store.commit() as fast:
-            spark.range(5, 6).write.parquet(fast)
+            spark.range(5, 6).write.parquet(fast.path)
     assert rows_of(store.latest(schema)) == [(5,)]
 
 

@@ -81,7 +81,7 @@ def test_the_end_of_the_input_waits_for_every_micro_batch(spark, inbox, output):
     for hit in hits:
         land_log(inbox, [line(*hit)])
     window, options = SlidingWindow(25 * MINUTE, 10 * MINUTE), replace(RUN_TO_END, batch_limit=1, release_every=HOUR)
-    board = rank_logged_items(spark, inbox, output, window, 1, UNLIMITED_DELAY, options)
+    board = rank_logged_items(spark, inbox, output, window, 1, UNLIMITED_DELAY, options=options)
     assert rows_of(board, "window_end_ms", "item_id", "cnt", "row_num") == expected_board(hits, 1, 1500, 600)
 
     with pytest.raises(ValueError, match="has ended"):
@@ -98,7 +98,17 @@ def test_pages_wait_a_minute_and_any_method_advances_time(spark, inbox, output):
     assert rows_of(rank_logged_pages(spark, inbox, output)) == []
     land_log(inbox, [entry("01:04:59", "GET", "/a"), entry("01:06:00", "HEAD", "/b")])
     assert rows_of(rank_logged_pages(spark, inbox, output)) == [(ms(300), "/a", 1, 1), (ms(300), "/b", 1, 2)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [("cut off", "too_few_fields")]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine"), "line", "reason") == [("cut off", "too_few_fields")]
+
+
+def test_a_clock_from_the_far_future_is_set_aside_and_closes_nothing(spark, inbox, output):
+    guarded = replace(RUN_TO_END, max_clock_lead=MINUTE)
+    land_log(inbox, [line(1, 0), "1,666,7,pv,9999999999"])
+    assert rows_of(rank_logged_items(spark, inbox, output, options=guarded.ending_if(False))) == []
+    land_log(inbox, [line(1, 10)])
+    rank_logged_items(spark, inbox, output, view="guarded_counts", options=guarded)
+    assert rows_of(spark.sql("SELECT * FROM guarded_counts")) == expected_counts([(1, 0), (1, 10)])
+    assert rows_of(spark.read.parquet(f"{output}/fast_clocks"), "item_id") == [(666,)]
 
 
 def test_strict_mode_fails_the_job_and_leaves_no_query_running(spark, inbox, output):
