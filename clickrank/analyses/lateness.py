@@ -4,13 +4,15 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import HOUR, SECOND, floor_div, millis, period_start_ms
 from clickrank.operators.hits import Hits, with_values
+from clickrank.operators.joins import lookup
 from clickrank.operators.ordered import max_before
 from clickrank.operators.windows import DEFAULT_WINDOW, FIRST, LAST, SlidingWindow
+from clickrank.storage.workspace import materialize
 
 CANDIDATE_DELAYS = tuple(seconds * SECOND for seconds in (0, 10, 60, 300, 3600))
 
@@ -48,18 +50,20 @@ def delay_losses(
 
     A row's clock is the greatest ``ts`` of all the feed's rows, hits or not, that arrived strictly before it.
     """
-    # Any number of rows can arrive at one instant, so these are added up before they are put in order.
-    per_feed = [
-        with_values(events, "ts")
-        .groupBy(F.lit(name).alias("feed"), F.unix_micros("arrived_at").alias("arrived_us"), *window.span())
-        .agg(F.max(F.unix_millis("ts")).alias("time_ms"), F.count_if(hits.condition()).alias("cnt"))
+    labelled = (
+        with_values(events, "ts").select(
+            F.lit(name).alias("feed"),
+            F.unix_micros("arrived_at").alias("arrived_us"),
+            F.unix_millis("ts").alias("time_ms"),
+            hits.condition().alias("is_hit"),
+            *window.span(),
+        )
         for name, (events, hits) in feeds.items()
-    ]
-    arrivals = reduce(DataFrame.unionByName, per_feed)
-    chunk = floor_div(F.col("arrived_us"), _CHUNK_MICROSECONDS)
+    )
+    arrivals = materialize(_condensed(reduce(DataFrame.unionByName, labelled), delays, window))
     every_feed = arrivals.sparkSession.range(1).select(F.explode(F.lit(list(feeds))).alias("feed"))
     return (
-        max_before(arrivals, ["feed"], "arrived_us", chunk, "time_ms", name="clock_ms")
+        max_before(arrivals, ["feed"], "arrived_us", _arrival_chunk(), "time_ms", name="clock_ms")
         .unionByName(every_feed.withColumn("cnt", F.lit(0)), allowMissingColumns=True)
         .groupBy("feed")
         .agg(F.array(*(_losses(delay, window) for delay in delays)).alias("losses"))
@@ -67,6 +71,36 @@ def delay_losses(
     )
 
 
+def _arrival_chunk() -> Column:
+    return floor_div(F.col("arrived_us"), _CHUNK_MICROSECONDS)
+
+
+def _condensed(arrivals: DataFrame, delays: Sequence[timedelta], window: SlidingWindow) -> DataFrame:
+    """Add up rows, with their ``cnt`` hits, wherever their order is of no account, so that few are left to sort.
+
+    In most chunks of arrival time no window closes, whichever the delay. All rows of such a chunk can be treated as
+    arriving together at its start.
+    """
+    chunked = arrivals.withColumn("chunk", _arrival_chunk())
+    in_order = Window.partitionBy("feed").orderBy("chunk")
+
+    def first_open_windows(up_to_chunk: int) -> Column:
+        clock_ms = F.max("time_ms").over(in_order.rowsBetween(Window.unboundedPreceding, up_to_chunk))
+        return F.array(*(window.first_ending_after(clock_ms - millis(delay)) for delay in delays))
+
+    chunks = (
+        chunked.groupBy("feed", "chunk")
+        .agg(F.max("time_ms").alias("time_ms"))
+        .select("feed", "chunk", (first_open_windows(-1) == first_open_windows(0)).alias("quiet"))
+    )
+    arrival = F.when(F.col("quiet"), F.col("chunk") * _CHUNK_MICROSECONDS).otherwise(F.col("arrived_us"))
+    return (
+        lookup(chunked, chunks, ["feed", "chunk"])
+        .groupBy("feed", arrival.alias("arrived_us"), FIRST, LAST)
+        .agg(F.max("time_ms").alias("time_ms"), F.count_if("is_hit").alias("cnt"))
+    )
+
+
 def _losses(delay: timedelta, window: SlidingWindow) -> Column:
     """Aggregate: what one delay loses of rows that have a span, a ``clock_ms`` and ``cnt`` hits."""
     hits, missed = F.col("cnt"), window.closed_in_span(F.col("clock_ms") - millis(delay))

@@ -17,7 +17,7 @@ from clickrank.operators.windows import (
     DEFAULT_WINDOW,
     WINDOW_END,
     SlidingWindow,
-    count_spans,
+    count_runs,
     distinct_spans,
     merge_spans,
     window_totals,
@@ -35,7 +35,8 @@ def leaderboards_for_horizons(events: DataFrame, key: str, places: Mapping[Slidi
 
     def board(window: SlidingWindow, n: int) -> DataFrame:
         spans = panes.groupBy(key, *window.span(F.col("pane_ms"))).agg(F.sum("cnt").alias("cnt"))
-        return rank_runs(merge_spans(spans, [key]), key, window, n).select(
+        runs = spans if window.overlap == 1 else merge_spans(spans, [key])
+        return rank_runs(runs, key, window, n).select(
             F.lit(millis(window.size)).cast("bigint").alias("size_ms"),
             F.lit(millis(window.slide)).cast("bigint").alias("slide_ms"),
             "*",
@@ -85,14 +86,14 @@ def category_leaderboard(views: DataFrame, window: SlidingWindow = DEFAULT_WINDO
 def paths_by_section(requests: DataFrame, window: SlidingWindow = DEFAULT_WINDOW, n: int = DEFAULT_N) -> DataFrame:
     """The most requested paths of each section of the site, counting a path's query-string variants together."""
     paths = requests.withColumn("url_path", url_path(F.col("url")))
-    runs = merge_spans(count_spans(paths, ["url_path"], window), ["url_path"])
+    runs = count_runs(paths, ["url_path"], window)
     sectioned = runs.select(site_section(F.col("url_path")).alias("site_section"), "*")
     return rank_runs(sectioned, "url_path", window, n, within=["site_section"])
 
 
 def traffic_summary(views: DataFrame, window: SlidingWindow = DEFAULT_WINDOW, n: int = DEFAULT_N) -> DataFrame:
     """Each window's views, distinct viewers and distinct items, and the share of the views that its top ``n`` hold."""
-    runs = merge_spans(count_spans(views, ["item_id"], window), ["item_id"])
+    runs = count_runs(views, ["item_id"], window)
     totals = window_totals(runs.withColumn("item_cnt", F.lit(1)), ["cnt", "item_cnt"], window)
     viewers = window_totals(distinct_spans(views, [], "user_id", window), ["cnt"], window)
     leaders = rank_runs(runs, "item_id", window, n).select(WINDOW_END, F.col("cnt").alias("top_cnt"))

@@ -1,8 +1,8 @@
 """Leaderboards that are published before their windows close, and kept right as more events arrive.
 
-Each micro-batch commits one version with two tables. ``ranking`` holds the days of windows that the batch touched.
-``changes`` holds the rows that left the ranking, in ``is_insert=false``, and then those that joined it, in
-``is_insert=true``. Read in the order of version and flag, the changelog never retracts a row before inserting it.
+Each micro-batch commits one version. Its ``ranking`` table holds the days of windows that the batch touched. Its
+``changes`` table holds the rows that left the ranking, in ``is_insert=false``, and then those that joined it, in
+``is_insert=true``. Applied in the order of version and flag, the changelog never has two rows for one rank.
 """
 
 from datetime import timedelta

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import HOUR, epoch_ms, millis, period_number
-from clickrank.operators.hits import BUY, CART, VIEW, with_values
+from clickrank.operators.hits import BUY, CART, FAVOUR, with_values
 from clickrank.operators.joins import lookup
 from clickrank.operators.ordered import count_in_range
 from clickrank.storage.workspace import materialize
@@ -24,7 +24,7 @@ def predict_purchases(events: DataFrame, cutoff: datetime, horizon: timedelta =
     """For each cart from ``cutoff`` on, whether it was ``bought`` within ``horizon`` and the predicted ``score``.
 
     A logistic regression is fitted to the carts whose horizon had passed by ``cutoff``. It sees how often those carts
-    were bought for the same category, item and user, and how often the user viewed the item just before.
+    were bought for the same category, item and user, and whether the user favoured the item just before.
     """
     carts = materialize(_carts(events, horizon)).withColumn(
         "known", F.col("cart_ms") + millis(horizon) <= epoch_ms(cutoff)
@@ -38,7 +38,7 @@ def predict_purchases(events: DataFrame, cutoff: datetime, horizon: timedelta =
         carts = _with_rate(carts, history, "item_id", prior=F.col("category_id_rate"))
         carts = _with_rate(carts, history, "user_id", prior=base_rate)
         features = {f"{key}_odds": _log_odds(F.col(f"{key}_rate")) for key in ("category_id", "item_id", "user_id")}
-        features["recent_interest"] = F.log1p("view_cnt")
+        features["interest"] = F.col("favoured").cast("double")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         carts = assembler.transform(materialize(carts.withColumns(features)))
         training = carts.where("known").withColumn("label", F.col("bought").cast("double"))
@@ -69,25 +69,25 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _carts(events: DataFrame, horizon: timedelta) -> DataFrame:
-    """Each distinct cart with ``bought``, and with ``view_cnt`` views in the ``horizon`` before it.
+    """Each distinct cart with whether it was ``bought`` in the ``horizon`` after it and ``favoured`` in that before.
 
-    A user's events on an item are put in order one horizon at a time, together with the views of the horizon before
-    and the purchases of the one after.
+    A user's events on an item are put in order one horizon at a time, together with the favourites of the horizon
+    before and the purchases of the one after.
     """
     behavior = F.col("behavior")
     moments = (
         with_values(events, "user_id", "item_id", "ts")
-        .where(behavior.isin(VIEW, CART, BUY))
+        .where(behavior.isin(FAVOUR, CART, BUY))
         .groupBy("user_id", "item_id", F.unix_millis("ts").alias("cart_ms"), "behavior")
         .agg(F.min("category_id").alias("category_id"))
     )
     own = period_number(F.col("cart_ms"), horizon)
-    periods = F.when(behavior == VIEW, F.array(own, own + 1)).when(behavior == BUY, F.array(own, own - 1))
+    periods = F.when(behavior == FAVOUR, F.array(own, own + 1)).when(behavior == BUY, F.array(own, own - 1))
     timeline = Window.partitionBy("user_id", "item_id", "period").orderBy("cart_ms")
     return (
         moments.withColumn("period", F.explode(periods.otherwise(F.array(own))))
         .withColumn("bought", count_in_range(behavior == BUY, timeline, 0, millis(horizon)) > 0)
-        .withColumn("view_cnt", count_in_range(behavior == VIEW, timeline, -millis(horizon), 0))
+        .withColumn("favoured", count_in_range(behavior == FAVOUR, timeline, -millis(horizon), 0) > 0)
         .where(behavior == CART)
         .drop("behavior", "period")
     )

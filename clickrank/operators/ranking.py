@@ -6,10 +6,9 @@ One window can hold a large share of all keys, so none of these operators gather
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import floor_div
 from clickrank.operators.ordered import with_range_bucket
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
@@ -17,8 +16,7 @@ from clickrank.operators.windows import (
     LAST,
     WINDOW_END,
     SlidingWindow,
-    count_spans,
-    merge_spans,
+    count_runs,
     per_window,
     split_spans,
     window_totals,
@@ -29,8 +27,8 @@ DEFAULT_N = 5
 # Beyond this overlap, cutting runs into shorter pieces discards enough rows to pay for one more shuffle.
 _LONG_RUN_WINDOWS = 32
 
-# A task ranks this many window lengths of one key range, so that few runs need to be cut in two.
-_RANKED_TOGETHER = 4
+# A full ranking numbers this many neighbouring windows with one sort, using a running sum for each.
+_RANKED_TOGETHER = 16
 
 
 def top_n(rows: DataFrame, per: Sequence[str], key: str, n: int, score: str = "cnt") -> DataFrame:
@@ -56,8 +54,7 @@ def leaderboard(
 
     Returns ``window_end_ms``, the ``within`` columns, ``key``, ``cnt`` and ``row_num``.
     """
-    keys = [*within, key]
-    return rank_runs(merge_spans(count_spans(events, keys, window), keys), key, window, n, within)
+    return rank_runs(count_runs(events, [*within, key], window), key, window, n, within)
 
 
 def rank_runs(
@@ -86,7 +83,7 @@ def leaderboard_with_ties(
 
     Places are worked out on a histogram of the counts, so a tie of any size is never sorted.
     """
-    runs = merge_spans(count_spans(events, [key], window), [key]).withColumn("level", F.struct(FIRST, LAST, "cnt"))
+    runs = count_runs(events, [key], window).withColumn("level", F.struct(FIRST, LAST, "cnt"))
     histogram = runs.groupBy("level", FIRST, LAST, "cnt").agg(F.count("*").alias("key_cnt"))
     best_first = Window.partitionBy(WINDOW_END).orderBy(F.desc("cnt"))
     at_least_as_good = F.sum("key_cnt").over(best_first.rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -104,9 +101,9 @@ def full_ranking(events: DataFrame, key: str, window: SlidingWindow = DEFAULT_WI
 
     A window is divided into chunks of one count and one range of keys, since most keys share the lowest few counts.
     A histogram tells how many keys come before each chunk. That number enters the chunk as a row without a key, which
-    sorts first, so that a running sum within the chunk gives the ranks. Rows are shuffled as runs, not per window.
+    sorts first, so that a running sum within the chunk gives the ranks. Rows are shuffled and sorted as runs.
     """
-    runs = with_range_bucket(merge_spans(count_spans(events, [key], window), [key]), key, like=events)
+    runs = with_range_bucket(count_runs(events, [key], window), key, like=events)
     runs = runs.withColumn("key_cnt", F.lit(1).cast("bigint"))
     earlier_chunks = Window.partitionBy(WINDOW_END).orderBy(F.desc("cnt"), "bucket")
     number = window.ending_at(F.col(WINDOW_END))
@@ -117,17 +114,19 @@ def full_ranking(events: DataFrame, key: str, window: SlidingWindow = DEFAULT_WI
         number.alias(LAST),
         F.sum("key_cnt").over(earlier_chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("key_cnt"),
     )
-    block = _RANKED_TOGETHER * window.overlap
-    pieces = (
-        split_spans(runs, block)
+    block_start = F.col(FIRST) - F.pmod(F.col(FIRST), F.lit(_RANKED_TOGETHER))
+    in_chunk = Window.partitionBy("block_start", "cnt", "bucket").orderBy(F.asc_nulls_first(key))
+
+    def rank_in(offset: int) -> Column:
+        present = (F.col("block_start") + offset).between(F.col(FIRST), F.col(LAST))
+        return F.sum(F.when(present, F.col("key_cnt"))).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+
+    ranked = (
+        split_spans(runs, _RANKED_TOGETHER)
         .unionByName(keys_before, allowMissingColumns=True)
-        .withColumn("block", floor_div(F.col(FIRST), block))
-        .repartition("block", "bucket")
-    )
-    in_chunk = Window.partitionBy(WINDOW_END, "cnt", "bucket", "block").orderBy(F.asc_nulls_first(key))
-    return (
-        per_window(pieces, window)
-        .withColumn("row_num", F.sum("key_cnt").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("block_start", block_start)
+        .withColumn("ranks", F.array(*map(rank_in, range(_RANKED_TOGETHER))))
         .where(F.isnotnull(key))
-        .select(WINDOW_END, key, "cnt", "row_num")
     )
+    rank = F.get("ranks", (number - F.col("block_start")).cast("int"))
+    return per_window(ranked, window).select(WINDOW_END, key, "cnt", rank.alias("row_num"))

@@ -78,8 +78,13 @@ DEFAULT_WINDOW = SlidingWindow()
 
 def window_counts(events: DataFrame, keys: Sequence[str], window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """``keys``, ``window_end_ms`` and ``cnt`` for every key and window with an event."""
-    runs = merge_spans(count_spans(events, keys, window), keys)
-    return per_window(runs, window).select(*keys, WINDOW_END, "cnt")
+    return per_window(count_runs(events, keys, window), window).select(*keys, WINDOW_END, "cnt")
+
+
+def count_runs(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Each key's runs of windows with ``cnt`` events. The spans of tumbling windows are runs already."""
+    spans = count_spans(events, keys, window)
+    return spans if window.overlap == 1 else merge_spans(spans, keys)
 
 
 def count_spans(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:

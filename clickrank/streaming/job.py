@@ -1,10 +1,9 @@
 """Running the streaming queries of one job against one output folder."""
 
 import logging
-import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import StrEnum
@@ -18,7 +17,7 @@ from clickrank.operators.parsing import LineParser, OnMalformed
 from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VERSION, Version, VersionedFolder
-from clickrank.storage.workspace import on_one_machine
+from clickrank.streaming.tuning import stream_defaults
 
 logger = logging.getLogger(__name__)
 
@@ -27,19 +26,6 @@ UNLIMITED_DELAY = 10_000 * 366 * DAY
 
 _END_OF_TIME_MS = 3 * millis(UNLIMITED_DELAY)
 
-# Used for a job's queries wherever the session does not set a value of its own.
-_STREAM_DEFAULTS = {
-    # State grows with the number of keys, so it is kept on disk and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Sessions are merged before the shuffle, so a very busy address does not send all its rows to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-_STARTING = threading.Lock()
-
 
 class RunUntil(StrEnum):
     """When a run of a streaming job returns."""
@@ -206,7 +192,7 @@ class StreamJob:
     def _run_queries(self) -> None:
         with ExitStack() as running:
             queries = []
-            with _stream_defaults(self.spark):
+            with stream_defaults(self.spark, long_running=self.options.until == RunUntil.STOPPED):
                 for name, writer in self._writers.items():
                     queries.append(self._start(name, writer))
                     running.callback(queries[-1].stop)
@@ -235,21 +221,3 @@ def _clock_lead_ms(events: DataFrame) -> Column:
     """How far ``ts`` lies after the time at which the collector, the broker or else this job received the event."""
     received = [F.col(name) for name in ("arrived_at", "appended_at") if name in events.columns]
     return F.unix_millis("ts") - F.unix_millis(F.coalesce(*received, F.current_timestamp()))
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings for one block. A streaming query copies the session's settings when it starts."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if on_one_machine(spark):
-        # Each partition has a state store of its own, and adaptive execution cannot merge them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
