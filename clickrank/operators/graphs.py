@@ -44,10 +44,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             change = F.col("score") - F.col("previous")
             exact_jump = jump - F.when(F.abs(change) > F.col("score") * _FLOAT_NOISE, change).otherwise(0.0)
             least, most, total, next_jump = scores.agg(
-                F.min(exact_jump), F.max(exact_jump), F.sum("score"), F.avg(jump_rate * F.col("score"))
+                F.min(exact_jump), F.max(exact_jump), F.sum("previous"), F.avg(jump_rate * F.col("score"))
             ).first()
             if total is None or most <= least * (1 + tolerance):
-                shares = scores.select("id", (F.col("score") / F.lit(total).cast("double")).alias("score"))
+                shares = scores.select("id", (F.col("previous") / F.lit(total).cast("double")).alias("score"))
                 return materialize(numbered.join(shares, "id").select("node", "score"))
             scores = scores.drop("previous")
             if number == _EXTRAPOLATED_PASS:

@@ -17,7 +17,7 @@ from clickrank.operators.parsing import LineParser, OnMalformed
 from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VERSION, Version, VersionedFolder
-from clickrank.streaming.tuning import stream_defaults
+from clickrank.streaming.tuning import stream_settings
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ class StreamOptions:
     batch_limit: int | None = None
     """The most files, or Kafka records, in a micro-batch."""
     release_every: timedelta | None = None
-    """Close windows in groups this far apart, a multiple of the slide. That takes far less state, to suit a backlog."""
+    """Close windows in groups about this far apart. That takes far less state, which suits a backlog."""
     max_clock_lead: timedelta | None = None
     """Set aside events dated more than this after their arrival, since one such event could close every window."""
     trigger_interval: timedelta = 30 * SECOND
@@ -192,7 +192,7 @@ class StreamJob:
     def _run_queries(self) -> None:
         with ExitStack() as running:
             queries = []
-            with stream_defaults(self.spark, long_running=self.options.until == RunUntil.STOPPED):
+            with stream_settings(self.spark, long_running=self.options.until == RunUntil.STOPPED):
                 for name, writer in self._writers.items():
                     queries.append(self._start(name, writer))
                     running.callback(queries[-1].stop)

@@ -1,4 +1,4 @@
-"""The state settings that streaming jobs run with, wherever the session does not set a value of its own."""
+"""The settings that streaming jobs run with. All but the required one give way to the session's own values."""
 
 import threading
 from collections.abc import Iterator
@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from clickrank.storage.workspace import on_one_machine
 
+# The windows that the last input closes are emitted by a micro-batch without data.
+_REQUIRED = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
 _EVERY_RUN = {
     # State grows with the number of keys, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,18 +30,25 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession, long_running: bool) -> Iterator[None]:
-    """Fill in unset settings for one block. A streaming query copies the session's settings when it starts."""
+def stream_settings(spark: SparkSession, long_running: bool) -> Iterator[None]:
+    """Apply the settings for one block. A streaming query copies the session's settings when it starts."""
     defaults = _EVERY_RUN | (_LONG_RUN if long_running else _BOUNDED_RUN)
     if on_one_machine(spark):
         # Each partition has a state store of its own, and adaptive execution cannot merge them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        own = {name: spark.conf.get(name, None) for name in defaults | _REQUIRED}
+        changes = {name: value for name, value in defaults.items() if own[name] is None} | _REQUIRED
+        _apply(spark, changes)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _apply(spark, {name: own[name] for name in changes})
+
+
+def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

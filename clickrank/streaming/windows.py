@@ -41,13 +41,10 @@ class WindowCounter:
     release_every: timedelta | None = None
     identity: Sequence[str] = ()
 
-    def __post_init__(self):
-        if self.period < self.window.slide or self.period % self.window.slide:
-            raise ValueError("release_every must be a positive multiple of the window's slide")
-
     @property
     def period(self) -> timedelta:
-        return self.release_every or self.window.slide
+        """The time between two releases: ``release_every`` in whole slides."""
+        return self.window.slides_in(self.release_every or self.window.slide) * self.window.slide
 
     def closed(self, events: DataFrame) -> DataFrame:
         """An append stream of spans of closed windows, each with its key and ``cnt``, from a watermarked stream."""

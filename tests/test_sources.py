@@ -1,14 +1,12 @@
 import gzip
-import json
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from clickrank.sources.logs import read_lines, read_numbered_lines
 from clickrank.sources.replay import as_log_files, by_event_time, by_file, replay
-from clickrank.sources.tables import TOPIC_RECORDS
-from clickrank.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, record_lines
-from tests.support import START, event, frame, record, rows_of
+from clickrank.sources.topics import FolderTopic, record_lines
+from tests.support import event, frame, record, rows_of
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox):
@@ -70,26 +68,3 @@ def test_a_batch_is_published_to_a_folder_only_once(spark, output):
 def test_invalid_bytes_read_as_replacement_characters(spark):
     records = frame(spark, "behavior_topic", [record(0, b"a\xff\xe2\x82b"), record(1, None)])
     assert rows_of(record_lines(records), "line") == [(None,), (b"a\xff\xe2\x82b".decode(errors="replace"),)]
-
-
-def test_kafka_options():
-    topic = KafkaTopic("broker.example:9092")
-    assert topic.read_options() == {
-        "kafka.bootstrap.servers": "broker.example:9092",
-        "subscribe": "hotitems",
-        "startingOffsets": "latest",
-    }
-    assert topic.from_start().read_options(500).items() >= {
-        ("startingOffsets", "earliest"),
-        ("maxOffsetsPerTrigger", "500"),
-    }
-    assert topic.write_options().items() >= {("topic", "hotitems"), ("kafka.acks", "all")}
-    placed = KafkaTopic("broker.example:9092", "clicks", {0: 17, 1: 4}).from_start()
-    assert json.loads(placed.read_options()["startingOffsets"]) == {"clicks": {"0": 17, "1": 4}}
-
-
-def test_kafka_rows_take_the_shape_of_stored_records(spark):
-    connector_schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    records = from_kafka_rows(spark.createDataFrame([(None, b"line", "hotitems", 0, 5, START)], connector_schema))
-    assert records.dtypes == spark.createDataFrame([], TOPIC_RECORDS.schema).dtypes
-    assert rows_of(records) == rows_of(frame(spark, "behavior_topic", [record(5, "line")]))

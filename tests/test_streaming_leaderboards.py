@@ -160,7 +160,11 @@ def test_a_never_ending_job_publishes_as_files_land(spark, inbox, output, tmp_pa
         assert rows_of(job.result()) == [(ms(300), 1, 1, 1)]
 
 
-def test_jobs_leave_the_session_settings_as_they_were(spark, inbox, output):
-    before = spark.conf.getAll
-    assert rows_of(count_item_events(spark, inbox, output)) == []
-    assert spark.conf.getAll == before
+def test_jobs_close_windows_whatever_the_session_says_and_leave_its_settings_alone(spark, inbox, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    before = session.conf.getAll
+    assert rows_of(count_item_events(session, inbox, output)) == []
+    land_events(inbox, (1, 0))
+    assert rows_of(count_item_events(session, inbox, output, options=RUN_TO_END)) == expected_counts([(1, 0)])
+    assert session.conf.getAll == before
