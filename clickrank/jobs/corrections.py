@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.functions.epoch import DAY, period_number
 from clickrank.operators.hits import ITEM_VIEWS
@@ -67,7 +66,7 @@ def repair_boards(
 
 def read_boards(spark: SparkSession, output_folder: str) -> DataFrame:
     """The stored leaderboards, with all repairs so far."""
-    return VersionedFolder(spark, output_folder).current(StructType.fromDDL(_BOARDS), "boards")
+    return VersionedFolder(spark, output_folder).current(_BOARDS, "boards")
 
 
 def _day() -> Column:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.functions.epoch import DAY
 from clickrank.operators.hits import ITEM_VIEWS
@@ -53,7 +52,6 @@ def add_files_to_counts(
     spark = lines.sparkSession
     require_unchanged(spark, output_folder, size=window.size, slide=window.slide)
     store = VersionedFolder(spark, output_folder)
-    schema = StructType.fromDDL(_COUNTS)
     unloaded = lines.select("file_name").distinct().join(loaded_files(spark, output_folder), "file_name", "left_anti")
 
     with temporary_folder(spark, "new-counts") as scratch, store.commit() as draft:
@@ -67,15 +65,15 @@ def add_files_to_counts(
         days = parts_of(split_spans(runs, window.slides_in(DAY)), window.day_of(F.col(FIRST)))
         added = per_window(runs, window).withColumnRenamed("distinct_cnt", "file_cnt")
         merged = (
-            store.current(schema, "counts", days)
+            store.current(_COUNTS, "counts", days)
             .unionByName(added)
             .groupBy("item_id", WINDOW_END)
             .agg(F.sum("cnt").alias("cnt"), F.sum("file_cnt").alias("file_cnt"))
         )
         write_parts(merged, window.day_of(window.ending_at(F.col(WINDOW_END))), draft.table("counts"))
-    return store.current(schema, "counts")
+    return store.current(_COUNTS, "counts")
 
 
 def loaded_files(spark: SparkSession, output_folder: str) -> DataFrame:
     """The ``file_name`` of every counted file, with the ``version`` that added it."""
-    return VersionedFolder(spark, output_folder).appended(StructType.fromDDL("file_name STRING"), "files")
+    return VersionedFolder(spark, output_folder).appended("file_name STRING", "files")

@@ -1,19 +1,35 @@
-"""Page counts with a side output for the requests that came too late for them."""
+"""Page counts with a side output for the requests that came too late for them.
+
+Spark's windowed aggregation drops late rows without handing them out. This job therefore divides each micro-batch
+itself, and commits the final counts, the late requests and the still open counts together, so that they always agree.
+"""
 
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.functions.epoch import millis
-from clickrank.jobs.leaderboards import ACCESS_DELAY, append_counts
+from clickrank.jobs.leaderboards import ACCESS_DELAY
 from clickrank.operators.hits import PAGE_REQUESTS
-from clickrank.operators.windows import DEFAULT_WINDOW, FIRST, LAST, SlidingWindow
+from clickrank.operators.windows import (
+    DEFAULT_WINDOW,
+    FIRST,
+    LAST,
+    SlidingWindow,
+    count_spans,
+    merge_spans,
+    per_window,
+)
 from clickrank.sources.tables import ACCESS_EVENTS
 from clickrank.storage.versions import VERSION, Version
-from clickrank.streaming.job import CATCH_UP, RunUntil, StreamJob, StreamOptions
+from clickrank.storage.workspace import materialize
+from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
+
+_COUNTS = "url STRING, window_end_ms BIGINT, cnt BIGINT"
+_LATE = "ip STRING, url STRING, ts_ms BIGINT, watermark_ms BIGINT, missed_window_cnt BIGINT"
+_WATERMARK = "watermark_ms BIGINT"
 
 
 class PageCounts(NamedTuple):
@@ -33,36 +49,51 @@ def count_pages_keeping_late(
 ) -> PageCounts:
     """Count each URL's requests per window, and set aside every request that missed a closed window.
 
-    Spark drops late rows without handing them out, so a second query tracks the same watermark and lists them. The two
-    agree because both take all that has landed since the last run as one delivery. A run that failed should therefore
-    be repeated before more files land.
+    A micro-batch is judged by the watermark that the batches before it reached. A late request still counts in those of
+    its windows that are open.
     """
-    if options.until == RunUntil.STOPPED or options != StreamOptions(options.until):
-        raise ValueError("this job takes one whole delivery per run, and no option but whether it is the last")
     job = StreamJob(spark, output_folder, options)
-    store = job.store("side_output")
-    requests = ACCESS_EVENTS.stream(spark, input_folder).select("ip", "url", "http_method", "ts")
-    append_counts(job, job.watermarked(requests, delay), PAGE_REQUESTS, window)
-
-    def set_aside(delivery: DataFrame, draft: Version) -> None:
-        saved = store.latest(StructType.fromDDL("clock_ms BIGINT"), "clock").first()
-        clock_ms = F.lit(saved.clock_ms if saved else None).cast("bigint")
-        late_requests(delivery, clock_ms - millis(delay), window).write.parquet(draft.table("late"))
-        advanced = F.greatest(F.max(F.unix_millis("ts")), clock_ms)
-        delivery.agg(advanced.alias("clock_ms")).write.parquet(draft.table("clock"))
-
-    job.commit_batches("side_output", requests, set_aside)
+    job.require_unchanged(size=window.size, slide=window.slide)
+    store = job.store("pages")
+
+    def update(delivery: DataFrame, draft: Version) -> None:
+        before = _only_value(store.latest(_WATERMARK, "watermark"))
+        advanced = F.greatest(F.max(F.unix_millis("ts")) - millis(delay), before).alias("watermark_ms")
+        after = _only_value(materialize(delivery.agg(advanced), draft.table("watermark")))
+
+        requests = PAGE_REQUESTS.of(delivery)
+        _late(requests, before, window).write.parquet(draft.table("late"))
+        added = _open_part(count_spans(requests, ["url"], window), before, window)
+        spans = added.unionByName(store.latest(added.schema, "open"))
+        closed = merge_spans(_closed_part(spans, after, window), ["url"])
+        per_window(closed, window).write.parquet(draft.table("counts"))
+        merge_spans(_open_part(spans, after, window), ["url"]).write.parquet(draft.table("open"))
+
+    job.commit_batches("pages", job.timed(ACCESS_EVENTS.stream(spark, input_folder, options.batch_limit)), update)
     job.run()
-    late = late_requests(requests, F.lit(None).cast("bigint"), window).schema
-    return PageCounts(job.table("counts"), store.appended(late, "late").drop(VERSION))
+    counts, late = store.appended(_COUNTS, "counts"), store.appended(_LATE, "late")
+    return PageCounts(counts.drop(VERSION), late.drop(VERSION))
+
 
+def _only_value(table: DataFrame) -> Column:
+    row = table.first()
+    return F.lit(row[0] if row else None).cast("bigint")
 
-def late_requests(requests: DataFrame, watermark_ms: Column, window: SlidingWindow) -> DataFrame:
-    """The requests with a window that ends at or before the watermark, and how many such windows each has."""
+
+def _late(requests: DataFrame, watermark_ms: Column, window: SlidingWindow) -> DataFrame:
     return (
-        PAGE_REQUESTS.of(requests)
-        .select("ip", "url", F.unix_millis("ts").alias("ts_ms"), watermark_ms.alias("watermark_ms"), *window.span())
-        .withColumn("missed_window_cnt", window.closed_in_span(F.col("watermark_ms")))
+        requests.select("ip", "url", F.unix_millis("ts").alias("ts_ms"), *window.span())
+        .withColumns({"watermark_ms": watermark_ms, "missed_window_cnt": window.closed_in_span(watermark_ms)})
         .where(F.col("missed_window_cnt") > 0)
         .drop(FIRST, LAST)
     )
+
+
+def _closed_part(spans: DataFrame, watermark_ms: Column, window: SlidingWindow) -> DataFrame:
+    last_closed = F.col(FIRST) + window.closed_in_span(watermark_ms) - 1
+    return spans.withColumn(LAST, last_closed).where(F.col(FIRST) <= F.col(LAST))
+
+
+def _open_part(spans: DataFrame, watermark_ms: Column, window: SlidingWindow) -> DataFrame:
+    first_open = F.col(FIRST) + window.closed_in_span(watermark_ms)
+    return spans.withColumn(FIRST, first_open).where(F.col(FIRST) <= F.col(LAST))

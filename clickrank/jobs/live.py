@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.functions.epoch import DAY, utc_date
 from clickrank.jobs.leaderboards import BEHAVIOR_DELAY
@@ -30,7 +29,7 @@ from clickrank.operators.windows import (
 )
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.storage.versions import Version, VersionedFolder, parts_of, write_parts
+from clickrank.storage.versions import VERSION, Version, VersionedFolder, parts_of, write_parts
 from clickrank.storage.workspace import materialize
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -60,21 +59,21 @@ def log_item_ranking_changes(
     """
     job = StreamJob(spark, output_folder, options)
     job.require_unchanged(size=window.size, slide=window.slide, n=n)
-    store, schema = job.store("leaderboard"), StructType.fromDDL(_ITEM_RANKING)
+    store = job.store("leaderboard")
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parse_behavior_lines)
     counts = count_views_in_sql(job.watermarked(events, delay), window)
 
     def update(changed_counts: DataFrame, draft: Version) -> None:
         challengers = materialize(rank_counts_in_sql(changed_counts, n), draft.table("challengers"))
         if days := parts_of(challengers, _ranking_day(window)):
-            before = store.current(schema, "ranking", days)
+            before = store.current(_ITEM_RANKING, "ranking", days)
             newest = before.unionByName(challengers).groupBy("item_id", WINDOW_END).agg(F.max("cnt").alias("cnt"))
             after = write_parts(rank_counts_in_sql(newest, n), _ranking_day(window), draft.table("ranking"))
             _write_changes(changes_between(before, after), draft)
 
     job.commit_batches("leaderboard", counts, update, output_mode="update")
     job.run()
-    return apply_changes(store.appended(_extended(schema, "is_insert BOOLEAN"), "changes"), schema.names)
+    return apply_changes(store.appended(f"{_ITEM_RANKING}, is_insert BOOLEAN", "changes").drop(VERSION))
 
 
 def keep_item_leaderboard(
@@ -113,8 +112,8 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
     job.require_unchanged(key=hits.key, size=window.size, slide=window.slide, n=n)
     store = job.store("leaderboard")
     key_field = f"{hits.key} {events.schema[hits.key].dataType.simpleString()}"
-    entry = StructType.fromDDL(f"{WINDOW_END} BIGINT, {key_field}, cnt BIGINT, row_num BIGINT")
-    ranking = _extended(entry, "changed_on DATE")
+    entry = f"{WINDOW_END} BIGINT, {key_field}, cnt BIGINT, row_num BIGINT"
+    ranking = f"{entry}, changed_on DATE"
 
     def update(delivery: DataFrame, draft: Version) -> None:
         latest_arrival = delivery.agg(F.max(utc_date(F.unix_millis("arrived_at")))).first()[0]
@@ -123,7 +122,7 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
         before = store.current(ranking, "ranking", days)
         upserted = (
             rank_runs(merge_spans(spans, [hits.key]), hits.key, window, n)
-            .join(before, entry.names, "left")
+            .join(before, [WINDOW_END, hits.key, "cnt", "row_num"], "left")
             .withColumn("changed_on", F.coalesce("changed_on", delivery_date))
         )
         after = write_parts(upserted, _ranking_day(window), draft.table("ranking"))
@@ -132,7 +131,7 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
 
     job.commit_batches("leaderboard", events.select(hits.key, hits.column, "ts", "arrived_at"), update)
     job.run()
-    changes = _extended(entry, "delivery_date DATE, is_insert BOOLEAN")
+    changes = f"{entry}, delivery_date DATE, is_insert BOOLEAN"
     return LiveLeaderboard(store.current(ranking, "ranking"), store.appended(changes, "changes"))
 
 
@@ -154,7 +153,3 @@ def _ranking_day(window: SlidingWindow) -> Column:
 
 def _write_changes(changes: DataFrame, draft: Version) -> None:
     changes.write.partitionBy("is_insert").parquet(draft.table("changes"))
-
-
-def _extended(schema: StructType, more_fields: str) -> StructType:
-    return StructType([*schema, *StructType.fromDDL(more_fields)])

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from clickrank.jobs.leaderboards import append_ranking, topic_events
 from clickrank.operators.hits import ITEM_VIEWS
@@ -16,8 +15,6 @@ from clickrank.sources.topics import Topic, record_lines
 from clickrank.storage.versions import Version
 from clickrank.streaming.job import BACKFILL, CATCH_UP, UNLIMITED_DELAY, StreamJob, StreamOptions
 
-_RECEIPT = StructType([StructField("line_cnt", LongType())])
-
 
 class CountMismatch(RuntimeError):
     """Lines were lost or repeated on their way through a topic."""
@@ -40,7 +37,7 @@ def publish_log_files(
         spark.range(1, numPartitions=1).select(F.lit(read).cast("bigint").alias("line_cnt")).write.parquet(draft.path)
 
     job.commit_batches("receipts", stream_lines(spark, input_folder, options.batch_limit), publish)
-    return job.run().store("receipts").appended(_RECEIPT)
+    return job.run().store("receipts").appended("line_cnt BIGINT")
 
 
 def publish_and_rank_items(

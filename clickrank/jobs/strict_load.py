@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.operators.joins import sized_for_join
 from clickrank.operators.parsing import LineParser
@@ -47,7 +46,7 @@ def load_files_strictly(lines: DataFrame, output_folder: str, parser: LineParser
 
 def read_manifest(spark: SparkSession, output_folder: str) -> DataFrame:
     """The outcome of every file that was ever offered."""
-    return VersionedFolder(spark, output_folder).appended(StructType.fromDDL(_MANIFEST), "manifest").drop(VERSION)
+    return VersionedFolder(spark, output_folder).appended(_MANIFEST, "manifest").drop(VERSION)
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

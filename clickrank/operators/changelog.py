@@ -14,8 +14,9 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     return net.select((F.col("net") > 0).alias("is_insert"), *after.columns)
 
 
-def apply_changes(changes: DataFrame, columns: list[str]) -> DataFrame:
-    """The table of ``columns`` that remains once every retraction has cancelled its insert."""
+def apply_changes(changes: DataFrame) -> DataFrame:
+    """The table that remains once every retraction has cancelled its insert."""
+    columns = [name for name in changes.columns if name != "is_insert"]
     return changes.groupBy(*columns).agg(_net_inserts()).where(F.col("net") > 0).drop("net")
 
 

@@ -17,6 +17,8 @@ from clickrank.storage.files import Files
 VERSION = "version"
 PART = "part"
 
+Schema = StructType | str
+
 
 class Version(NamedTuple):
     """A version, or the draft of one. If it holds a single table, that lies directly at ``path``."""
@@ -56,17 +58,17 @@ class VersionedFolder:
             yield draft
             self._files.rename(draft.path, self.version(number).path)
 
-    def appended(self, schema: StructType, table: str | None = None, only: Iterable[int] | None = None) -> DataFrame:
+    def appended(self, schema: Schema, table: str | None = None, only: Iterable[int] | None = None) -> DataFrame:
         """The rows that all versions, or ``only`` the given ones, added to a table, each with its ``version``."""
         versions = self.versions() if only is None else map(self.version, only)
         paths = [path for version in versions if self._files.exists(path := version.table(table))]
-        return self._read(paths, StructType([*schema, StructField(VERSION, LongType())]))
+        return self._read(paths, StructType([*_parsed(schema), StructField(VERSION, LongType())]))
 
-    def latest(self, schema: StructType, table: str | None = None) -> DataFrame:
+    def latest(self, schema: Schema, table: str | None = None) -> DataFrame:
         """A table that every step replaces whole, as the newest version wrote it."""
         return self._read([version.table(table) for version in self.versions()[-1:]], schema)
 
-    def current(self, schema: StructType, table: str, parts: Collection[int] | None = None) -> DataFrame:
+    def current(self, schema: Schema, table: str, parts: Collection[int] | None = None) -> DataFrame:
         """The newest copy of each part of a table written by ``write_parts``, or of the given ``parts`` only."""
         newest = {}
         for version in reversed(self.versions()):
@@ -77,12 +79,17 @@ class VersionedFolder:
                     newest.setdefault(part, f"{version.table(table)}/{PART}={part}")
         return self._read(list(newest.values()), schema)
 
-    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _read(self, paths: list[str], schema: Schema) -> DataFrame:
+        schema = _parsed(schema)
         if not paths:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths).select(*schema.names)
 
 
+def _parsed(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def write_parts(rows: DataFrame, part: Column, path: str) -> DataFrame:
     """Write whole parts of a table, numbered by ``part``, and read them back. Other parts keep their older copy."""
     rows.withColumn(PART, part).write.partitionBy(PART).parquet(path)

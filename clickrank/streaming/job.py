@@ -98,10 +98,14 @@ class StreamJob:
         return parsed.events
 
     def watermarked(self, events: DataFrame, delay: timedelta) -> DataFrame:
-        """``events`` with a watermark that trails their greatest ``ts`` by ``delay``.
+        """The ``timed`` events, with a watermark that trails their greatest ``ts`` by ``delay``."""
+        return self.timed(events).withWatermark("ts", interval_text(delay))
 
-        Spark closes a window only when the watermark passes it. A run until the end of the input therefore adds one
-        marker, whose ``ts`` lies in the far future and whose other columns are null, so that it counts for nothing.
+    def timed(self, events: DataFrame) -> DataFrame:
+        """The rows whose ``ts`` moves the job's event time: ``events`` without fast clocks, and the end marker.
+
+        A window closes only when event time passes it. A run until the end of the input therefore adds one marker,
+        whose ``ts`` lies in the far future and whose other columns are null, so that it counts for nothing.
         """
         if self.options.max_clock_lead is not None:
             ahead = _clock_lead_ms(events) > millis(self.options.max_clock_lead)
@@ -111,7 +115,7 @@ class StreamJob:
         self._files.make_folder(folder)
         self._end_marker = f"{folder}/marker"
         marker = self.spark.readStream.text(folder).select(F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias("ts"))
-        return events.unionByName(marker, allowMissingColumns=True).withWatermark("ts", interval_text(delay))
+        return events.unionByName(marker, allowMissingColumns=True)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append a stream's rows to a Parquet table."""

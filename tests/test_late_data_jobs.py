@@ -7,6 +7,9 @@ from pathlib import Path
 from clickrank.jobs.corrections import publish_boards, read_boards, repair_boards
 from clickrank.jobs.late_requests import count_pages_keeping_late
 from clickrank.jobs.live import keep_item_leaderboard, keep_page_leaderboard, log_item_ranking_changes
+from clickrank.plans import sql_parts as sql
+from clickrank.sources.replay import by_arrival_date, replay
+from clickrank.sources.tables import ACCESS_EVENTS
 from clickrank.streaming.job import RUN_TO_END
 from tests.support import (
     SAMPLE,
@@ -19,6 +22,7 @@ from tests.support import (
     land_log,
     line,
     ms,
+    open_tables,
     request,
     rows_of,
 )
@@ -76,13 +80,24 @@ def test_an_upsert_takes_very_late_requests_and_leaves_other_rows_and_days_alone
 def test_counted_and_missed_windows_add_up_to_twelve_per_request(spark, inbox, output):
     land(inbox, "access_events", [request("/on-time", 0), request(None, 660, "POST")])
     count_pages_keeping_late(spark, inbox, output)
-    forget_last_commit(output, "side_output")
+    forget_last_commit(output, "pages")
     land(inbox, "access_events", [request("/late", 599), request("/lost", -4000), request("/just-in", 600)])
     counts, late = count_pages_keeping_late(spark, inbox, output, options=RUN_TO_END)
     assert rows_of(late, "url", "watermark_ms", "missed_window_cnt") == [("/late", ms(600), 1), ("/lost", ms(600), 12)]
     assert dict(rows_of(counts.groupBy("url").sum("cnt"))) == {"/on-time": 12, "/late": 11, "/just-in": 12}
 
 
+def test_the_page_counts_lack_exactly_what_each_window_missed(spark, awkward_data, output):
+    def run(folder, is_last):
+        return count_pages_keeping_late(spark, folder, output, options=RUN_TO_END.ending_if(is_last)).counts
+
+    counts = replay(ACCESS_EVENTS.read(spark, awkward_data), by_arrival_date(), run)
+    expected = f"""
+        SELECT url, window_end_ms, count(*) FROM {sql.in_windows(sql.requests_in(sql.with_delivery_clock(sql.ACCESS)))}
+        WHERE clock_ms IS NULL OR window_end_ms > clock_ms - 60000 GROUP BY ALL ORDER BY ALL"""
+    assert rows_of(counts) == open_tables(awkward_data).sql(expected).fetchall()
+
+
 def test_a_repair_merges_its_corrections_and_a_second_one_changes_nothing(spark, output):
     rows = [event(1, 0), event(2, 1, arrived=300), event(2, 2, arrived=600), event(9, 5 * DAY_S)]
     events = frame(spark, "behavior_events", rows)

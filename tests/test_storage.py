@@ -3,25 +3,21 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VersionedFolder, write_parts
 from clickrank.storage.workspace import materialize, shared_folder, temporary_folder
 from tests.support import rows_of
 
+SCHEMA = "id BIGINT"
 
-@pytest.fixture
-def schema(spark):
-    return StructType.fromDDL("id BIGINT")
 
-
-def test_a_version_is_invisible_until_it_is_complete(spark, output, schema):
+def test_a_version_is_invisible_until_it_is_complete(spark, output):
     store = VersionedFolder(spark, output)
     with store.commit() as draft:
         spark.range(2).write.parquet(draft.path)
-        assert store.versions() == [] and rows_of(store.appended(schema)) == []
-    assert rows_of(store.appended(schema)) == rows_of(spark.read.parquet(output)) == [(0, 0), (1, 0)]
+        assert store.versions() == [] and rows_of(store.appended(SCHEMA)) == []
+    assert rows_of(store.appended(SCHEMA)) == rows_of(spark.read.parquet(output)) == [(0, 0), (1, 0)]
 
 
 def test_a_failed_step_leaves_nothing_and_touches_nothing_else(spark, output):
@@ -33,23 +29,23 @@ def test_a_failed_step_leaves_nothing_and_touches_nothing_else(spark, output):
     assert [path.name for path in Path(output).iterdir()] == ["notes.txt"]
 
 
-def test_of_two_writers_of_one_version_only_the_first_succeeds(spark, output, schema):
+def test_of_two_writers_of_one_version_only_the_first_succeeds(spark, output):
     store = VersionedFolder(spark, output)
     with pytest.raises(FileExistsError), store.commit() as slow:
         spark.range(1).write.parquet(slow.path)
         with store.commit() as fast:
             spark.range(5, 6).write.parquet(fast.path)
-    assert rows_of(store.latest(schema)) == [(5,)]
+    assert rows_of(store.latest(SCHEMA)) == [(5,)]
 
 
-def test_each_part_is_read_from_the_newest_version_that_has_it(spark, output, schema):
+def test_each_part_is_read_from_the_newest_version_that_has_it(spark, output):
     store = VersionedFolder(spark, output)
     for ids in (spark.range(0, 30, 10), spark.range(11, 13)):
         with store.commit() as draft:
             write_parts(ids, F.floor(F.col("id") / 10), draft.table("ids"))
-    assert rows_of(store.current(schema, "ids")) == [(0,), (11,), (12,), (20,)]
-    assert rows_of(store.current(schema, "ids", parts={1, 2, 9})) == [(11,), (12,), (20,)]
-    assert rows_of(store.current(schema, "ids", parts=set())) == []
+    assert rows_of(store.current(SCHEMA, "ids")) == [(0,), (11,), (12,), (20,)]
+    assert rows_of(store.current(SCHEMA, "ids", parts={1, 2, 9})) == [(11,), (12,), (20,)]
+    assert rows_of(store.current(SCHEMA, "ids", parts=set())) == []
 
 
 def test_changed_settings_are_refused(spark, output):
