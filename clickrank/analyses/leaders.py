@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.epoch import millis
 from clickrank.functions.urls import ITEM_PAGE_PREFIX, item_page, url_path
 from clickrank.operators.hits import BUY, CART, ITEM_VIEWS, with_values
-from clickrank.operators.joins import sized_for_join
+from clickrank.operators.joins import lookup_stored
 from clickrank.operators.ranking import DEFAULT_N, leaderboard
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
@@ -78,6 +78,6 @@ def _leader_activity(
 ) -> DataFrame:
     """``event_cnt`` and distinct ``member_cnt`` per window, for the keys on a stored board."""
     keys = [key, *by]
-    of_leaders = events.join(sized_for_join(board.select(key)), key, "left_semi")
+    of_leaders = lookup_stored(events, board.select(key), [key], "left_semi")
     runs = merge_spans(count_distinct_spans(of_leaders, keys, member, window), keys, ["cnt", "distinct_cnt"])
     return per_window(runs, window).withColumnsRenamed({"cnt": "event_cnt", "distinct_cnt": "member_cnt"})

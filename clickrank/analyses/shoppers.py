@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import HOUR, period_number
 from clickrank.operators.hits import BUY, CART, FAVOUR, VIEW, with_values
-from clickrank.operators.joins import sized_for_join
+from clickrank.operators.joins import lookup_stored
 from clickrank.operators.ranking import DEFAULT_N, top_n
 from clickrank.storage.workspace import materialize
 
@@ -34,8 +34,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     )
     possible_buyers = viewers.where(F.col("interested") & (F.col("last_buy") >= F.col("first_view")))
     buyers = (
-        events.where(F.col("behavior").isin(CART, FAVOUR))
-        .join(sized_for_join(possible_buyers), _PAIR)
+        lookup_stored(events.where(F.col("behavior").isin(CART, FAVOUR)), possible_buyers, _PAIR)
         .where(F.col("ts").between(F.col("first_view"), F.col("last_buy")))
         .groupBy("item_id")
         .agg(F.count_distinct("user_id").alias("buyer_cnt"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import DAY
 from clickrank.operators.hits import ITEM_VIEWS
-from clickrank.operators.joins import sized_for_join
+from clickrank.operators.joins import lookup_stored
 from clickrank.operators.parsing import OnMalformed, parse_behavior_lines
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
@@ -55,8 +55,8 @@ def add_files_to_counts(
     unloaded = lines.select("file_name").distinct().join(loaded_files(spark, output_folder), "file_name", "left_anti")
 
     with temporary_folder(spark, "new-counts") as scratch, store.commit() as draft:
-        new_files = sized_for_join(materialize(unloaded, draft.table("files")))
-        parsed = parse_behavior_lines(lines.join(new_files, "file_name", "left_semi"), on_malformed == OnMalformed.FAIL)
+        new_lines = lookup_stored(lines, materialize(unloaded, draft.table("files")), ["file_name"], "left_semi")
+        parsed = parse_behavior_lines(new_lines, strict=on_malformed == OnMalformed.FAIL)
         if on_malformed == OnMalformed.QUARANTINE:
             parsed.rejects.write.parquet(draft.table("quarantine"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import sized_for_join
+from clickrank.operators.joins import lookup_stored
 from clickrank.operators.parsing import LineParser
 from clickrank.sources.logs import read_numbered_lines
 from clickrank.storage.versions import VERSION, VersionedFolder
@@ -31,13 +31,14 @@ def load_files_strictly(lines: DataFrame, output_folder: str, parser: LineParser
     store = VersionedFolder(spark, output_folder)
     if store.versions():
         judged = read_manifest(spark, output_folder).select("file_name")
-        lines = lines.join(sized_for_join(judged), "file_name", "left_anti")
+        lines = lookup_stored(lines, judged, ["file_name"], "left_anti")
 
     with temporary_folder(spark, "strict-load") as scratch, store.commit() as draft:
         verdicts = materialize(_verdicts(parser(lines).rows), f"{scratch}/verdicts")
-        refused = sized_for_join(verdicts.where(~F.col("accepted")).select("file_name"))
-        lines.join(refused, "file_name", "left_semi").write.parquet(draft.table("quarantine"))
-        events = materialize(parser(lines.join(refused, "file_name", "left_anti")).events, draft.table("events"))
+        refused = verdicts.where(~F.col("accepted")).select("file_name")
+        lookup_stored(lines, refused, ["file_name"], "left_semi").write.parquet(draft.table("quarantine"))
+        accepted_lines = lookup_stored(lines, refused, ["file_name"], "left_anti")
+        events = materialize(parser(accepted_lines).events, draft.table("events"))
         loaded = events.groupBy("file_name").agg(F.count("*").alias("loaded_cnt"))
         manifest = verdicts.join(loaded, "file_name", "left").fillna(0, ["loaded_cnt"])
         manifest.write.parquet(draft.table("manifest"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.operators.hits import with_values
-from clickrank.operators.joins import lookup, sized_for_join
+from clickrank.operators.joins import lookup
 from clickrank.operators.ranking import DEFAULT_N, leaderboard
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
@@ -68,8 +68,8 @@ def suspicion_summary(entries: DataFrame) -> DataFrame:
 
 def _entries_with_signals(views: DataFrame, window: SlidingWindow, n: int) -> DataFrame:
     board = materialize(leaderboard(views, "item_id", window, n))
-    leaders = sized_for_join(materialize(board.select("item_id", F.lit(True).alias("leads")).distinct()))
-    known = with_values(views, "user_id").join(leaders, "item_id", "left")
+    leaders = board.select("item_id", F.lit(True).alias("leads")).distinct()
+    known = lookup(with_values(views, "user_id"), leaders, ["item_id"], "left")
     traits = ["single_purpose", "lockstep"]
     of_leaders = lookup(known.where("leads"), _unusual_accounts(known), ["user_id"], "left").fillna(False, traits)
 

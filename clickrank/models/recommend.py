@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import HOUR, epoch_ms, period_number
 from clickrank.operators.hits import with_values
-from clickrank.operators.joins import lookup, sized_for_join
+from clickrank.operators.joins import lookup, lookup_stored
 from clickrank.operators.ordered import row_numbers, with_range_bucket
 from clickrank.operators.ranking import DEFAULT_N, top_n
 from clickrank.storage.workspace import materialize
@@ -42,7 +42,7 @@ def recommend(views: DataFrame, cutoff: datetime, n: int = DEFAULT_N) -> DataFra
         )
     )
     shop_weight = items.agg(F.sum("weight")).first()[0] or 1
-    picks = seen.join(sized_for_join(items.drop("weight")), "item_id").groupBy("user_id", "shelf").count()
+    picks = lookup_stored(seen, items.drop("weight"), ["item_id"]).groupBy("user_id", "shelf").count()
     shelf_weights = items.groupBy("shelf").agg(F.sum("weight").alias("shelf_weight"))
     category_visits = lookup(picks, shelf_weights, ["shelf"]).select(
         "user_id",
@@ -101,13 +101,13 @@ def _best_unseen(visits: DataFrame, shelves: DataFrame, seen: DataFrame, n: int)
 
     depth = F.col("seen_cnt") + n
     last = F.least(F.col("start") + (_POSITIONS_PER_ROW - 1), depth)
-    offers = (
+    looks = (
         visits.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
         .repartition("user_id", "start")
         .withColumn("position", F.explode(F.sequence("start", last)))
-        .join(sized_for_join(positions), ["shelf", "position"])
-        .select("user_id", "item_id", (F.col("weight") * F.col("pull")).alias("score"))
     )
+    score = (F.col("weight") * F.col("pull")).alias("score")
+    offers = lookup_stored(looks, positions, ["shelf", "position"]).select("user_id", "item_id", score)
     unseen = (
         offers.unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "item_id")

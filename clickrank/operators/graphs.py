@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import sized_for_join
+from clickrank.operators.joins import lookup_stored
 from clickrank.storage.workspace import materialize, temporary_folder
 
 LINKS_PER_SHARD = 500_000
@@ -20,79 +20,75 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """The PageRank ``score`` of each distinct ``node``, over distinct links of ``source``, ``target`` and ``weight``.
 
     A node without links jumps to any node. The scores sum to 1, and each is within the relative ``tolerance`` of its
-    limit. That bound is checked rather than assumed: scores solve ``x = jump + damping * follow(x)`` up to a factor, so
-    if the jumps that would make the current scores exact differ by a factor of at most ``1 + tolerance``, so do they.
+    limit. That bound is checked rather than assumed. The limit solves ``score = jump + inflow`` with one jump for all
+    nodes, and any scores solve it with a jump for each. If those jumps agree within the tolerance, the scores do too.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     with temporary_folder(nodes.sparkSession, "page-rank") as scratch:
-        links = materialize(links, f"{scratch}/links")
-        numbered = materialize(_numbered_nodes(nodes, links), f"{scratch}/nodes")
-        most_shards = numbered.agg(F.max("shards")).first()[0] or 0
-        transitions = materialize(_transitions(numbered, links, damping), f"{scratch}/transitions")
+        walk = _Walk(nodes, links, damping, scratch)
         jump_rate = F.when(F.col("shards") > 0, 1 - damping).otherwise(1.0)
-
-        scores = numbered.select("id", "shards", F.lit(1.0).alias("score"))
+        scores = walk.nodes.select("id", "shards", F.lit(1.0).alias("score"))
         jump = scores.agg(F.avg(jump_rate)).first()[0] or 1.0
-        for number in itertools.count():
-            start = scores
-            for _ in range(_STEPS_PER_PASS - 1):
-                scores = _step(scores, numbered.select("id", "shards"), transitions, jump, most_shards)
-            carried = scores.withColumnRenamed("score", "previous")
-            scores = materialize(_step(scores, carried, transitions, jump, most_shards), f"{scratch}/pass-{number}")
 
+        for number in itertools.count():
+            advanced = materialize(walk.advance(scores, jump), f"{scratch}/pass-{number}")
             change = F.col("score") - F.col("previous")
             exact_jump = jump - F.when(F.abs(change) > F.col("score") * _FLOAT_NOISE, change).otherwise(0.0)
-            least, most, total, next_jump = scores.agg(
+            least, most, total, next_jump = advanced.agg(
                 F.min(exact_jump), F.max(exact_jump), F.sum("previous"), F.avg(jump_rate * F.col("score"))
             ).first()
             if total is None or most <= least * (1 + tolerance):
-                shares = scores.select("id", (F.col("previous") / F.lit(total).cast("double")).alias("score"))
-                return materialize(numbered.join(shares, "id").select("node", "score"))
-            scores = scores.drop("previous")
+                share = F.col("previous") / F.lit(total).cast("double")
+                return materialize(walk.nodes.join(advanced, "id").select("node", share.alias("score")))
             if number == _EXTRAPOLATED_PASS:
-                scores = _extrapolated(start, scores, damping**_STEPS_PER_PASS)
+                scores = _extrapolated(scores, advanced, damping**_STEPS_PER_PASS)
             else:
-                jump = next_jump
+                scores, jump = advanced.drop("previous"), next_jump
 
 
-def _numbered_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node with a compact ``id``, its outgoing weight, and the number of ``shards`` of its links."""
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
-    )
-    return nodes.join(outgoing, "node", "left").fillna(0, ["shards"]).withColumn("id", F.monotonically_increasing_id())
+class _Walk:
+    """A graph stored with compact ids. A node's links are cut into ``shards``, so that a hub's fill many tasks."""
 
+    def __init__(self, nodes: DataFrame, links: DataFrame, damping: float, folder: str):
+        links = materialize(links, f"{folder}/links")
+        outgoing = links.groupBy(F.col("source").alias("node")).agg(
+            F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
+        )
+        described = nodes.join(outgoing, "node", "left").fillna(0, ["shards"])
+        self.nodes = materialize(described.withColumn("id", F.monotonically_increasing_id()), f"{folder}/nodes")
+        self._has_hubs = not self.nodes.where(F.col("shards") > 1).isEmpty()
 
-def _transitions(numbered: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    numbered = sized_for_join(numbered)
-    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    return (
-        links.join(numbered.withColumnRenamed("node", "source"), "source")
-        .join(targets, "target")
-        .select(
+        targets = self.nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+        with_sources = lookup_stored(links, self.nodes.withColumnRenamed("node", "source"), ["source"])
+        transitions = lookup_stored(with_sources, targets, ["target"]).select(
             "id",
             F.pmod(F.xxhash64("target_id"), "shards").alias("shard"),
             "target_id",
             (F.col("weight") / F.col("out_weight") * damping).alias("probability"),
         )
-    )
-
-
-def _step(scores: DataFrame, nodes: DataFrame, transitions: DataFrame, jump: float, most_shards: int) -> DataFrame:
-    """The columns of ``nodes`` with the ``score`` after one more step of the walk."""
-    if most_shards > 1:
-        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        followed = scores.where(F.col("shards") > 0).withColumn("shard", each_shard).join(transitions, ["id", "shard"])
-    else:
-        followed = scores.join(transitions, "id")
-    inflows = followed.select(F.col("target_id").alias("id"), (F.col("score") * F.col("probability")).alias("inflow"))
-    return (
-        nodes.withColumn("inflow", F.lit(jump))
-        .unionByName(inflows, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(*(F.max(name).alias(name) for name in nodes.columns if name != "id"), F.sum("inflow").alias("score"))
-    )
+        self._transitions = materialize(transitions, f"{folder}/transitions")
+
+    def advance(self, scores: DataFrame, jump: float) -> DataFrame:
+        """Each node's ``score`` after one pass of steps, and its ``previous`` score one step earlier."""
+        for _ in range(_STEPS_PER_PASS - 1):
+            scores = self._step(scores, jump, keep=self.nodes.select("id", "shards"))
+        return self._step(scores, jump, keep=scores.withColumnRenamed("score", "previous"))
+
+    def _step(self, scores: DataFrame, jump: float, keep: DataFrame) -> DataFrame:
+        on = ["id"]
+        if self._has_hubs:
+            each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+            scores, on = scores.where(F.col("shards") > 0).withColumn("shard", each_shard), ["id", "shard"]
+        inflows = scores.join(self._transitions, on).select(
+            F.col("target_id").alias("id"), (F.col("score") * F.col("probability")).alias("inflow")
+        )
+        return (
+            keep.withColumn("inflow", F.lit(jump))
+            .unionByName(inflows, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(*(F.max(name).alias(name) for name in keep.columns if name != "id"), F.sum("inflow").alias("score"))
+        )
 
 
 def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> DataFrame:
@@ -117,10 +113,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(_simple_edges(links), f"{scratch}/edges")
         for number in itertools.count():
             merges.append(materialize(_merge_targets(edges, seed=number), f"{scratch}/merges-{number}"))
-            merged = sized_for_join(merges[-1])
             for end in ("source", "target"):
-                edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end)
-                edges = edges.withColumnRenamed("component", end)
+                relabelled = lookup_stored(edges, merges[-1].withColumnRenamed("node", end), [end])
+                edges = relabelled.withColumn(end, F.col("component")).drop("component")
             edges = materialize(_simple_edges(edges), f"{scratch}/edges-{number}")
             if edges.isEmpty():
                 break

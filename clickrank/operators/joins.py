@@ -14,22 +14,30 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def sized_for_join(table: DataFrame) -> DataFrame:
-    """Measure a stored table of numbers and text, and mark it for broadcast only if it is within ``BROADCAST_BYTES``.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Compute and store ``table``, then join ``rows`` with it in the way that suits its size."""
+    return lookup_stored(rows, materialize(table), on, how)
+
 
-    A larger one is joined by sort and merge. Both sides of that join are plain shuffles, the shape in which adaptive
-    execution splits the partitions of hot keys over several tasks.
+def lookup_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a stored table of numbers and text, broadcast only if it is within ``BROADCAST_BYTES``.
+
+    A larger table is joined by sort and merge, where adaptive execution splits the partitions of hot keys over several
+    tasks. It declines to if a later step relies on the join's partitioning, so the join is given one more key, a hash,
+    which no later step sees.
     """
+    if _size_in_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    key_hash = F.xxhash64(F.col(on[0]).cast("string"))
+    rows, table = rows.withColumn("key_hash", key_hash), table.withColumn("key_hash", key_hash)
+    return rows.join(table.hint("merge"), [*on, "key_hash"], how).drop("key_hash")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
     text_bytes = (
         F.coalesce(F.octet_length(field.name), F.lit(0)).cast("bigint")
         for field in table.schema
         if isinstance(field.dataType, StringType)
     )
     row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Compute and store ``table``, then join ``rows`` with it in the way that suits its size."""
-    return rows.join(sized_for_join(materialize(table)), list(on), how)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -43,7 +43,7 @@ def test_neighbours_are_linked_across_chunks(rows, width):
 
 @pytest.fixture
 def skewed_join(spark):
-    """A join in which a third of the rows share one key, in a session that treats kilobytes as large."""
+    """A join and then a grouping on a key that a third of the rows share. The session treats kilobytes as large."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -52,7 +52,8 @@ def skewed_join(spark):
     table = events.groupBy("key").agg(F.count("*").alias("size"))
 
     def run(capsys):
-        total = joins.lookup(events, table, ["key"]).agg(F.sum("size"), F.max("payload"))
+        by_key = joins.lookup(events, table, ["key"]).groupBy("key", "payload").agg(F.sum("size").alias("size"))
+        total = by_key.agg(F.sum("size"))
         assert total.collect()[0][0] == 30_000**2 + 60_000
         total.explain()
         return capsys.readouterr().out
