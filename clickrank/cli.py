@@ -93,7 +93,7 @@ _FLAGS = {
     "n": ("--top", int, "places per ranking"),
     "delay": ("--delay", duration, "how far events may be out of order"),
     "zone": ("--zone", str, "time zone of written times, such as Asia/Shanghai or +08:00"),
-    "console": ("--console", bool, "also print each report when its window closes"),
+    "console": ("--console", bool, "also print each report or change once it is stored"),
     "drop_retries": ("--drop-retries", bool, "count records with equal fields as one event"),
     "batch_limit": ("--batch-limit", int, "most files, or Kafka records, in a micro-batch"),
     "view": ("--view", str, "name of the counts in SQL"),
@@ -107,6 +107,7 @@ _FLAGS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the process's own arguments, and show the start of its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("clickrank").setLevel(logging.INFO)
@@ -120,6 +121,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each of ``JOBS``."""
     parser = argparse.ArgumentParser(prog="clickrank", description="Sliding-window leaderboards on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:

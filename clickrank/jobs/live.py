@@ -34,6 +34,7 @@ from clickrank.storage.workspace import materialize
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 _ITEM_RANKING = "item_id BIGINT, cnt BIGINT, window_end_ms BIGINT, row_num BIGINT"
+_ITEM_CHANGES = f"is_insert BOOLEAN, {_ITEM_RANKING}"
 
 
 class LiveLeaderboard(NamedTuple):
@@ -50,12 +51,14 @@ def log_item_ranking_changes(
     window: SlidingWindow = DEFAULT_WINDOW,
     n: int = DEFAULT_N,
     delay: timedelta = BEHAVIOR_DELAY,
+    console: bool = False,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Count and rank the items of behavior log files in SQL, and deliver the ranking as a changelog.
 
     The state store holds the counts of open windows and emits those that changed. Counts only grow, so a window's new
-    leaders are among its old ones and the best of the changed. Returns the ranking rebuilt from the written changelog.
+    leaders are among its old ones and the best of the changed. With ``console``, each change is printed as well.
+    Returns the ranking rebuilt from the written changelog.
     """
     job = StreamJob(spark, output_folder, options)
     job.require_unchanged(size=window.size, slide=window.slide, n=n)
@@ -71,9 +74,15 @@ def log_item_ranking_changes(
             after = write_parts(rank_counts_in_sql(newest, n), _ranking_day(window), draft.table("ranking"))
             _write_changes(changes_between(before, after), draft)
 
-    job.commit_batches("leaderboard", counts, update, output_mode="update")
+    def print_changes(batch_id: int) -> None:
+        changes = store.appended(_ITEM_CHANGES, "changes", only=[batch_id]).drop(VERSION)
+        for change in changes.orderBy("is_insert", WINDOW_END, "row_num").toLocalIterator():
+            print(tuple(change), flush=True)
+
+    on_commit = print_changes if console else None
+    job.commit_batches("leaderboard", counts, update, output_mode="update", on_commit=on_commit)
     job.run()
-    return apply_changes(store.appended(f"{_ITEM_RANKING}, is_insert BOOLEAN", "changes").drop(VERSION))
+    return apply_changes(store.appended(_ITEM_CHANGES, "changes").drop(VERSION))
 
 
 def keep_item_leaderboard(

@@ -21,9 +21,11 @@ class Hits:
     value: str
 
     def condition(self) -> Column:
+        """Whether a row counts."""
         return (F.col(self.column) == self.value) & F.col(self.key).isNotNull() & F.col("ts").isNotNull()
 
     def of(self, events: DataFrame) -> DataFrame:
+        """The rows of ``events`` that count."""
         return events.where(self.condition())
 
 

@@ -42,6 +42,8 @@ class ParsedLines(NamedTuple):
 
 
 class LineParser(Protocol):
+    """The reader of one log format, such as ``parse_behavior_lines``."""
+
     def __call__(self, lines: DataFrame, strict: bool = False) -> ParsedLines: ...
 
 

@@ -47,15 +47,19 @@ class SlidingWindow:
         return max(1, duration // self.slide)
 
     def first_ending_after(self, time_ms: Column) -> Column:
+        """The number of the earliest window that is still open at an instant."""
         return period_number(time_ms - millis(self.size), self.slide) + 1
 
     def last_started_by(self, time_ms: Column) -> Column:
+        """The number of the latest window that has started at an instant."""
         return period_number(time_ms, self.slide)
 
     def end_ms(self, number: Column) -> Column:
+        """The end of a window, in epoch milliseconds."""
         return number * millis(self.slide) + millis(self.size)
 
     def ending_at(self, end_ms: Column) -> Column:
+        """The number of the window with the given end."""
         return self.last_started_by(end_ms - millis(self.size))
 
     def day_of(self, number: Column) -> Column:

@@ -42,6 +42,7 @@ def _integer(position: int, data_type: str) -> str:
 
 
 def judged_behavior(lines: str) -> str:
+    """Each row with the fields of its ``line``, and a ``reason`` if that is malformed."""
     return f"""(
     SELECT *, CASE WHEN coalesce(len(fields), 0) < 5 THEN 'too_few_fields'
                    WHEN user_id IS NULL THEN 'bad_user_id'
@@ -85,10 +86,12 @@ def in_windows(rows: str, size: int = ONE_HOUR, slide: int = FIVE_MINUTES) -> st
 
 
 def counted(windowed: str, keys: str, measures: str = "count(*) AS cnt") -> str:
+    """The measures of each window and key."""
     return f"(SELECT window_end_ms, {keys}, {measures} FROM {windowed} GROUP BY window_end_ms, {keys})"
 
 
 def ranked(rows: str, order: str, per: str = "window_end_ms", n: int | None = 5) -> str:
+    """The first ``n`` rows of each group, or all of them, with ``row_num``."""
     numbered = f"(SELECT *, row_number() OVER (PARTITION BY {per} ORDER BY {order}) AS row_num FROM {rows})"
     return numbered if n is None else f"(SELECT * FROM {numbered} WHERE row_num <= {n})"
 
@@ -99,6 +102,7 @@ def board(rows: str, key: str, size: int = ONE_HOUR, slide: int = FIVE_MINUTES,
 
 
 def boards_within(rows: str, group: str, key: str, n: int = 5) -> str:
+    """A ``board`` for each value of the ``group`` column."""
     return ranked(counted(in_windows(rows), f"{group}, {key}"), f"cnt DESC, {key}", f"window_end_ms, {group}", n)
 
 

@@ -139,9 +139,9 @@ class StreamJob:
         def write(batch: DataFrame, draft: Version) -> None:
             finish(batch).write.parquet(draft.path)
 
-        def on_commit(path: str) -> None:
+        def on_commit(batch_id: int) -> None:
             if announce:
-                announce(self.spark.read.schema(schema).parquet(path))
+                announce(self.store(name).appended(schema, only=[batch_id]))
 
         self.commit_batches(name, rows, write, on_commit=on_commit)
         self._readers[name] = lambda: self.store(name).appended(schema).drop(VERSION)
@@ -152,7 +152,7 @@ class StreamJob:
         rows: DataFrame,
         write: Callable[[DataFrame, Version], None],
         output_mode: str = "append",
-        on_commit: Callable[[str], None] | None = None,
+        on_commit: Callable[[int], None] | None = None,
     ) -> None:
         """Commit what ``write(batch, draft)`` makes of each micro-batch to ``store(name)``, under the batch's number.
 
@@ -168,11 +168,12 @@ class StreamJob:
             with store.commit(batch_id) as draft:
                 write(batch, draft)
             if on_commit:
-                on_commit(store.version(batch_id).path)
+                on_commit(batch_id)
 
         self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
 
     def store(self, name: str) -> VersionedFolder:
+        """The versioned tables that the job keeps under ``name``."""
         return VersionedFolder(self.spark, f"{self._folder}/{name}")
 
     def table(self, name: str) -> DataFrame:

@@ -41,12 +41,14 @@ def replayed(changes):
     return sorted(table), list(sizes.values())
 
 
-def test_the_sql_changelog_retracts_outdated_rows_and_repeats_nothing_after_a_crash(spark, inbox, output):
+def test_the_sql_changelog_retracts_outdated_rows_and_repeats_nothing_after_a_crash(spark, inbox, output, capsys):
     land_log(inbox, [line(*fields) for fields in SAMPLE[:11]])
     log_item_ranking_changes(spark, inbox, output)
     forget_last_commit(output, "leaderboard")
     land_log(inbox, [line(*fields) for fields in SAMPLE[11:]])
-    ranking = log_item_ranking_changes(spark, inbox, output, options=RUN_TO_END)
+    ranking = log_item_ranking_changes(spark, inbox, output, console=True, options=RUN_TO_END)
+    printed = capsys.readouterr().out.splitlines()
+    assert (len(printed), printed[0]) == (33 + 34, f"(False, 103, 1, {ms(600)}, 3)")
 
     folder = f"{output}/leaderboard"
     changes = spark.read.option("basePath", folder).parquet(f"{folder}/version=*/table=changes")

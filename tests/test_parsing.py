@@ -99,7 +99,7 @@ def read_access_time(day, month, year, hour, minute, second):
     return ("a", "-", seconds, "GET", "/") if seconds >= 0 else "impossible_time"
 
 
-in_large_batches = settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+in_large_batches = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 number_like = st.one_of(
     st.integers(0, 99).map(str), st.integers().map("{:+03}".format), st.text("0 1.+-e\t٣", max_size=3)
 )
