@@ -26,6 +26,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether any path matches a pattern with wildcards."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The names in ``folder`` that start with ``prefix``; none if the folder is missing."""
         system, location = self._locate(folder)

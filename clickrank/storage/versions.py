@@ -27,7 +27,7 @@ class Version(NamedTuple):
     path: str
 
     def table(self, name: str | None) -> str:
-        return self.path if name is None else f"{self.path}/table={name}"
+        return _table_path(self.path, name)
 
 
 class VersionedFolder:
@@ -37,13 +37,17 @@ class VersionedFolder:
         self._spark = spark
         self._files = Files(spark)
         self._folder = folder
+        self._numbers: list[int] = []
 
     def version(self, number: int) -> Version:
         return Version(number, f"{self._folder}/{VERSION}={number}")
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        return [self.version(number) for number in self._files.numbers(self._folder, VERSION)]
+        """The committed versions, oldest first. They are listed once; later calls only look for the next numbers."""
+        self._numbers = self._numbers or self._files.numbers(self._folder, VERSION)
+        while self._numbers and self.has(self._numbers[-1] + 1):
+            self._numbers.append(self._numbers[-1] + 1)
+        return [self.version(number) for number in self._numbers]
 
     def has(self, number: int) -> bool:
         return self._files.exists(self.version(number).path)
@@ -60,8 +64,8 @@ class VersionedFolder:
 
     def appended(self, schema: Schema, table: str | None = None, only: Iterable[int] | None = None) -> DataFrame:
         """The rows that all versions, or ``only`` the given ones, added to a table, each with its ``version``."""
-        versions = self.versions() if only is None else map(self.version, only)
-        paths = [path for version in versions if self._files.exists(path := version.table(table))]
+        folders = (f"{self._folder}/{VERSION}={number}" for number in (["*"] if only is None else only))
+        paths = [path for folder in folders if self._files.any_match(path := _table_path(folder, table))]
         return self._read(paths, StructType([*_parsed(schema), StructField(VERSION, LongType())]))
 
     def latest(self, schema: Schema, table: str | None = None) -> DataFrame:
@@ -86,6 +90,10 @@ class VersionedFolder:
         return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths).select(*schema.names)
 
 
+def _table_path(version_path: str, table: str | None) -> str:
+    return version_path if table is None else f"{version_path}/table={table}"
+
+
 def _parsed(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
