@@ -125,12 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickrank", description="Sliding-window leaderboards on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
-        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"),
-            help=description.splitlines()[0],
-            description=description,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            job.__name__.replace("_", "-"), help=_summary(job), description=_text(job), formatter_class=_HelpFormatter
         )
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
@@ -139,6 +135,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+class _HelpFormatter(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescriptionHelpFormatter):
+    """Shows defaults, and keeps the line breaks of docstrings."""
+
+
+def _text(function: Callable[..., Any]) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
+def _summary(function: Callable[..., Any]) -> str:
+    return _text(function).splitlines()[0]
+
+
 def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     add = command.add_argument
     match parameter.name:
@@ -166,7 +174,8 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
         case "events" | "commits":
             add(f"--{parameter.name}", required=True, help=f"Parquet table of {parameter.name}")
         case "name":
-            add("name", choices=catalog.QUERIES, metavar="name", help="one of: %(choices)s")
+            add("name", choices=catalog.QUERIES, metavar="name", help="one of the queries below")
+            command.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in catalog.QUERIES.items())
         case name:
             flag, kind, text = _FLAGS[name]
             if kind is bool:

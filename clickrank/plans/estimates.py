@@ -9,7 +9,7 @@ from clickrank.storage.workspace import new_folder
 
 
 def approx_top_items(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each window's top five items, with counts that are off by at most 0.5% of the window's views."""
+    """Each window's top five items without a count per item, off by at most 0.5% of the window's views."""
     board = estimates.estimated_leaderboard(read_views(spark, data_folder), "item_id")
     return board.withColumnRenamed("event_cnt", "window_view_cnt")
 
@@ -25,7 +25,7 @@ def approx_category_reach(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def approx_arrival_delays(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Hourly percentiles of how late behavior events and web requests arrive."""
+    """Hourly percentiles of how late behavior events and web requests arrive, to monitor the collectors."""
     return lateness.arrival_delays(
         {"behavior": BEHAVIOR_EVENTS.read(spark, data_folder), "access": ACCESS_EVENTS.read(spark, data_folder)}
     )

@@ -67,7 +67,7 @@ SELECT * FROM {sql.board(sql.REQUESTS, "url")} WHERE window_end_ms <= (SELECT ma
 
 
 def stream_request_flood_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
-    """An alert for each minute in which one address requested one URL at least 20 times."""
+    """An alert for each minute in which one address requested one URL 20 times, enough to distort the ranking."""
     return _replay_in_time_order(ACCESS_EVENTS.read(spark, data_folder), monitors.alert_on_floods, RUN_TO_END)
 
 

@@ -53,7 +53,7 @@ SELECT partition_id, record_offset, user_id, item_id, category_id, behavior, ts_
 
 
 def behavior_log_rejects(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Every behavior line that cannot be read, with its place and the reason."""
+    """Every behavior line that cannot be read, with its place and the reason, so that its sender can be fixed."""
     lines = BEHAVIOR_LINES.read(spark, data_folder)
     return rejects.quarantine_lines(lines, new_folder(spark, "behavior-rejects"), parse_behavior_lines)
 
@@ -64,7 +64,7 @@ SELECT file_name, line_no, line, reason FROM {sql.JUDGED_BEHAVIOR_LINES} WHERE r
 
 
 def access_log_rejects(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Every access line that cannot be read, with its place and the reason."""
+    """Every access line that cannot be read, with its place and the reason, so that its server can be fixed."""
     lines = ACCESS_LINES.read(spark, data_folder)
     return rejects.quarantine_lines(lines, new_folder(spark, "access-rejects"), parse_access_lines)
 

@@ -8,7 +8,7 @@ from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS, read_reques
 
 
 def top_items_purchase_followup(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The carts, purchases and buyers of each top-five item in the hour after its window."""
+    """The carts, purchases and buyers of each top-five item in the next hour, to see if attention sells."""
     return leaders.sales_after_ranking(BEHAVIOR_EVENTS.read(spark, data_folder))
 
 
@@ -22,7 +22,7 @@ GROUP BY ALL
 
 
 def top_items_page_requests(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The requests that the web servers saw for each top-five item's page in the same window."""
+    """The requests for each top-five item's page in the same window, as a check of one feed against the other."""
     return leaders.page_requests_of_leaders(read_views(spark, data_folder), read_requests(spark, data_folder))
 
 
@@ -55,7 +55,7 @@ FROM interested GROUP BY item_id
 
 
 def items_viewed_together(spark: SparkSession, data_folder: str) -> DataFrame:
-    """For each item, the five others that the most users viewed in the same hour."""
+    """For each item, the five others that the most users viewed in the same hour, to be shown beside it."""
     return shoppers.viewed_together(read_views(spark, data_folder))
 
 
@@ -84,12 +84,12 @@ TOP_NEXT_PAGES_SQL = f"SELECT * FROM {sql.ranked(_PAGE_MOVES, 'cnt DESC, next_ur
 
 
 def page_importance(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The PageRank of every page over visitors' moves, to within 0.1%."""
+    """The PageRank of every page over visitors' moves, to within 0.1%. Reloading a page does not raise it."""
     return navigation.page_scores(read_requests(spark, data_folder))
 
 
 def linked_account_groups(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The groups of accounts that shared addresses link, directly or through other accounts."""
+    """The groups of accounts that shared addresses link, to see how many visitors are behind the accounts."""
     return navigation.account_groups(ACCESS_EVENTS.read(spark, data_folder))
 
 

@@ -13,7 +13,7 @@ DEFAULT_CUTOFF = datetime(2024, 3, 2, tzinfo=UTC)
 
 
 def forecast_item_views(spark: SparkSession, data_folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Each active item's forecast and actual views in the coming hour."""
+    """Each active item's forecast and actual views in the coming hour, to know the next leaders early."""
     events = BEHAVIOR_EVENTS.read(spark, data_folder)
     return scoring.run_view_forecast(events, new_folder(spark, "forecast"), cutoff).predictions
 
@@ -25,13 +25,13 @@ def predict_cart_purchases(spark: SparkSession, data_folder: str, cutoff: dateti
 
 
 def recommend_items(spark: SparkSession, data_folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Five items for each user that they have not viewed yet."""
+    """Five items for each user that they have not viewed yet, chosen to do better than the most popular ones."""
     events = BEHAVIOR_EVENTS.read(spark, data_folder)
     return scoring.run_recommender(events, new_folder(spark, "recommendations"), cutoff).predictions
 
 
 def cluster_category_rhythms(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Four groups of categories with similar busy hours."""
+    """Four groups of categories with similar busy hours, to tell a daily habit from a trend."""
     return rhythms.cluster_rhythms(read_views(spark, data_folder))
 
 

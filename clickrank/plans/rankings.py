@@ -76,7 +76,7 @@ ITEM_WINDOW_RANKS_SQL = f"SELECT * FROM {sql.board(sql.VIEWS, 'item_id', n=None)
 
 
 def top_items_with_ties(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The first five places of each window, with equal counts sharing a place."""
+    """The first five places of each window, shared by equal counts so that no item is cut off by its id."""
     return leaderboard_with_ties(read_views(spark, data_folder), "item_id")
 
 
@@ -88,7 +88,7 @@ FROM {sql.ITEM_COUNTS} QUALIFY place <= 5
 
 
 def top_items_many_windows(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Item leaderboards for all ``HORIZONS``, from ten minutes to a day."""
+    """Item leaderboards for four horizons from ten minutes to a day, at the cost of one pass over the events."""
     boards = leaderboards.leaderboards_for_horizons(read_views(spark, data_folder), "item_id", HORIZONS)
     minutes = ((F.col(f"{name}_ms") / millis(MINUTE)).cast("int").alias(f"{name}_min") for name in ("size", "slide"))
     return boards.select(*minutes, "*").drop("size_ms", "slide_ms")
@@ -102,7 +102,7 @@ TOP_ITEMS_MANY_WINDOWS_SQL = " UNION ALL ".join(
 
 
 def top_pages_fine_slide(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The five most requested URLs of the past ten minutes, every five seconds."""
+    """The five most requested URLs of the past ten minutes, every five seconds, for a nearly live display."""
     return leaderboard(read_requests(spark, data_folder), "url", SlidingWindow(10 * MINUTE, 5 * SECOND))
 
 
@@ -110,7 +110,7 @@ TOP_PAGES_FINE_SLIDE_SQL = f"SELECT * FROM {sql.board(sql.REQUESTS, 'url', size=
 
 
 def top_items_from_shared_events(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The item leaderboard of a general-purpose event table."""
+    """The item leaderboard of a general-purpose event table, for sites that keep no behavior log."""
     return leaderboard(ITEM_VIEWS.of(as_behavior_events(read_generic_events(spark, data_folder))), "item_id")
 
 
@@ -122,7 +122,7 @@ TOP_ITEMS_FROM_SHARED_EVENTS_SQL = f"SELECT * FROM {sql.board(sql.views_in(_SHAR
 
 
 def window_traffic_summary(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each window's views, viewers and items, and the share of the views that its top five hold."""
+    """Each window's views, viewers and items, and its top five's share, to show how much a place is worth."""
     return leaderboards.traffic_summary(read_views(spark, data_folder))
 
 
@@ -145,7 +145,7 @@ TOP_ITEMS_PER_CATEGORY_SQL = f"SELECT * FROM {sql.boards_within(_CATEGORY_VIEWS,
 
 
 def top_categories(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The five most viewed categories of each window, each with the item that leads it."""
+    """The five most viewed categories of each window, each with its leading item, to show if one item carries it."""
     return leaderboards.category_leaderboard(read_views(spark, data_folder))
 
 
@@ -167,7 +167,7 @@ TOP_ITEMS_PER_BEHAVIOR_SQL = f"SELECT * FROM {sql.boards_within(_ACTIONS, 'behav
 
 
 def top_items_by_viewers(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The five items with the most different viewers in each window."""
+    """The five items with the most different viewers in each window, which reloading cannot inflate."""
     return leaderboards.items_by_viewers(read_views(spark, data_folder))
 
 
@@ -178,7 +178,7 @@ SELECT * FROM {sql.ranked(_VIEWER_COUNTS, "viewer_cnt DESC, item_id")} WHERE vie
 
 
 def top_items_without_heavy_users(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The item leaderboard without the hours in which an account made more than 40 views."""
+    """The item leaderboard without crawlers and reloaders: the hours in which an account made over 40 views."""
     return leaderboard(leaderboards.without_heavy_hours(read_views(spark, data_folder)), "item_id")
 
 
@@ -189,7 +189,7 @@ TOP_ITEMS_WITHOUT_HEAVY_USERS_SQL = f"SELECT * FROM {sql.board(_MODERATE_VIEWS,
 
 
 def top_paths_per_section(spark: SparkSession, data_folder: str) -> DataFrame:
-    """A leaderboard of paths, without query strings, for each section of the site."""
+    """A leaderboard for each section of the site, by path, so that query strings do not split a page's count."""
     return leaderboards.paths_by_section(read_requests(spark, data_folder))
 
 

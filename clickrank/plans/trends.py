@@ -9,7 +9,7 @@ from clickrank.sources.tables import read_requests, read_views
 
 
 def decayed_item_popularity(spark: SparkSession, data_folder: str) -> DataFrame:
-    """An hourly popularity score per item in which each view loses half its weight every hour."""
+    """An hourly score per item in which views halve in weight every hour, so that it fades rather than drops."""
     return trends.decayed_popularity(read_views(spark, data_folder), "item_id")
 
 
@@ -40,7 +40,7 @@ WHERE row_num IS DISTINCT FROM prev_row_num
 
 
 def leaderboard_streaks(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each unbroken stay of an item in the top five."""
+    """Each unbroken stay of an item in the top five, to tell lasting leaders from brief ones."""
     return trends.rank_streaks(leaderboard(read_views(spark, data_folder), "item_id"), "item_id")
 
 
@@ -57,7 +57,7 @@ GROUP BY item_id, stay
 
 
 def rising_items(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The five items of each window that gained the most views over the hour before."""
+    """The five items of each window that gained most over the hour before: trends that favourites would hide."""
     return trends.biggest_gains(read_views(spark, data_folder), "item_id")
 
 
@@ -82,7 +82,7 @@ FROM {sql.ITEM_COUNTS} GROUP BY item_id
 
 
 def page_traffic_spikes(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Five-minute slots in which a URL drew at least five times its rate of the hour before."""
+    """Five-minute slots in which a URL drew five times its rate of the hour before, a sign of a rush or a flood."""
     return trends.traffic_spikes(read_requests(spark, data_folder), "url")
 
 

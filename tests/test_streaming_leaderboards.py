@@ -1,6 +1,8 @@
 """When windows close, what late events do, and how the leaderboard jobs survive stops and crashes."""
 
+import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -60,6 +62,23 @@ def test_a_late_view_misses_only_its_closed_windows(spark, inbox, output, caplog
     assert "14 updates came after their window had closed" in caplog.text
 
 
+@pytest.mark.parametrize("size, slide, period", [(1500, 600, 600), (700, 90, 270)])
+def test_disordered_deliveries_in_uneven_windows_equal_brute_force(spark, inbox, output, size, slide, period):
+    dice, window = random.Random(size), SlidingWindow(size * SECOND, slide * SECOND)
+    options = replace(RUN_TO_END, release_every=period * SECOND)
+    expected, watermark = Counter(), 0
+    for number in range(3):
+        hits = [(dice.randrange(4), 900 * number + dice.randrange(-1800, 900, 30)) for _ in range(60)]
+        land_events(inbox, *hits)
+        counts = count_item_events(spark, inbox, output, window, MINUTE, options.ending_if(number == 2))
+        for item, seconds in hits:
+            for end in window_ends(ms(seconds), size, slide):
+                period_start = (end // 1000 - size) // period * period
+                expected[item, end] += 1000 * (period_start + period - slide + size) > watermark
+        watermark = max(watermark, *(ms(seconds - 60) for _, seconds in hits))
+    assert rows_of(counts) == sorted((*place, count) for place, count in expected.items() if count)
+
+
 @pytest.mark.parametrize("release_every", [None, 10 * MINUTE])
 def test_a_crash_between_output_and_progress_loses_and_repeats_nothing(spark, inbox, output, release_every):
     options = replace(RUN_TO_END, release_every=release_every)
