@@ -17,7 +17,7 @@ from clickrank.jobs import (
     corrections,
     incremental,
     ingest,
-    late_requests,
+    late_events,
     leaderboards,
     live,
     monitors,
@@ -57,7 +57,8 @@ JOBS: list[Callable[..., Any]] = [
     leaderboards.rank_page_events,
     live.keep_item_leaderboard,
     live.keep_page_leaderboard,
-    late_requests.count_pages_keeping_late,
+    late_events.count_items_keeping_late,
+    late_events.count_pages_keeping_late,
     corrections.publish_boards,
     corrections.repair_boards,
     monitors.alert_on_floods,

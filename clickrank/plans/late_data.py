@@ -6,9 +6,10 @@ The streams here replay a stored table in the order of its arrival, one delivery
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.analyses import lateness
-from clickrank.jobs import corrections, late_requests, leaderboards, live
+from clickrank.jobs import corrections, late_events, live
 from clickrank.operators.hits import ITEM_VIEWS, PAGE_REQUESTS
 from clickrank.operators.windows import WINDOW_END
 from clickrank.plans import sql_parts as sql
@@ -30,7 +31,7 @@ def _replay_as_it_arrived(events: DataFrame, job: Callable[..., Result]) -> Resu
 
 def stream_item_counts_drop_late(spark: SparkSession, data_folder: str) -> DataFrame:
     """Item counts with no allowance for lateness: a late view misses its closed windows and counts in the others."""
-    return _replay_as_it_arrived(BEHAVIOR_EVENTS.read(spark, data_folder), leaderboards.count_item_events)
+    return _replay_as_it_arrived(BEHAVIOR_EVENTS.read(spark, data_folder), late_events.count_items_keeping_late).counts
 
 
 STREAM_ITEM_COUNTS_DROP_LATE_SQL = f"""
@@ -42,7 +43,8 @@ WHERE clock_ms IS NULL OR window_end_ms > clock_ms GROUP BY ALL
 
 def stream_late_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """The requests that missed a window of the page counts, despite a minute of tolerance."""
-    return _replay_as_it_arrived(ACCESS_EVENTS.read(spark, data_folder), late_requests.count_pages_keeping_late).late
+    late = _replay_as_it_arrived(ACCESS_EVENTS.read(spark, data_folder), late_events.count_pages_keeping_late).late
+    return late.select("ip", "url", F.unix_millis("ts").alias("ts_ms"), "watermark_ms", "missed_window_cnt")
 
 
 STREAM_LATE_REQUESTS_SQL = f"""

@@ -5,11 +5,13 @@ from datetime import date
 from pathlib import Path
 
 from clickrank.jobs.corrections import publish_boards, read_boards, repair_boards
-from clickrank.jobs.late_requests import count_pages_keeping_late
+from clickrank.jobs.late_events import count_pages_keeping_late
+from clickrank.jobs.leaderboards import count_item_events
 from clickrank.jobs.live import keep_item_leaderboard, keep_page_leaderboard, log_item_ranking_changes
 from clickrank.plans import sql_parts as sql
+from clickrank.plans.late_data import STREAM_ITEM_COUNTS_DROP_LATE_SQL
 from clickrank.sources.replay import by_arrival_date, replay
-from clickrank.sources.tables import ACCESS_EVENTS
+from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from clickrank.streaming.job import RUN_TO_END
 from tests.support import (
     SAMPLE,
@@ -82,7 +84,7 @@ def test_an_upsert_takes_very_late_requests_and_leaves_other_rows_and_days_alone
 def test_counted_and_missed_windows_add_up_to_twelve_per_request(spark, inbox, output):
     land(inbox, "access_events", [request("/on-time", 0), request(None, 660, "POST")])
     count_pages_keeping_late(spark, inbox, output)
-    forget_last_commit(output, "pages")
+    forget_last_commit(output, "deliveries")
     land(inbox, "access_events", [request("/late", 599), request("/lost", -4000), request("/just-in", 600)])
     counts, late = count_pages_keeping_late(spark, inbox, output, options=RUN_TO_END)
     assert rows_of(late, "url", "watermark_ms", "missed_window_cnt") == [("/late", ms(600), 1), ("/lost", ms(600), 12)]
@@ -100,6 +102,14 @@ def test_the_page_counts_lack_exactly_what_each_window_missed(spark, awkward_dat
     assert rows_of(counts) == open_tables(awkward_data).sql(expected).fetchall()
 
 
+def test_sparks_own_watermark_drops_the_same_views(spark, awkward_data, output):
+    def run(folder, is_last):
+        return count_item_events(spark, folder, output, options=RUN_TO_END.ending_if(is_last))
+
+    counts = replay(BEHAVIOR_EVENTS.read(spark, awkward_data), by_arrival_date(), run)
+    assert rows_of(counts) == sorted(open_tables(awkward_data).sql(STREAM_ITEM_COUNTS_DROP_LATE_SQL).fetchall())
+
+
 def test_a_repair_merges_its_corrections_and_a_second_one_changes_nothing(spark, output):
     rows = [event(1, 0), event(2, 1, arrived=300), event(2, 2, arrived=600), event(9, 5 * DAY_S)]
     events = frame(spark, "behavior_events", rows)

@@ -35,6 +35,7 @@ from tests.support import (
     ms,
     record,
     rows_of,
+    window_ends,
 )
 
 
