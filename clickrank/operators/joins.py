@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clickrank.storage.workspace import materialize
 
@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def lookup_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a stored table of numbers and text, broadcast only if it is within ``BROADCAST_BYTES``.
+    """Join ``rows`` with a stored table without maps, broadcast only if it is within ``BROADCAST_BYTES``.
 
     A larger table is joined by sort and merge, where adaptive execution splits the partitions of hot keys over several
     tasks. It declines to if a later step relies on the join's partitioning, so the join is given one more key, a hash,
@@ -34,10 +34,17 @@ def lookup_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    text_bytes = (
-        F.coalesce(F.octet_length(field.name), F.lit(0)).cast("bigint")
-        for field in table.schema
-        if isinstance(field.dataType, StringType)
-    )
-    row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    fields = (_value_bytes(table[field.name], field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(slot + F.octet_length(value), slot)
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, element)), slot)
+        case StructType():
+            return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    return slot

@@ -3,13 +3,17 @@
 import functools
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.storage.files import Files
 
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -17,7 +21,7 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for data that a returned DataFrame will go on reading."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCRATCH.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
@@ -40,12 +44,35 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return Files(spark).temporary_folder(shared_folder(spark), label)
 
 
-def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[None]:
+    """A block whose new folders and tables all lie in one temporary folder, and go with it."""
+    with temporary_folder(spark, label) as folder:
+        outer = _SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(outer)
+
+
+def materialize(frame: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a table, by default a new one in the shared folder, and read it back.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer the table's true size.
     """
     spark = frame.sparkSession
     path = path or new_folder(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator, whose first argument is a DataFrame, store its result and remove its intermediate tables."""
+
+    @functools.wraps(operator)
+    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
+        path = new_folder(frame.sparkSession, "table")
+        with scratch_space(frame.sparkSession, "scratch"):
+            return materialize(operator(frame, *args, **kwargs), path)
+
+    return run

@@ -22,9 +22,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def shop_data():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def shop_data(data_root):
     """Four days of a shop's traffic."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +50,12 @@ def inbox(tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def own_shared_folder(spark, tmp_path):
+    """A session that keeps its intermediate tables in an empty folder, and that folder."""
+    session, folder = spark.newSession(), tmp_path / "shared"
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(folder))
+    return session, folder
