@@ -21,8 +21,8 @@ def forecast_views(views: DataFrame, cutoff: datetime) -> DataFrame:
     """``forecast_cnt`` and ``actual_cnt`` for each hour with views from ``cutoff`` on and each item viewed just before.
 
     A linear model is fitted to the hours that ended by ``cutoff``. Its features describe only the time before the hour
-    to forecast: how views rose or fell within the last hour, and the item's level over the day before. With too few
-    hours to learn from, the forecast is ``prev_cnt``, the views of the last hour.
+    to forecast: how views rose or fell within the last hour, and the item's level over the day before. With no
+    hour to learn from, the forecast is ``prev_cnt``, the views of the last hour.
     """
     hours = materialize(_item_hours(views))
     assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(hours)
@@ -31,7 +31,7 @@ def forecast_views(views: DataFrame, cutoff: datetime) -> DataFrame:
     hours_with_views = hours.select((start - millis(HOUR)).alias("hour_start_ms")).distinct()
     future = lookup(assembled.where(start >= epoch_ms(cutoff)), hours_with_views, ["hour_start_ms"], "left_semi")
 
-    if training.count() > len(_FEATURES):
+    if not training.isEmpty():
         future = LinearRegression(labelCol="actual_cnt", regParam=1e-3, solver="normal").fit(training).transform(future)
     else:
         future = future.withColumn("prediction", F.col("prev_cnt").cast("double"))

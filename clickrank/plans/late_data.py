@@ -119,10 +119,7 @@ def watermark_delay_losses(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def _delay_losses_sql(feed: str, events: str, hits_in: Callable[[str], str]) -> str:
-    clocked = f"""(
-        SELECT *, max(ts_ms) OVER (ORDER BY epoch_us(arrived_at)
-                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms
-        FROM {events})"""
+    clocked = sql.with_clock(events, "epoch_us(arrived_at)")
     ends = f"[{sql.floor_to('ts_ms', sql.FIVE_MINUTES)} + step * {sql.FIVE_MINUTES} FOR step IN range(1, 13)]"
     return f"""
     SELECT '{feed}' AS feed, delay_s, count(ts_ms) AS event_cnt, count(*) FILTER (missed > 0) AS late_cnt,

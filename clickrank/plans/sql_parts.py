@@ -106,12 +106,18 @@ def boards_within(rows: str, group: str, key: str, n: int = 5) -> str:
     return ranked(counted(in_windows(rows), f"{group}, {key}"), f"cnt DESC, {key}", f"window_end_ms, {group}", n)
 
 
+def with_clock(events: str, arrival: str) -> str:
+    """Each row with ``clock_ms``, the greatest time among the rows with a smaller value of ``arrival``."""
+    return f"""(
+    SELECT * FROM (SELECT *, {arrival} AS arrival FROM {events})
+    JOIN (SELECT arrival,
+                 max(latest_ms) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms
+          FROM (SELECT {arrival} AS arrival, max(ts_ms) AS latest_ms FROM {events} GROUP BY ALL)) USING (arrival))"""
+
+
 def with_delivery_clock(events: str) -> str:
     """Each row with ``clock_ms``, the greatest time among the rows that arrived on an earlier date."""
-    return f"""(
-    SELECT *, max(ts_ms) OVER (ORDER BY {date_of("arrived_ms")}
-                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS clock_ms
-    FROM {events})"""
+    return with_clock(events, date_of("arrived_ms"))
 
 
 ITEM_COUNTS = counted(in_windows(VIEWS), "item_id")

@@ -1,15 +1,22 @@
 """The jobs that revise published rankings, or account for what came too late."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from clickrank.functions.epoch import epoch_ms
 from clickrank.jobs.corrections import publish_boards, read_boards, repair_boards
 from clickrank.jobs.late_events import count_pages_keeping_late
 from clickrank.jobs.leaderboards import count_item_events
 from clickrank.jobs.live import keep_item_leaderboard, keep_page_leaderboard, log_item_ranking_changes
 from clickrank.plans import sql_parts as sql
-from clickrank.plans.late_data import STREAM_ITEM_COUNTS_DROP_LATE_SQL
+from clickrank.plans.late_data import (
+    STREAM_ITEM_COUNTS_DROP_LATE_SQL,
+    stream_item_counts_drop_late,
+    stream_late_requests,
+)
 from clickrank.sources.replay import by_arrival_date, replay
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from clickrank.streaming.job import RUN_TO_END
@@ -27,6 +34,7 @@ from tests.support import (
     open_tables,
     request,
     rows_of,
+    window_ends,
 )
 
 ENTRY = ["window_end_ms", "item_id", "cnt", "row_num"]
@@ -110,6 +118,38 @@ def test_sparks_own_watermark_drops_the_same_views(spark, awkward_data, output):
     assert rows_of(counts) == sorted(open_tables(awkward_data).sql(STREAM_ITEM_COUNTS_DROP_LATE_SQL).fetchall())
 
 
+def with_delivery_clocks(path):
+    """Each row that has a time, that time, and the greatest time among the rows that arrived on earlier dates."""
+    deliveries, clock = defaultdict(list), float("-inf")
+    for row in pq.read_table(path).to_pylist():
+        if row["ts"]:
+            deliveries[row["arrived_at"].date()].append((row, epoch_ms(row["ts"])))
+    for _, delivery in sorted(deliveries.items()):
+        yield from ((row, time_ms, clock) for row, time_ms in delivery)
+        clock = max(clock, *(time_ms for _, time_ms in delivery))
+
+
+def test_dropping_late_views_equals_a_plain_replay(spark, shop_data):
+    expected = Counter(
+        (row["item_id"], end)
+        for row, time_ms, clock in with_delivery_clocks(BEHAVIOR_EVENTS.path(shop_data))
+        if row["behavior"] == "pv" and row["item_id"] is not None
+        for end in window_ends(time_ms)
+        if end > clock
+    )
+    assert rows_of(stream_item_counts_drop_late(spark, shop_data)) == sorted((*key, n) for key, n in expected.items())
+
+
+def test_the_late_requests_equal_a_plain_replay(spark, shop_data):
+    expected = Counter(
+        (row["ip"], row["url"], time_ms, clock - 60_000, missed)
+        for row, time_ms, clock in with_delivery_clocks(ACCESS_EVENTS.path(shop_data))
+        if row["http_method"] == "GET" and row["url"] is not None
+        if (missed := sum(end <= clock - 60_000 for end in window_ends(time_ms)))
+    )
+    assert expected and Counter(rows_of(stream_late_requests(spark, shop_data))) == expected
+
+
 def test_a_repair_merges_its_corrections_and_a_second_one_changes_nothing(spark, output):
     rows = [event(1, 0), event(2, 1, arrived=300), event(2, 2, arrived=600), event(9, 5 * DAY_S)]
     events = frame(spark, "behavior_events", rows)

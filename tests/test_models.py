@@ -53,6 +53,15 @@ def test_the_forecast_beats_both_baselines_without_seeing_the_future(events, sho
     assert [row[4] for row in rows_of(morning)] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("items", [[1], [1, 2, 3]])
+def test_the_forecast_learns_even_from_a_few_rows(spark, items):
+    earlier = [event(item, 0, user=user) for item in items for user in range(item)]
+    tripled = [event(item, 3600, user=user) for item in items for user in range(3 * item)]
+    later = [event(9, 5 * 86_400), event(8, 5 * 86_400 + 3600)]
+    [forecast] = forecast_views(events_of(spark, earlier + tripled + later), at(7200)).collect()
+    assert (forecast.item_id, forecast.prev_cnt, forecast.forecast_cnt) == (9, 1, pytest.approx(3, abs=0.05))
+
+
 def test_with_nothing_to_learn_from_the_forecast_repeats_the_last_hour(spark):
     views = events_of(spark, [event(1, 0), event(1, 1, user=None), event(2, 3600)])
     assert rows_of(forecast_views(views, at(0))) == [(1, ms(3600), 2, 0, 2.0)]
