@@ -9,7 +9,7 @@ from clickrank.operators.ranking import DEFAULT_N, leaderboard
 from clickrank.operators.reports import leaderboard_reports
 from clickrank.operators.windows import DEFAULT_WINDOW, WINDOW_END, SlidingWindow
 from clickrank.sources.logs import read_lines
-from clickrank.storage.versions import VersionedFolder
+from clickrank.storage.files import Files
 from clickrank.storage.workspace import materialize
 
 
@@ -24,17 +24,22 @@ def backfill_item_reports(
 ) -> DataFrame:
     """Write the report of every window of a folder of behavior logs, dated in ``zone``.
 
-    A run commits one version with the tables ``reports`` (Parquet), ``text`` (one UTF-8 file per ``report_date``, in
-    window order) and ``quarantine``. The newest version replaces all earlier ones, and only once it is complete.
+    The folder ``current`` holds the tables ``reports`` (Parquet), ``text`` (one UTF-8 file per ``report_date``, in
+    window order) and ``quarantine``. A rerun takes its place once it is complete. What it replaces is kept in
+    ``_replaced``, which readers of the output folder skip.
     """
     parsed = parse_behavior_lines(read_lines(spark, input_folder), strict=on_malformed == OnMalformed.FAIL)
     reports = leaderboard_reports(leaderboard(ITEM_VIEWS.of(parsed.events), "item_id", window, n), zone=zone)
-    store = VersionedFolder(spark, output_folder)
-    with store.commit() as draft:
-        _write_text(materialize(reports, draft.table("reports")), draft.table("text"))
+    files, current, replaced = Files(spark), f"{output_folder}/current", f"{output_folder}/_replaced"
+    with files.temporary_folder(output_folder, "_pending") as draft:
+        _write_text(materialize(reports, f"{draft}/reports"), f"{draft}/text")
         if on_malformed == OnMalformed.QUARANTINE:
-            parsed.rejects.write.parquet(draft.table("quarantine"))
-    return store.latest(reports.schema, "reports")
+            parsed.rejects.write.parquet(f"{draft}/quarantine")
+        if files.exists(current):
+            files.make_folder(replaced)
+            files.rename(current, f"{replaced}/run={max(files.numbers(replaced, 'run'), default=-1) + 1}")
+        files.rename(draft, current)
+    return spark.read.schema(reports.schema).parquet(f"{current}/reports")
 
 
 def _write_text(reports: DataFrame, folder: str) -> None:

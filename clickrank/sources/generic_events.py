@@ -1,5 +1,8 @@
 """Adapter for general-purpose event tables that keep the item in a JSON property."""
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
@@ -37,7 +40,10 @@ def as_behavior_events(events: DataFrame, view_type: str = "view", item_member:
 
 
 def _json_member(document: Column, member: str) -> Column:
-    # Spark stops reading after the first JSON value. Inside brackets, text that follows the object is an error.
+    # Spark stops reading after the first JSON value. So the document is put into an array, before a sentinel that it
+    # cannot know. The sentinel is reached only if the document is exactly one value.
+    sentinel = uuid.uuid4().hex
     schema = ArrayType(StructType([StructField(member, StringType())]))
-    values = F.from_json(F.concat(F.lit("["), document, F.lit("]")), schema, _STANDARD_JSON)
-    return F.when(F.size(values) == 1, F.get(values, 0)[member])
+    array = F.concat(F.lit("["), document, F.lit(f",{json.dumps({member: sentinel})}]"))
+    values = F.from_json(array, schema, _STANDARD_JSON)[member]
+    return F.when(F.get(values, 1) == sentinel, F.get(values, 0))

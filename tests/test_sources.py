@@ -3,10 +3,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from clickrank.sources.generic_events import as_behavior_events
 from clickrank.sources.logs import read_lines, read_numbered_lines
 from clickrank.sources.replay import as_log_files, by_event_time, by_file, replay
 from clickrank.sources.topics import FolderTopic, record_lines
-from tests.support import event, frame, record, rows_of
+from tests.support import at, event, frame, record, rows_of
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox):
@@ -68,3 +69,10 @@ def test_a_batch_is_published_to_a_folder_only_once(spark, output):
 def test_invalid_bytes_read_as_replacement_characters(spark):
     records = frame(spark, "behavior_topic", [record(0, b"a\xff\xe2\x82b"), record(1, None)])
     assert rows_of(record_lines(records), "line") == [(None,), (b"a\xff\xe2\x82b".decode(errors="replace"),)]
+
+
+def test_properties_with_text_after_the_object_name_no_item(spark):
+    # All but the first are corrupted on purpose.
+    texts = [' {"k":7} ', '{"k":1}]', '{"k":2}] junk', '{"k":3},{"k":4}', '{"k":5},{"k":"end"}]', '{"k":6} junk', ""]
+    events = frame(spark, "events", [(at(0), user, "view", text) for user, text in enumerate(texts)])
+    assert rows_of(as_behavior_events(events).dropna(), "item_id") == [(7,)]

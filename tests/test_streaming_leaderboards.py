@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickrank import OnMalformed, RunUntil, SlidingWindow, StreamOptions
 from clickrank.functions.epoch import HOUR, MINUTE, SECOND
+from clickrank.jobs import leaderboards
 from clickrank.jobs.leaderboards import (
     count_item_events,
     rank_item_events,
@@ -20,6 +21,7 @@ from clickrank.jobs.leaderboards import (
     rank_topic_items,
     report_top_items,
 )
+from clickrank.plans.event_streams import top_items_restart
 from clickrank.sources.topics import FolderTopic
 from clickrank.streaming.job import RUN_TO_END, UNLIMITED_DELAY
 from tests.support import (
@@ -96,6 +98,21 @@ def test_a_crash_between_output_and_progress_loses_and_repeats_nothing(spark, in
     assert state(spark, output, "ranking").isEmpty()
 
 
+def test_the_replayed_restart_falls_between_written_and_open_windows(spark, tmp_path, monkeypatch):
+    hits, written = [(1, seconds) for seconds in range(0, 7200, 600)], []
+
+    def counted_run(*args, **kwargs):
+        ranking = rank_item_events(*args, **kwargs)
+        written.append(ranking.count())
+        return ranking
+
+    monkeypatch.setattr(leaderboards, "rank_item_events", counted_run)
+    (tmp_path / "behavior_events.parquet").mkdir()
+    land_events(tmp_path / "behavior_events.parquet", *hits)
+    assert rows_of(top_items_restart(spark, str(tmp_path))) == expected_board(hits)
+    assert 0 < written[0] < written[1]
+
+
 def test_the_end_of_the_input_waits_for_every_micro_batch(spark, inbox, output):
     hits = [(1, 9000), (2, 10), (1, 20)]
     for hit in hits:
