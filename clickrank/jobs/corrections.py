@@ -8,7 +8,7 @@ from clickrank.operators.hits import ITEM_VIEWS
 from clickrank.operators.ranking import DEFAULT_N, leaderboard, rank_runs
 from clickrank.operators.windows import DEFAULT_WINDOW, FIRST, LAST, WINDOW_END, SlidingWindow, merge_spans
 from clickrank.storage.settings import require_unchanged
-from clickrank.storage.versions import VERSION, VersionedFolder, parts_of, write_parts
+from clickrank.storage.versions import VERSION, VersionedFolder, parts_of
 from clickrank.storage.workspace import materialize, temporary_folder
 
 _BOARDS = "window_end_ms BIGINT, item_id BIGINT, cnt BIGINT, row_num BIGINT"
@@ -29,8 +29,9 @@ def publish_boards(
         .where(F.col(FIRST) <= F.col(LAST))
     )
     boards = rank_runs(merge_spans(spans, ["item_id"]), "item_id", window, n)
-    with VersionedFolder(spark, output_folder).commit() as draft:
-        write_parts(boards, _day(), draft.table("boards"))
+    store = VersionedFolder(spark, output_folder)
+    with store.commit() as draft:
+        store.replace_parts(draft, "boards", boards, _day())
     return read_boards(spark, output_folder)
 
 
@@ -60,7 +61,7 @@ def repair_boards(
             kept = store.current(stored.schema, "boards", days).join(corrections, _PLACE, "left_anti")
             with store.commit() as draft:
                 corrections.write.parquet(draft.table("corrections"))
-                write_parts(kept.unionByName(corrections.select(*kept.columns)), _day(), draft.table("boards"))
+                store.replace_parts(draft, "boards", kept.unionByName(corrections.select(*kept.columns)), _day())
     return store.appended(differences.schema, "corrections").drop(VERSION)
 
 

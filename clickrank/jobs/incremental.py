@@ -1,5 +1,7 @@
 """A stored table of item counts per window that grows as log files land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +12,22 @@ from clickrank.operators.parsing import OnMalformed, parse_behavior_lines
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
     FIRST,
+    LAST,
     WINDOW_END,
     SlidingWindow,
     count_distinct_spans,
     merge_spans,
     per_window,
     split_spans,
+    sum_spans,
 )
-from clickrank.sources.logs import read_lines
+from clickrank.sources.logs import read_lines, unread_files
 from clickrank.storage.settings import require_unchanged
-from clickrank.storage.versions import VersionedFolder, parts_of, write_parts
-from clickrank.storage.workspace import materialize, temporary_folder
+from clickrank.storage.versions import VersionedFolder
+from clickrank.storage.workspace import materialize, scratch_space
 
-_COUNTS = "item_id BIGINT, window_end_ms BIGINT, cnt BIGINT, file_cnt BIGINT"
+_SPANS = f"item_id BIGINT, {FIRST} BIGINT, {LAST} BIGINT, cnt BIGINT, file_cnt BIGINT"
+_MEASURES = ["cnt", "file_cnt"]
 
 
 def add_folder_to_counts(
@@ -33,8 +38,9 @@ def add_folder_to_counts(
     on_malformed: OnMalformed = OnMalformed.QUARANTINE,
 ) -> DataFrame:
     """Add the new behavior log files of a folder to a stored table of window counts, without opening the others."""
-    lines = read_lines(spark, input_folder, skip=loaded_files(spark, output_folder))
-    return add_files_to_counts(lines, output_folder, window, on_malformed)
+    for files in unread_files(spark, input_folder, loaded_files(spark, output_folder)):
+        counts = add_files_to_counts(read_lines(spark, files), output_folder, window, on_malformed)
+    return counts
 
 
 def add_files_to_counts(
@@ -45,33 +51,27 @@ def add_files_to_counts(
 ) -> DataFrame:
     """Merge the views in ``file_name`` and ``line`` rows into the stored counts, skipping files loaded before.
 
-    Only the days that the new files touch are written again. The counts, the list of loaded files and the quarantined
-    lines are committed together, so a run that fails changes nothing. Returns the whole table: ``cnt`` views from
-    ``file_cnt`` files for each item and window.
+    Counts are stored as spans of windows, and a run writes in proportion to its own files rather than to the days that
+    they touch. The counts, the list of loaded files and the quarantined lines are committed together, so a run that
+    fails changes nothing. Returns the whole table: ``cnt`` views from ``file_cnt`` files for each item and window.
     """
     spark = lines.sparkSession
     require_unchanged(spark, output_folder, size=window.size, slide=window.slide)
     store = VersionedFolder(spark, output_folder)
     unloaded = lines.select("file_name").distinct().join(loaded_files(spark, output_folder), "file_name", "left_anti")
 
-    with temporary_folder(spark, "new-counts") as scratch, store.commit() as draft:
+    with scratch_space(spark, "new-counts"), store.commit() as draft:
         new_lines = lookup_stored(lines, materialize(unloaded, draft.table("files")), ["file_name"], "left_semi")
         parsed = parse_behavior_lines(new_lines, strict=on_malformed == OnMalformed.FAIL)
         if on_malformed == OnMalformed.QUARANTINE:
             parsed.rejects.write.parquet(draft.table("quarantine"))
 
         spans = count_distinct_spans(ITEM_VIEWS.of(parsed.events), ["item_id"], "file_name", window)
-        runs = materialize(merge_spans(spans, ["item_id"], ["cnt", "distinct_cnt"]), f"{scratch}/runs")
-        days = parts_of(split_spans(runs, window.slides_in(DAY)), window.day_of(F.col(FIRST)))
-        added = per_window(runs, window).withColumnRenamed("distinct_cnt", "file_cnt")
-        merged = (
-            store.current(_COUNTS, "counts", days)
-            .unionByName(added)
-            .groupBy("item_id", WINDOW_END)
-            .agg(F.sum("cnt").alias("cnt"), F.sum("file_cnt").alias("file_cnt"))
-        )
-        write_parts(merged, window.day_of(window.ending_at(F.col(WINDOW_END))), draft.table("counts"))
-    return store.current(_COUNTS, "counts")
+        added = materialize(split_spans(spans, window.slides_in(DAY)).withColumnRenamed("distinct_cnt", "file_cnt"))
+        combine = partial(sum_spans, keys=["item_id"], measures=_MEASURES)
+        store.add_to_parts(draft, "counts", added, window.day_of(F.col(FIRST)), combine)
+    runs = merge_spans(store.current(_SPANS, "counts"), ["item_id"], _MEASURES)
+    return per_window(runs, window).select("item_id", WINDOW_END, *_MEASURES)
 
 
 def loaded_files(spark: SparkSession, output_folder: str) -> DataFrame:

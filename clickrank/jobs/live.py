@@ -6,6 +6,7 @@ Each micro-batch commits one version. Its ``ranking`` table holds the days of wi
 """
 
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,21 +17,22 @@ from clickrank.jobs.leaderboards import BEHAVIOR_DELAY
 from clickrank.operators.changelog import apply_changes, changes_between
 from clickrank.operators.hits import ITEM_VIEWS, PAGE_REQUESTS, Hits
 from clickrank.operators.parsing import parse_behavior_lines
-from clickrank.operators.ranking import DEFAULT_N, rank_runs
+from clickrank.operators.ranking import DEFAULT_N, rank_runs, top_n
 from clickrank.operators.sql import count_views_in_sql, rank_counts_in_sql
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
     FIRST,
-    LAST,
     WINDOW_END,
     SlidingWindow,
+    count_spans,
     merge_spans,
     split_spans,
+    sum_spans,
 )
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.storage.versions import VERSION, Version, VersionedFolder, parts_of, write_parts
-from clickrank.storage.workspace import materialize
+from clickrank.storage.versions import VERSION, Version, parts_of
+from clickrank.storage.workspace import materialize, scratch_space
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 _ITEM_RANKING = "item_id BIGINT, cnt BIGINT, window_end_ms BIGINT, row_num BIGINT"
@@ -70,8 +72,8 @@ def log_item_ranking_changes(
         challengers = materialize(rank_counts_in_sql(changed_counts, n), draft.table("challengers"))
         if days := parts_of(challengers, _ranking_day(window)):
             before = store.current(_ITEM_RANKING, "ranking", days)
-            newest = before.unionByName(challengers).groupBy("item_id", WINDOW_END).agg(F.max("cnt").alias("cnt"))
-            after = write_parts(rank_counts_in_sql(newest, n), _ranking_day(window), draft.table("ranking"))
+            newest = _contenders(before, challengers, "item_id")
+            after = store.replace_parts(draft, "ranking", rank_counts_in_sql(newest, n), _ranking_day(window))
             _write_changes(changes_between(before, after), draft)
 
     def print_changes(batch_id: int) -> None:
@@ -115,11 +117,12 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
     """Upsert the ranking after each micro-batch, which is one delivery, dated by its latest ``arrived_at``.
 
     No window ever closes, so the counts are kept in a table beside the ranking rather than in the state store. They
-    are stored as spans, cut at the borders of days so that each day can be ranked on its own. A ranking row's
-    ``changed_on`` and a change's ``delivery_date`` name the delivery that caused it.
+    are stored as spans, cut at the borders of days. A delivery appends its own spans, and only its keys are totalled
+    and set against the old leaders. A ranking row's ``changed_on`` and a change's ``delivery_date`` name the delivery
+    that caused it.
     """
     job.require_unchanged(key=hits.key, size=window.size, slide=window.slide, n=n)
-    store = job.store("leaderboard")
+    store, keys = job.store("leaderboard"), [hits.key]
     key_field = f"{hits.key} {events.schema[hits.key].dataType.simpleString()}"
     entry = f"{WINDOW_END} BIGINT, {key_field}, cnt BIGINT, row_num BIGINT"
     ranking = f"{entry}, changed_on DATE"
@@ -127,14 +130,18 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
     def update(delivery: DataFrame, draft: Version) -> None:
         latest_arrival = delivery.agg(F.max(utc_date(F.unix_millis("arrived_at")))).first()[0]
         delivery_date = F.lit(latest_arrival).cast("date")
-        spans, days = _add_spans(store, draft, hits.of(delivery), hits.key, window)
-        before = store.current(ranking, "ranking", days)
-        upserted = (
-            rank_runs(merge_spans(spans, [hits.key]), hits.key, window, n)
-            .join(before, [WINDOW_END, hits.key, "cnt", "row_num"], "left")
-            .withColumn("changed_on", F.coalesce("changed_on", delivery_date))
-        )
-        after = write_parts(upserted, _ranking_day(window), draft.table("ranking"))
+        with scratch_space(job.spark, "delivery"):
+            added = materialize(split_spans(count_spans(hits.of(delivery), keys, window), window.slides_in(DAY)))
+            days = store.add_to_parts(draft, "spans", added, window.day_of(F.col(FIRST)), partial(sum_spans, keys=keys))
+            earlier = store.current(added.schema, "spans", days).join(added, keys, "left_semi")
+            challengers = rank_runs(merge_spans(added.unionByName(earlier), keys), hits.key, window, n)
+            before = store.current(ranking, "ranking", days)
+            upserted = (
+                top_n(_contenders(before, challengers, hits.key), [WINDOW_END], hits.key, n)
+                .join(before, [WINDOW_END, hits.key, "cnt", "row_num"], "left")
+                .withColumn("changed_on", F.coalesce("changed_on", delivery_date))
+            )
+            after = store.replace_parts(draft, "ranking", upserted, _ranking_day(window))
         changes = changes_between(before.drop("changed_on"), after.drop("changed_on"))
         _write_changes(changes.withColumn("delivery_date", delivery_date), draft)
 
@@ -144,16 +151,10 @@ def keep_leaderboard(job: StreamJob, events: DataFrame, hits: Hits, window: Slid
     return LiveLeaderboard(store.current(ranking, "ranking"), store.appended(changes, "changes"))
 
 
-def _add_spans(
-    store: VersionedFolder, draft: Version, hits: DataFrame, key: str, window: SlidingWindow
-) -> tuple[DataFrame, set[int]]:
-    """Add ``hits`` to the stored spans. Returns all spans of the days that this touched, and those days."""
-    day = window.day_of(F.col(FIRST))
-    added = split_spans(hits.select(key, *window.span(), F.lit(1).cast("bigint").alias("cnt")), window.slides_in(DAY))
-    days = parts_of(added, day)
-    spans = store.current(added.schema, "spans", days).unionByName(added)
-    merged = spans.groupBy(key, FIRST, LAST).agg(F.sum("cnt").alias("cnt"))
-    return write_parts(merged, day, draft.table("spans")), days
+def _contenders(leaders: DataFrame, challengers: DataFrame, key: str) -> DataFrame:
+    """Counts only grow, so a window's new leaders are among its old ones and the best of the keys that changed."""
+    both = challengers.unionByName(leaders, allowMissingColumns=True)
+    return both.repartition(WINDOW_END).groupBy(key, WINDOW_END).agg(F.max("cnt").alias("cnt"))
 
 
 def _ranking_day(window: SlidingWindow) -> Column:

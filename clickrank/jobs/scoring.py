@@ -16,10 +16,12 @@ from clickrank.operators.hits import ITEM_VIEWS
 from clickrank.operators.ranking import DEFAULT_N
 from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
 from clickrank.storage.versions import VersionedFolder
-from clickrank.storage.workspace import materialize
+from clickrank.storage.workspace import materialize, scratch_space
 
 logger = logging.getLogger(__name__)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class ModelRun(NamedTuple):
     """The two tables that each run commits to its output folder; ``quality`` has a single row."""
@@ -30,32 +32,32 @@ class ModelRun(NamedTuple):
 
 def run_view_forecast(events: DataFrame, output_folder: str, cutoff: datetime) -> ModelRun:
     """Forecast items' hourly views from the cutoff on, and report the error against two baselines."""
-    return _commit(forecast_views(ITEM_VIEWS.of(events), cutoff), forecast_quality, output_folder)
+    return _run(ITEM_VIEWS.of(events), partial(forecast_views, cutoff=cutoff), forecast_quality, output_folder)
 
 
 def run_cart_prediction(events: DataFrame, output_folder: str, cutoff: datetime) -> ModelRun:
     """Score the carts from the cutoff on by their chance of a purchase, and report how well that ranks them."""
-    return _commit(predict_purchases(events, cutoff), prediction_quality, output_folder)
+    return _run(events, partial(predict_purchases, cutoff=cutoff), prediction_quality, output_folder)
 
 
 def run_recommender(events: DataFrame, output_folder: str, cutoff: datetime, n: int = DEFAULT_N) -> ModelRun:
     """Recommend items as of the cutoff, and report the later hits against those of the most popular items."""
     views = ITEM_VIEWS.of(events)
     evaluate = partial(recommendation_quality, views=views, cutoff=cutoff, n=n)
-    return _commit(recommend(views, cutoff, n), evaluate, output_folder)
+    return _run(views, partial(recommend, cutoff=cutoff, n=n), evaluate, output_folder)
 
 
 def run_gaming_detection(
     events: DataFrame, output_folder: str, window: SlidingWindow = DEFAULT_WINDOW, n: int = DEFAULT_N
 ) -> ModelRun:
     """Score every leaderboard entry for signs of manipulation, and report how many are suspected of what."""
-    return _commit(score_entries(ITEM_VIEWS.of(events), window, n), suspicion_summary, output_folder)
+    return _run(ITEM_VIEWS.of(events), partial(score_entries, window=window, n=n), suspicion_summary, output_folder)
 
 
-def _commit(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output_folder: str) -> ModelRun:
-    store = VersionedFolder(predictions.sparkSession, output_folder)
-    with store.commit() as draft:
-        stored = materialize(predictions, draft.table("predictions"))
-        quality = materialize(evaluate(stored), draft.table("quality")).first().asDict()
+def _run(events: DataFrame, predict: Step, evaluate: Step, output_folder: str) -> ModelRun:
+    store = VersionedFolder(events.sparkSession, output_folder)
+    with scratch_space(events.sparkSession, "model"), store.commit() as draft:
+        predictions = materialize(predict(events), draft.table("predictions"))
+        quality = materialize(evaluate(predictions), draft.table("quality")).first().asDict()
     logger.info("%s: %s", output_folder, quality)
     return ModelRun(store.latest(predictions.schema, "predictions"), quality)

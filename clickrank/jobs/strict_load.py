@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.joins import lookup_stored
 from clickrank.operators.parsing import LineParser
-from clickrank.sources.logs import read_numbered_lines
+from clickrank.sources.logs import read_numbered_lines, unread_files
 from clickrank.storage.versions import VERSION, VersionedFolder
-from clickrank.storage.workspace import materialize, temporary_folder
+from clickrank.storage.workspace import materialize, scratch_space, temporary_folder
 
 _MANIFEST = (
     "file_name STRING, line_cnt BIGINT, bad_cnt BIGINT, first_bad_line_no BIGINT, accepted BOOLEAN, loaded_cnt BIGINT"
@@ -16,8 +16,10 @@ _MANIFEST = (
 
 def load_folder_strictly(spark: SparkSession, input_folder: str, output_folder: str, parser: LineParser) -> DataFrame:
     """Load the new files of a folder all or nothing, and return the manifest of all files judged so far."""
-    lines = read_numbered_lines(spark, input_folder, skip=read_manifest(spark, output_folder))
-    return load_files_strictly(lines, output_folder, parser)
+    for files in unread_files(spark, input_folder, read_manifest(spark, output_folder)):
+        with scratch_space(spark, "numbered-lines"):
+            load_files_strictly(read_numbered_lines(spark, files), output_folder, parser)
+    return read_manifest(spark, output_folder)
 
 
 def load_files_strictly(lines: DataFrame, output_folder: str, parser: LineParser) -> DataFrame:

@@ -96,6 +96,11 @@ def count_spans(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -
     return events.groupBy(*keys, *window.span()).agg(F.count("*").alias("cnt"))
 
 
+def sum_spans(spans: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("cnt",)) -> DataFrame:
+    """``measures`` added up over the rows with the same key and span."""
+    return spans.groupBy(*keys, FIRST, LAST).agg(*_sums(measures))
+
+
 def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, window: SlidingWindow) -> DataFrame:
     """Spans whose ``cnt`` adds up, in each window, to exactly the number of distinct non-null values of ``member``."""
     return (
@@ -181,8 +186,7 @@ def window_totals(
     spans: DataFrame, measures: Sequence[str], window: SlidingWindow, by: Sequence[str] = ()
 ) -> DataFrame:
     """``measures`` summed over all keys, one row for each window and value of the ``by`` columns."""
-    shared = spans.groupBy(*by, FIRST, LAST).agg(*_sums(measures))
-    return per_window(shared, window).groupBy(*by, WINDOW_END).agg(*_sums(measures))
+    return per_window(sum_spans(spans, by, measures), window).groupBy(*by, WINDOW_END).agg(*_sums(measures))
 
 
 def _sums(measures: Sequence[str]) -> list[Column]:

@@ -1,7 +1,8 @@
 """Text log files as rows of ``file_name``, which is the full path, and ``line``."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +12,12 @@ from clickrank.operators.joins import lookup
 from clickrank.sources.tables import file_stream
 from clickrank.storage.workspace import materialize
 
+FILES_PER_GROUP = 20_000
 
-def read_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """Every line of the files at or below ``folder``. Files whose ``file_name`` is in ``skip`` are not opened."""
-    return _read_text(spark, folder, skip).select(_file_name(), F.col("value").alias("line"))
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the files at or below ``paths``."""
+    return spark.read.text(paths, recursiveFileLookup=True).select(_file_name(), F.col("value").alias("line"))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -22,14 +25,14 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
     return file_stream(spark, max_files).text(folder).select(_file_name(), F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Like ``read_lines``, with each line's position in its file, from 1, as ``line_no``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the sizes of the earlier splits are
     added afterwards, so no file is ever sorted or gathered in one task.
     """
     lines = materialize(
-        _read_text(spark, folder, skip).select(
+        spark.read.text(paths, recursiveFileLookup=True).select(
             _file_name(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
@@ -48,18 +51,19 @@ def read_numbered_lines(spark: SparkSession, folder: str, skip: DataFrame | None
     )
 
 
-def _file_name() -> Column:
-    return F.col("_metadata.file_path").alias("file_name")
-
-
-def _read_text(spark: SparkSession, folder: str, skip: DataFrame | None) -> DataFrame:
-    if skip is None:
-        return spark.read.text(folder, recursiveFileLookup=True)
+def unread_files(spark: SparkSession, folder: str, known: DataFrame) -> Iterator[list[str]]:
+    """The paths below ``folder`` whose ``file_name`` is not ``known``, in one or more groups of bounded size."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(_file_name())
-    unread = listing.join(skip, "file_name", "left_anti")
-    return spark.read.text(_literal_paths(row.file_name for row in unread.toLocalIterator()))
+    names = (row.file_name for row in listing.join(known, "file_name", "left_anti").toLocalIterator())
+    yield literal_paths(islice(names, FILES_PER_GROUP))
+    while group := literal_paths(islice(names, FILES_PER_GROUP)):
+        yield group
 
 
-def _literal_paths(uris: Iterable[str]) -> list[str]:
+def literal_paths(uris: Iterable[str]) -> list[str]:
     """File URIs as paths in which Spark finds no wildcards."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_path").alias("file_name")

@@ -32,8 +32,13 @@ class Table:
 
 
 def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    """A reader that takes every file landing below a folder, even one whose modification time is long past."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    """A reader that takes every file landing below a folder, even one whose modification time is long past.
+
+    To that end it remembers every file. Where files never land older than some age, such as ``7d``, a never-ending job
+    should be given that age in ``spark.clickrank.maxFileAge``, and will then forget them.
+    """
+    max_age = spark.conf.get("spark.clickrank.maxFileAge", "36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=max_age)
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 

@@ -12,6 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._streams = spark._jvm.org.apache.commons.io.IOUtils
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -58,6 +59,15 @@ class Files:
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return self._streams.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not in use yet."""
         system, location = self._locate(source)

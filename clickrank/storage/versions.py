@@ -3,9 +3,13 @@
 A run or micro-batch writes its tables into a hidden folder, which one rename turns into ``version=<n>``. Readers
 never see half a step, a failed step leaves nothing behind, and a retried step finds its version already there. Earlier
 versions are never changed or removed. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+
+A table that changes part by part comes with a small index of the folders that make up each part. Readers need only the
+newest index, however many versions there are.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+import json
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -30,6 +34,13 @@ class Version(NamedTuple):
         return _table_path(self.path, name)
 
 
+class _Piece(NamedTuple):
+    """The rows that one version wrote for one part."""
+
+    version: int
+    row_cnt: int
+
+
 class VersionedFolder:
     """Parquet tables laid out as ``<folder>/version=<n>/table=<name>``."""
 
@@ -42,12 +53,16 @@ class VersionedFolder:
     def version(self, number: int) -> Version:
         return Version(number, f"{self._folder}/{VERSION}={number}")
 
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first. They are listed once; later calls only look for the next numbers."""
+    def numbers(self) -> list[int]:
+        """The committed version numbers, ascending. They are listed once; later calls only look for the next ones."""
         self._numbers = self._numbers or self._files.numbers(self._folder, VERSION)
         while self._numbers and self.has(self._numbers[-1] + 1):
             self._numbers.append(self._numbers[-1] + 1)
-        return [self.version(number) for number in self._numbers]
+        return self._numbers
+
+    def versions(self) -> list[Version]:
+        """The committed versions, oldest first."""
+        return list(map(self.version, self.numbers()))
 
     def has(self, number: int) -> bool:
         return self._files.exists(self.version(number).path)
@@ -56,11 +71,13 @@ class VersionedFolder:
     def commit(self, number: int | None = None) -> Iterator[Version]:
         """Yield a draft to write to. It becomes version ``number``, by default the next, if the block succeeds."""
         if number is None:
-            number = max((version.number + 1 for version in self.versions()), default=0)
+            number = next((version.number + 1 for version in self._newest_first()), 0)
         with self._files.temporary_folder(self._folder, "_pending") as pending:
             draft = Version(number, f"{pending}/draft")
             yield draft
             self._files.rename(draft.path, self.version(number).path)
+        if self._numbers and self._numbers[-1] < number:
+            self._numbers.append(number)
 
     def appended(self, schema: Schema, table: str | None = None, only: Iterable[int] | None = None) -> DataFrame:
         """The rows that all versions, or ``only`` the given ones, added to a table, each with its ``version``."""
@@ -70,18 +87,54 @@ class VersionedFolder:
 
     def latest(self, schema: Schema, table: str | None = None) -> DataFrame:
         """A table that every step replaces whole, as the newest version wrote it."""
-        return self._read([version.table(table) for version in self.versions()[-1:]], schema)
+        return self._read([self.version(number).table(table) for number in self.numbers()[-1:]], schema)
 
     def current(self, schema: Schema, table: str, parts: Collection[int] | None = None) -> DataFrame:
-        """The newest copy of each part of a table written by ``write_parts``, or of the given ``parts`` only."""
-        newest = {}
-        for version in reversed(self.versions()):
-            if parts is not None and len(newest) == len(parts):
-                break
-            for part in self._files.numbers(version.table(table), PART):
-                if parts is None or part in parts:
-                    newest.setdefault(part, f"{version.table(table)}/{PART}={part}")
-        return self._read(list(newest.values()), schema)
+        """A table kept by ``replace_parts`` or ``add_to_parts`` as it stands, or its given ``parts`` only."""
+        index = {part: pieces for part, pieces in self._index(table).items() if parts is None or part in parts}
+        return self._read_pieces(schema, table, index)
+
+    def replace_parts(self, draft: Version, table: str, rows: DataFrame, part: Column) -> DataFrame:
+        """Write whole parts of a table, numbered by ``part``, and read them back. Other parts stay as they are."""
+        written = _write_parts(rows, part, draft.table(table))
+        replaced = {number: [_Piece(draft.number, 0)] for number in self._files.numbers(draft.table(table), PART)}
+        self._files.write_text(_index_path(draft, table), json.dumps(self._index(table) | replaced))
+        return written
+
+    def add_to_parts(
+        self, draft: Version, table: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
+    ) -> set[int]:
+        """Add stored ``rows`` to a table whose readers sum rows of equal key. Returns the parts that this touched.
+
+        The new rows absorb, through ``combine``, only those earlier pieces that are at most twice their size. A small
+        delivery thus leaves a large part unwritten, while a part never has more than logarithmically many pieces.
+        """
+        index, absorbed = self._index(table), {}
+        for number, row_cnt in rows.groupBy(part).count().collect():
+            pieces, absorbed[number] = index.setdefault(number, []), []
+            while pieces and pieces[-1].row_cnt <= 2 * row_cnt:
+                absorbed[number].append(pieces.pop())
+                row_cnt += absorbed[number][-1].row_cnt
+            pieces.append(_Piece(draft.number, row_cnt))
+        if any(absorbed.values()):
+            rows = combine(rows.unionByName(self._read_pieces(rows.schema, table, absorbed)))
+        _write_parts(rows, part, draft.table(table))
+        self._files.write_text(_index_path(draft, table), json.dumps(index))
+        return set(absorbed)
+
+    def _newest_first(self) -> Iterator[Version]:
+        return map(self.version, reversed(self.numbers()))
+
+    def _index(self, table: str) -> dict[int, list[_Piece]]:
+        for version in self._newest_first():
+            if self._files.exists(path := _index_path(version, table)):
+                index = json.loads(self._files.read_text(path))
+                return {int(part): list(map(_Piece._make, pieces)) for part, pieces in index.items()}
+        return {}
+
+    def _read_pieces(self, schema: Schema, table: str, index: dict[int, list[_Piece]]) -> DataFrame:
+        folders = [(self.version(piece.version), part) for part, pieces in index.items() for piece in pieces]
+        return self._read([f"{version.table(table)}/{PART}={part}" for version, part in folders], schema)
 
     def _read(self, paths: list[str], schema: Schema) -> DataFrame:
         schema = _parsed(schema)
@@ -98,8 +151,11 @@ def _parsed(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def write_parts(rows: DataFrame, part: Column, path: str) -> DataFrame:
-    """Write whole parts of a table, numbered by ``part``, and read them back. Other parts keep their older copy."""
+def _index_path(version: Version, table: str) -> str:
+    return f"{version.table(table)}/_parts.json"
+
+
+def _write_parts(rows: DataFrame, part: Column, path: str) -> DataFrame:
     rows.withColumn(PART, part).write.partitionBy(PART).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -89,6 +89,16 @@ def test_an_upsert_takes_very_late_requests_and_leaves_other_rows_and_days_alone
     assert len(list(Path(output, "leaderboard", "version=1", "table=ranking").glob("part=*"))) == 1
 
 
+def test_one_late_view_lifts_an_outsider_without_rewriting_its_day(spark, inbox, output):
+    hits = [(item, 0) for item in range(200)]
+    land(inbox, "behavior_events", [event(*hit) for hit in hits])
+    keep_item_leaderboard(spark, inbox, output)
+    land(inbox, "behavior_events", [event(150, 400, arrived=DAY_S)])
+    ranking = keep_item_leaderboard(spark, inbox, output).ranking
+    assert rows_of(ranking, *ENTRY) == expected_board([*hits, (150, 400)])
+    assert spark.read.parquet(f"{output}/leaderboard/version=1/table=spans").count() == 1
+
+
 def test_counted_and_missed_windows_add_up_to_twelve_per_request(spark, inbox, output):
     land(inbox, "access_events", [request("/on-time", 0), request(None, 660, "POST")])
     count_pages_keeping_late(spark, inbox, output)

@@ -202,3 +202,10 @@ def test_the_shops_reloaded_entries_are_suspected_and_few_others(spark, shop_dat
     ordinary = [entry for entry in entries if entry.cnt <= 2 * entry.viewer_cnt]
     assert reloaded and all(entry.suspected_cause == "reloading" for entry in reloaded)
     assert sum(entry.score > 0.5 for entry in ordinary) <= len(ordinary) / 100
+
+
+def test_the_recommender_leaves_only_what_its_result_reads(own_shared_folder, awkward_data):
+    spark, shared = own_shared_folder
+    recommendations = learning.recommend_items(spark, awkward_data)
+    [folder] = shared.iterdir()
+    assert all(str(folder) in path for path in recommendations.inputFiles())

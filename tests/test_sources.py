@@ -3,8 +3,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from clickrank.sources import logs as log_files
 from clickrank.sources.generic_events import as_behavior_events
-from clickrank.sources.logs import read_lines, read_numbered_lines
+from clickrank.sources.logs import read_lines, read_numbered_lines, unread_files
 from clickrank.sources.replay import as_log_files, by_event_time, by_file, replay
 from clickrank.sources.topics import FolderTopic, record_lines
 from tests.support import at, event, frame, record, rows_of
@@ -25,12 +26,21 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox):
 def test_skipped_files_are_not_opened_and_odd_names_are_no_patterns(spark, inbox):
     (Path(inbox) / "old.log.gz").write_bytes(gzip.compress(b"old\n"))
     known = spark.createDataFrame(read_lines(spark, inbox).collect())
-    assert rows_of(read_lines(spark, inbox, skip=known), "line") == []
+    assert rows_of(read_lines(spark, *unread_files(spark, inbox, known)), "line") == []
 
     # Corrupted on purpose: opening this file would now fail.
     (Path(inbox) / "old.log.gz").write_bytes(b"not gzip")
     (Path(inbox) / "new [1] {a,b} 100%+ü.log").write_text("new\n")
-    assert rows_of(read_lines(spark, inbox, skip=known), "line") == [("new",)]
+    assert rows_of(read_lines(spark, *unread_files(spark, inbox, known)), "line") == [("new",)]
+
+
+def test_unread_files_come_in_bounded_groups_and_none_is_left_out(spark, inbox, monkeypatch):
+    monkeypatch.setattr(log_files, "FILES_PER_GROUP", 2)
+    for name in "abcde":
+        Path(inbox, name).write_text("line\n")
+    groups = list(unread_files(spark, inbox, read_lines(spark, inbox).limit(0)))
+    assert list(map(len, groups)) == [2, 2, 1]
+    assert sorted(path[-1] for group in groups for path in group) == list("abcde")
 
 
 def test_lines_survive_the_trip_through_log_files(spark):

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
-from clickrank.storage.versions import VersionedFolder, write_parts
+from clickrank.storage.versions import VersionedFolder
 from clickrank.storage.workspace import materialize, shared_folder, temporary_folder
 from tests.support import rows_of
 
@@ -42,12 +43,26 @@ def test_each_part_is_read_from_the_newest_version_that_has_it(spark, output):
     store = VersionedFolder(spark, output)
     for ids in (spark.range(0, 30, 10), spark.range(11, 13)):
         with store.commit() as draft:
-            write_parts(ids, F.floor(F.col("id") / 10), draft.table("ids"))
+            store.replace_parts(draft, "ids", ids, F.floor(F.col("id") / 10))
     assert rows_of(store.current(SCHEMA, "ids")) == [(0,), (11,), (12,), (20,)]
     assert rows_of(store.current(SCHEMA, "ids", parts={1, 2, 9})) == [(11,), (12,), (20,)]
     assert rows_of(store.current(SCHEMA, "ids", parts=set())) == []
 
 
+def test_fifty_small_additions_keep_listings_flat_and_leave_a_large_piece_alone(spark, output, monkeypatch):
+    store, locate, touched = VersionedFolder(spark, output), Files._locate, []
+    monkeypatch.setattr(Files, "_locate", lambda files, path: touched[-1].append(path) or locate(files, path))
+    for start, stop in [(50, 5000), *((number, number + 1) for number in range(50))]:
+        touched.append([])
+        with store.commit() as draft:
+            store.add_to_parts(draft, "ids", spark.range(start, stop, 1, 1), F.lit(7), lambda rows: rows.coalesce(1))
+    assert len(touched[-1]) == len(touched[5])
+
+    table = store.current(SCHEMA, "ids")
+    assert rows_of(table) == [(number,) for number in range(5000)]
+    assert len(table.inputFiles()) <= 6 and any("version=0/" in path for path in table.inputFiles())
+
+
 def test_changed_settings_are_refused(spark, output):
     require_unchanged(spark, output, size=60)
     require_unchanged(spark, output, size=60)
