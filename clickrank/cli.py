@@ -46,6 +46,7 @@ JOBS: list[Callable[..., Any]] = [
     publishing.publish_log_files,
     publishing.publish_and_rank_items,
     takeover.take_over_group,
+    takeover.consume_backlog,
     ingest.ingest_behavior_files,
     ingest.ingest_access_files,
     ingest.ingest_topic,
@@ -85,6 +86,19 @@ def duration(text: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def start_position(text: str) -> str | dict[int, int]:
+    """``latest``, ``earliest``, or an offset for each partition as in ``0:17,1:4``."""
+    if text in ("latest", "earliest"):
+        return text
+    return dict(map(int, place.split(":")) for place in text.split(","))
+
+
+def setting(text: str) -> tuple[str, str]:
+    """A name and a value, as in ``security.protocol=SSL``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # The job parameters that one flag sets: the flag, its type and its help.
 _FLAGS = {
     "input_folder": ("--input", str, "folder in which the input files land"),
@@ -104,6 +118,8 @@ _FLAGS = {
     "min_share": ("--min-share", float, "least share of an hour's requests to be listed"),
     "lookback": ("--lookback", duration, "how long before a purchase a view counts"),
     "cutoff": ("--cutoff", datetime.fromisoformat, "end of the training data, in UTC unless it has an offset"),
+    "end_time": ("--end-time", datetime.fromisoformat, "stop at the first record stored at or after this time"),
+    "fallback": ("--fallback", takeover.Fallback, "where a partition without a position starts: earliest or latest"),
 }
 
 
@@ -161,6 +177,9 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
             place.add_argument("--brokers", help="Kafka bootstrap servers")
             place.add_argument("--records", help="folder of stored records, in place of brokers")
             add("--topic", default=DEFAULT_TOPIC, help="name of the topic")
+            add("--start", type=start_position, help="first Kafka offsets: latest (if unset), earliest or as 0:17,1:4")
+            add("--kafka", type=setting, action="append", metavar="NAME=VALUE", help="a Kafka client property")
+            add("--partitions", type=int, default=0, help="number of Kafka partitions, if a group lacks the last ones")
         case "options":
             add("--until", type=RunUntil, choices=RunUntil, default=CATCH_UP.until, help="when the run returns")
             add("--batch-limit", type=int, help="most files, or Kafka records, in a micro-batch")
@@ -199,7 +218,11 @@ def _value(name: str, arguments: argparse.Namespace, spark: SparkSession) -> Any
         case "window":
             return SlidingWindow(arguments.size, arguments.slide)
         case "topic" if arguments.brokers:
-            return KafkaTopic(arguments.brokers, arguments.topic)
+            options = {f"kafka.{name}": value for name, value in arguments.kafka or ()}
+            start = arguments.start or "latest"
+            return KafkaTopic(arguments.brokers, arguments.topic, start, options, arguments.partitions)
+        case "topic" if arguments.start or arguments.kafka or arguments.partitions:
+            raise SystemExit("--start, --kafka and --partitions apply to --brokers only")
         case "topic":
             return FolderTopic(arguments.records, arguments.topic)
         case "options":

@@ -3,14 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import utc_date
-from clickrank.operators.parsing import LineParser, OnMalformed, parse_access_lines, parse_behavior_lines
+from clickrank.jobs.landing import LANDED, dated, land_stream, landed_events
+from clickrank.operators.parsing import LineParser, parse_access_lines, parse_behavior_lines
 from clickrank.sources.logs import stream_lines
-from clickrank.sources.topics import RECORD_IDENTITY, Topic, record_lines
-from clickrank.storage.versions import VERSION, Version, VersionedFolder
-from clickrank.storage.workspace import materialize
+from clickrank.sources.topics import Topic
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 
@@ -29,48 +26,10 @@ def ingest_access_files(
 
 
 def ingest_topic(spark: SparkSession, topic: Topic, output_folder: str, options: StreamOptions = CATCH_UP) -> DataFrame:
-    """Land each record of a topic of behavior lines exactly once, in the table ``events`` or ``quarantine``.
-
-    A redelivery can come any time later, so remembering records in the state store would never end. Each micro-batch
-    is compared with what has landed instead. Copies of a record share ``appended_at``, and the ``coverage`` table lists
-    each version's range of that column, so only the versions that overlap the batch are read.
-    """
+    """Land each record of a topic of behavior lines exactly once, in the table ``events`` or ``quarantine``."""
     job = StreamJob(spark, output_folder, options)
-    store = job.store("landed")
-    lines = record_lines(topic.stream(spark, options.batch_limit))
-    parse = partial(parse_behavior_lines, strict=options.on_malformed == OnMalformed.FAIL)
-
-    def land(batch: DataFrame, draft: Version) -> None:
-        overlapping = _extend_coverage(store, draft, batch)
-
-        def unseen(rows: DataFrame, table: str) -> DataFrame:
-            return rows.distinct().join(store.appended(rows.schema, table, overlapping), RECORD_IDENTITY, "left_anti")
-
-        parsed = parse(batch)
-        events = _dated(unseen(parsed.events.drop("record_value"), "events"))
-        events.write.partitionBy("event_date").parquet(draft.table("events"))
-        if options.on_malformed == OnMalformed.QUARANTINE:
-            unseen(parsed.rejects.drop("line"), "quarantine").write.parquet(draft.table("quarantine"))
-
-    job.commit_batches("landed", lines, land)
-    job.run()
-    return store.appended(_dated(parse(lines).events.drop("record_value")).schema, "events").drop(VERSION)
-
-
-def _extend_coverage(store: VersionedFolder, draft: Version, batch: DataFrame) -> list[int]:
-    """Add the batch's range of ``appended_at`` to ``coverage``, and return the earlier versions that overlap it."""
-    appended_us = F.unix_micros("appended_at")
-    own = batch.agg(
-        F.lit(draft.number).alias("landed_in"),
-        F.min(appended_us).alias("first_us"),
-        F.max(appended_us).alias("last_us"),
-    ).dropna()
-    coverage = materialize(store.latest(own.schema, "coverage").union(own).coalesce(1), draft.table("coverage"))
-    ranges = {number: (first, last) for number, first, last in coverage.collect()}
-    if draft.number not in ranges:
-        return []
-    own_first, own_last = ranges.pop(draft.number)
-    return [number for number, (first, last) in ranges.items() if first <= own_last and own_first <= last]
+    land_stream(job, topic.stream(spark, options.batch_limit), topic.redelivers)
+    return landed_events(job.run().store(LANDED))
 
 
 def _ingest_files(
@@ -78,9 +37,5 @@ def _ingest_files(
 ) -> DataFrame:
     job = StreamJob(spark, output_folder, options)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parser)
-    job.append("events", _dated(events), partition_by=["event_date"])
+    job.append("events", dated(events), partition_by=["event_date"])
     return job.run().table("events")
-
-
-def _dated(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", utc_date(F.unix_millis("ts")))

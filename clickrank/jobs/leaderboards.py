@@ -6,20 +6,23 @@ all that it has written so far. ``delay`` is how far events may be out of order
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.functions.epoch import MINUTE
+from clickrank.jobs.landing import follow_events
 from clickrank.operators.hits import ITEM_VIEWS, PAGE_REQUESTS, Hits
 from clickrank.operators.parsing import parse_access_lines, parse_behavior_lines
 from clickrank.operators.ranking import DEFAULT_N
 from clickrank.operators.reports import leaderboard_reports
-from clickrank.operators.sql import RANK_COUNTS
+from clickrank.operators.sql import rank_counts_in_sql
 from clickrank.operators.windows import DEFAULT_WINDOW, WINDOW_END, SlidingWindow
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.sources.topics import Topic, record_identity, record_lines
+from clickrank.sources.topics import Topic
+from clickrank.storage.versions import VERSION, Version
+from clickrank.storage.workspace import materialize
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
 from clickrank.streaming.windows import WindowCounter
 
@@ -44,8 +47,8 @@ def report_top_items(
 ) -> DataFrame:
     """Append a text report of the most viewed items of a topic for each window, and print it if ``console`` is set."""
     job = StreamJob(spark, output_folder, options)
-    events = topic_events(job, topic.stream(spark, options.batch_limit), delay)
-    counter = _counter(job, ITEM_VIEWS, window, record_identity(topic))
+    events = topic_events(job, topic, delay)
+    counter = _counter(job, ITEM_VIEWS, window, identity=())
     job.append_finished(
         "reports",
         counter.closed(events),
@@ -67,8 +70,8 @@ def rank_topic_items(
 ) -> DataFrame:
     """Rank the most viewed items of a topic. With ``drop_retries``, records with equal fields are one event."""
     job = StreamJob(spark, output_folder, options)
-    events = topic_events(job, topic.stream(spark, options.batch_limit), delay)
-    identity = _VIEW_IDENTITY if drop_retries else record_identity(topic)
+    events = topic_events(job, topic, delay)
+    identity = _VIEW_IDENTITY if drop_retries else ()
     return append_ranking(job, events, ITEM_VIEWS, window, n, identity).run().table("ranking")
 
 
@@ -82,15 +85,14 @@ def rank_logged_items(
     view: str = "item_counts",
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Stream behavior log files into a table of finished item counts, and rank that table in SQL.
+    """Stream behavior log files into a table of finished item counts, and rank each window in SQL as it closes.
 
-    The counts stay available to the session's SQL under the name ``view``.
+    The counts are available to the session's SQL under the name ``view``, also while the job runs.
     """
     job = StreamJob(spark, output_folder, options)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parse_behavior_lines)
-    counts = append_counts(job, job.watermarked(events, delay), ITEM_VIEWS, window).run().table("counts")
-    counts.createOrReplaceTempView(view)
-    return spark.sql(RANK_COUNTS.format(counts=view, n=n)).select("item_id", WINDOW_END, "cnt", "row_num")
+    rankings = serve_counts(job, job.watermarked(events, delay), window, n, view).run().store("ranking")
+    return rankings.appended(f"item_id BIGINT, {WINDOW_END} BIGINT, cnt BIGINT, row_num BIGINT").drop(VERSION)
 
 
 def rank_logged_pages(
@@ -154,9 +156,34 @@ def rank_page_events(
     return append_ranking(job, requests, PAGE_REQUESTS, window, n).run().table("ranking")
 
 
-def topic_events(job: StreamJob, records: DataFrame, delay: timedelta) -> DataFrame:
-    """The watermarked behavior events in a stream of a topic's records."""
-    return job.watermarked(job.parse(record_lines(records), parse_behavior_lines), delay)
+def topic_events(job: StreamJob, topic: Topic, delay: timedelta) -> DataFrame:
+    """The watermarked behavior events of a topic, which ``job`` first lands without redeliveries."""
+    records = topic.stream(job.spark, job.options.batch_limit)
+    return job.watermarked(follow_events(job, records, topic.redelivers), delay)
+
+
+def serve_counts(job: StreamJob, events: DataFrame, window: SlidingWindow, n: int, view: str) -> StreamJob:
+    """Have ``job`` append the item ``counts`` of each window that closes, and their ``ranking`` by a SQL statement.
+
+    While the job runs and afterwards, the session's SQL finds all counts so far under the name ``view``.
+    """
+    counter = _counter(job, ITEM_VIEWS, window, identity=())
+    closed, counts, rankings = counter.closed(events), job.store("counts"), job.store("ranking")
+
+    def write(batch: DataFrame, draft: Version) -> None:
+        finished = materialize(counter.counts(batch), draft.path)
+        if not rankings.has(draft.number):
+            with rankings.commit(draft.number) as ranking:
+                rank_counts_in_sql(finished, n).write.parquet(ranking.path)
+
+    @cache
+    def expose_folder() -> None:
+        # A view that is defined as SQL text looks for files whenever it is used, but needs some to begin with.
+        job.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{counts.pattern()}`")
+
+    counts.appended(counter.counts(closed).schema).drop(VERSION).createOrReplaceTempView(view)
+    job.commit_batches("counts", closed, write, on_commit=lambda batch_id: expose_folder())
+    return job
 
 
 def append_counts(job: StreamJob, events: DataFrame, hits: Hits, window: SlidingWindow) -> StreamJob:

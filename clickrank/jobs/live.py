@@ -18,7 +18,7 @@ from clickrank.operators.changelog import apply_changes, changes_between
 from clickrank.operators.hits import ITEM_VIEWS, PAGE_REQUESTS, Hits
 from clickrank.operators.parsing import parse_behavior_lines
 from clickrank.operators.ranking import DEFAULT_N, rank_runs, top_n
-from clickrank.operators.sql import count_views_in_sql, rank_counts_in_sql
+from clickrank.operators.sql import count_views_by_period_in_sql, rank_counts_in_sql
 from clickrank.operators.windows import (
     DEFAULT_WINDOW,
     FIRST,
@@ -58,15 +58,16 @@ def log_item_ranking_changes(
 ) -> DataFrame:
     """Count and rank the items of behavior log files in SQL, and deliver the ranking as a changelog.
 
-    The state store holds the counts of open windows and emits those that changed. Counts only grow, so a window's new
-    leaders are among its old ones and the best of the changed. With ``console``, each change is printed as well.
+    The state store holds the counts of open windows and emits those that changed. An item's windows that are released
+    together share one state row. With ``console``, each change is printed as well.
     Returns the ranking rebuilt from the written changelog.
     """
     job = StreamJob(spark, output_folder, options)
-    job.require_unchanged(size=window.size, slide=window.slide, n=n)
+    period = window.whole_slides(job.release_every())
+    job.require_unchanged(size=window.size, slide=window.slide, period=period, n=n)
     store = job.store("leaderboard")
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parse_behavior_lines)
-    counts = count_views_in_sql(job.watermarked(events, delay), window)
+    counts = count_views_by_period_in_sql(job.watermarked(events, delay), window, period)
 
     def update(changed_counts: DataFrame, draft: Version) -> None:
         challengers = materialize(rank_counts_in_sql(changed_counts, n), draft.table("challengers"))

@@ -65,7 +65,7 @@ def match_purchases(
 ) -> DataFrame:
     """Append each purchase with the buyer's views of the item in the ``lookback`` before it."""
     job = StreamJob(spark, output_folder, options)
-    matcher = PurchaseMatcher(lookback, settle_every=options.release_every or lookback)
+    matcher = PurchaseMatcher(lookback, settle_every=job.release_every() or lookback)
     job.require_unchanged(lookback=lookback, settle_every=matcher.settle_every)
     events = job.watermarked(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit), delay)
     job.append_finished("purchases", matcher.settled(events), matcher.matches)

@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.jobs.landing import LANDED, landed_places
 from clickrank.jobs.leaderboards import append_ranking, topic_events
 from clickrank.operators.hits import ITEM_VIEWS
-from clickrank.operators.parsing import parse_behavior_lines
 from clickrank.operators.ranking import DEFAULT_N
 from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
 from clickrank.sources.logs import stream_lines
-from clickrank.sources.topics import Topic, record_lines
+from clickrank.sources.topics import Topic
 from clickrank.storage.versions import Version
 from clickrank.streaming.job import BACKFILL, CATCH_UP, UNLIMITED_DELAY, StreamJob, StreamOptions
 
@@ -58,21 +58,11 @@ def publish_and_rank_items(
     )
 
     consumer = StreamJob(spark, f"{output_folder}/consumer", replace(BACKFILL, batch_limit=batch_limit))
-    records = topic.from_start().stream(spark, batch_limit)
-    append_ranking(consumer, topic_events(consumer, records, UNLIMITED_DELAY), ITEM_VIEWS, window, n)
-    consumer.append_finished(
-        "parsed",
-        parse_behavior_lines(record_lines(records)).events.select(),
-        lambda batch: batch.agg(F.count("*").alias("line_cnt")),
-    )
-    consumer.run()
+    append_ranking(consumer, topic_events(consumer, topic.from_start(), UNLIMITED_DELAY), ITEM_VIEWS, window, n).run()
 
-    read, parsed = _total_lines(receipts), _total_lines(consumer.table("parsed"))
-    quarantined = consumer.table("quarantine").count()
+    read = receipts.agg(F.sum("line_cnt")).first()[0] or 0
+    landed = landed_places(consumer.store(LANDED))
+    parsed, quarantined = landed.agg(F.count_if("is_event"), F.count_if(~F.col("is_event"))).first()
     if read != parsed + quarantined:
         raise CountMismatch(f"read {read} lines but parsed {parsed} records and quarantined {quarantined}")
     return consumer.table("ranking")
-
-
-def _total_lines(batches: DataFrame) -> int:
-    return batches.agg(F.sum("line_cnt")).first()[0] or 0

@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from clickrank.functions.epoch import interval_text
+from clickrank.functions.epoch import interval_text, millis
 from clickrank.operators.windows import SlidingWindow
 
 # The condition mentions ts so that, on a stream, it stays behind the watermark and every behavior advances time.
@@ -17,6 +18,24 @@ WHERE CASE WHEN behavior = 'pv' AND item_id IS NOT NULL THEN ts END IS NOT NULL
 GROUP BY item_id, window(ts, '{size}', '{slide}')
 """
 
+# The same counts from one group per item and period, which has a counter for each window that starts in the period.
+COUNT_VIEWS_BY_PERIOD = """
+SELECT item_id, cnt, unix_millis(period.start) + position * {slide_ms:d}L + {size_ms:d}L AS window_end_ms
+FROM (
+    SELECT item_id, period, array({counters}) AS counts
+    FROM (
+        SELECT item_id, unix_millis(ts) AS time_ms, window(ts, '{reach}', '{period}') AS period
+        FROM {events}
+        WHERE CASE WHEN behavior = 'pv' AND item_id IS NOT NULL THEN ts END IS NOT NULL
+    )
+    GROUP BY item_id, period
+)
+LATERAL VIEW posexplode(counts) AS position, cnt
+WHERE cnt > 0
+"""
+_COUNTER = "count_if(time_ms - unix_millis(period.start) BETWEEN {first_ms:d} AND {last_ms:d})"
+MAX_WINDOWS_PER_PERIOD = 64
+
 RANK_COUNTS = """
 SELECT item_id, cnt, window_end_ms, CAST(row_num AS BIGINT) AS row_num
 FROM (
@@ -45,6 +64,24 @@ def count_views_in_sql(events: DataFrame, window: SlidingWindow) -> DataFrame:
         return events.sparkSession.sql(statement)
 
 
+def count_views_by_period_in_sql(events: DataFrame, window: SlidingWindow, period: timedelta) -> DataFrame:
+    """Like ``count_views_in_sql``, but on a stream the windows of one ``period`` share a state row and close together."""
+    if window.slides_in(period) > MAX_WINDOWS_PER_PERIOD:
+        raise ValueError(f"at most {MAX_WINDOWS_PER_PERIOD} windows can be released together here")
+    size_ms, slide_ms = millis(window.size), millis(window.slide)
+    starts = range(0, millis(period), slide_ms)
+    with named_view(events.select("item_id", "behavior", "ts"), "behavior_events") as name:
+        statement = COUNT_VIEWS_BY_PERIOD.format(
+            events=name,
+            counters=", ".join(_COUNTER.format(first_ms=start, last_ms=start + size_ms - 1) for start in starts),
+            reach=interval_text(window.reach(period)),
+            period=interval_text(period),
+            size_ms=size_ms,
+            slide_ms=slide_ms,
+        )
+        return events.sparkSession.sql(statement)
+
+
 def rank_counts_in_sql(counts: DataFrame, n: int) -> DataFrame:
     """The ``n`` greatest of each window's item counts, with ``row_num``."""
     with named_view(counts, "item_counts") as name:

@@ -46,6 +46,14 @@ class SlidingWindow:
         """How many windows start within ``duration``, and at least one."""
         return max(1, duration // self.slide)
 
+    def whole_slides(self, duration: timedelta | None) -> timedelta:
+        """``duration`` rounded down to whole slides, and at least one."""
+        return self.slides_in(duration or self.slide) * self.slide
+
+    def reach(self, period: timedelta) -> timedelta:
+        """The time that the windows starting within a ``period`` of whole slides cover together."""
+        return self.size + period - self.slide
+
     def first_ending_after(self, time_ms: Column) -> Column:
         """The number of the earliest window that is still open at an instant."""
         return period_number(time_ms - millis(self.size), self.slide) + 1

@@ -1,28 +1,41 @@
 """The streaming jobs over typed events, replayed from stored tables in event-time order.
 
-Each replay lands the earlier half of the table, runs the job, lands the later half and starts the job again.
+Each replay cuts the table into stretches of event time, and starts the job again after landing each of them.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import SECOND
+from clickrank.functions.epoch import SECOND, epoch_ms
 from clickrank.jobs import leaderboards, monitors
+from clickrank.operators.hits import with_values
+from clickrank.operators.ranking import DEFAULT_N
+from clickrank.operators.sql import RANK_COUNTS
+from clickrank.operators.windows import DEFAULT_WINDOW, WINDOW_END
 from clickrank.plans import sql_parts as sql
-from clickrank.sources.replay import by_event_time, replay
+from clickrank.sources.replay import by_event_time, held_back, replay
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.storage.workspace import new_folder
-from clickrank.streaming.job import BACKFILL, CATCH_UP, RUN_TO_END, StreamOptions
+from clickrank.storage.workspace import materialize, new_folder, temporary_folder
+from clickrank.streaming.job import BACKFILL, CATCH_UP, RUN_TO_END, StreamJob, StreamOptions
 
+# State holds every window of the micro-batch at hand, so jobs that keep a row per window take shorter stretches.
+_SHORT_STRETCHES = 4
 
-def _replay_in_time_order(events: DataFrame, job: Callable[..., DataFrame], options: StreamOptions) -> DataFrame:
+
+def _replay_in_time_order(
+    events: DataFrame, job: Callable[..., DataFrame], options: StreamOptions, stretches: int = 2
+) -> DataFrame:
     spark = events.sparkSession
     output = new_folder(spark, job.__name__)
     return replay(
         events,
-        by_event_time(events),
+        by_event_time(events, stretches),
         lambda inbox, is_last: job(spark, inbox, output, options=options.ending_if(is_last)),
     )
 
@@ -46,9 +59,10 @@ SELECT * FROM {sql.board(f"(SELECT * FROM {sql.VIEWS} WHERE ts_ms - arrived_ms <
 """
 
 
-def stream_closed_item_counts(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_closed_item_counts(spark: SparkSession, data_folder: str, stretches: int = _SHORT_STRETCHES) -> DataFrame:
     """The item counts that a never-ending stream has emitted: only those of windows that event time has passed."""
-    return _replay_in_time_order(BEHAVIOR_EVENTS.read(spark, data_folder), leaderboards.count_item_events, CATCH_UP)
+    events = BEHAVIOR_EVENTS.read(spark, data_folder)
+    return _replay_in_time_order(events, leaderboards.count_item_events, CATCH_UP, stretches)
 
 
 STREAM_CLOSED_ITEM_COUNTS_SQL = f"""
@@ -56,9 +70,10 @@ SELECT item_id, window_end_ms, cnt FROM {sql.ITEM_COUNTS} WHERE window_end_ms <=
 """
 
 
-def stream_closed_top_pages(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_closed_top_pages(spark: SparkSession, data_folder: str, stretches: int = _SHORT_STRETCHES) -> DataFrame:
     """The page leaderboards that a never-ending stream has emitted, having waited a minute past each window's end."""
-    return _replay_in_time_order(ACCESS_EVENTS.read(spark, data_folder), leaderboards.rank_page_events, CATCH_UP)
+    requests = ACCESS_EVENTS.read(spark, data_folder)
+    return _replay_in_time_order(requests, leaderboards.rank_page_events, CATCH_UP, stretches)
 
 
 STREAM_CLOSED_TOP_PAGES_SQL = f"""
@@ -66,6 +81,36 @@ SELECT * FROM {sql.board(sql.REQUESTS, "url")} WHERE window_end_ms <= (SELECT ma
 """
 
 
+_READING_CUTS_MS = [epoch_ms(datetime(2024, 2, 29, 12, tzinfo=UTC)), epoch_ms(datetime(2024, 3, 1, 12, tzinfo=UTC))]
+
+
+def serve_running_sql_leaderboard(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The item leaderboard as SQL finds it after each of three deliveries, while one counting stream keeps running."""
+    events = with_values(BEHAVIOR_EVENTS.read(spark, data_folder), "ts")
+    delivery = sum(((F.unix_millis("ts") >= cut).cast("int") for cut in _READING_CUTS_MS), F.lit(1))
+    view, readings = f"item_counts_{uuid.uuid4().hex}", []
+    with temporary_folder(spark, "served-counts") as output, held_back(events, delivery) as (inbox, _, land):
+        job = StreamJob(spark, output, StreamOptions(trigger_interval=SECOND / 10))
+        arriving = job.watermarked(BEHAVIOR_EVENTS.stream(spark, inbox), leaderboards.BEHAVIOR_DELAY)
+        with leaderboards.serve_counts(job, arriving, DEFAULT_WINDOW, DEFAULT_N, view).running() as [counting]:
+            for number in range(1, len(_READING_CUTS_MS) + 2):
+                land(number)
+                counting.processAllAvailable()
+                ranking = spark.sql(RANK_COUNTS.format(counts=view, n=DEFAULT_N))
+                readings.append(materialize(ranking.withColumn("reading_no", F.lit(number))))
+    spark.catalog.dropTempView(view)
+    return reduce(DataFrame.union, readings).select("reading_no", "item_id", WINDOW_END, "cnt", "row_num")
+
+
+SERVE_RUNNING_SQL_LEADERBOARD_SQL = f"""
+WITH readings (reading_no, cut_ms) AS (VALUES (1, {_READING_CUTS_MS[0]}), (2, {_READING_CUTS_MS[1]}), (3, NULL)),
+clocks AS (
+    SELECT reading_no, max(ts_ms) AS clock_ms FROM readings JOIN {sql.BEHAVIOR} ON cut_ms IS NULL OR ts_ms < cut_ms
+    GROUP BY reading_no)
+SELECT reading_no, item_id, window_end_ms, cnt, row_num FROM clocks JOIN {sql.ITEM_BOARD} ON window_end_ms <= clock_ms
+"""
+
+
 def stream_request_flood_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """An alert for each minute in which one address requested one URL 20 times, enough to distort the ranking."""
     return _replay_in_time_order(ACCESS_EVENTS.read(spark, data_folder), monitors.alert_on_floods, RUN_TO_END)

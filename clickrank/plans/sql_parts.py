@@ -71,10 +71,11 @@ JUDGED_ACCESS_LINES = """(
 _TOPIC_LINES = """(
     SELECT DISTINCT partition_id, record_offset, appended_at, decode(record_value, 'replace') AS line
     FROM behavior_topic WHERE topic = 'hotitems')"""
+JUDGED_TOPIC_LINES = judged_behavior(_TOPIC_LINES)
 
 LOGGED_BEHAVIOR = f"(SELECT * FROM {JUDGED_BEHAVIOR_LINES} WHERE reason IS NULL)"
 LOGGED_ACCESS = f"(SELECT * FROM {JUDGED_ACCESS_LINES} WHERE reason IS NULL)"
-TOPIC_BEHAVIOR = f"(SELECT * FROM {judged_behavior(_TOPIC_LINES)} WHERE reason IS NULL)"
+TOPIC_BEHAVIOR = f"(SELECT * FROM {JUDGED_TOPIC_LINES} WHERE reason IS NULL)"
 
 
 def in_windows(rows: str, size: int = ONE_HOUR, slide: int = FIVE_MINUTES) -> str:

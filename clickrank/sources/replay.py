@@ -78,14 +78,26 @@ def replay(events: DataFrame, delivery: Column, run: Callable[[str, bool], Resul
 
     Returns the last run's result. The job is down while each delivery lands, and runs once even if there is none.
     """
+    with held_back(events, delivery) as (inbox, numbers, land):
+        for number in numbers:
+            land(number)
+            if number != numbers[-1]:
+                run(inbox, False)
+        return run(inbox, True)
+
+
+@contextmanager
+def held_back(events: DataFrame, delivery: Column) -> Iterator[tuple[str, list[int], Callable[[int], None]]]:
+    """Yield an empty folder, the numbers of the deliveries that have rows, and a function that lands one in it."""
     files = Files(events.sparkSession)
     with temporary_folder(events.sparkSession, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
         events.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(waiting)
         files.make_folder(inbox)
         numbers = files.numbers(waiting, _DELIVERY)
-        for number in numbers:
-            files.rename(f"{waiting}/{_DELIVERY}={number}", f"{inbox}/{_DELIVERY}-{number}")
-            if number != numbers[-1]:
-                run(inbox, False)
-        return run(inbox, True)
+
+        def land(number: int) -> None:
+            if number in numbers:
+                files.rename(f"{waiting}/{_DELIVERY}={number}", f"{inbox}/{_DELIVERY}-{number}")
+
+        yield inbox, numbers, land

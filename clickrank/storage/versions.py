@@ -64,6 +64,10 @@ class VersionedFolder:
         """The committed versions, oldest first."""
         return list(map(self.version, self.numbers()))
 
+    def pattern(self, table: str | None = None) -> str:
+        """A path with a wildcard that matches a table in every committed version."""
+        return _table_path(f"{self._folder}/{VERSION}=*", table)
+
     def has(self, number: int) -> bool:
         return self._files.exists(self.version(number).path)
 
@@ -81,8 +85,8 @@ class VersionedFolder:
 
     def appended(self, schema: Schema, table: str | None = None, only: Iterable[int] | None = None) -> DataFrame:
         """The rows that all versions, or ``only`` the given ones, added to a table, each with its ``version``."""
-        folders = (f"{self._folder}/{VERSION}={number}" for number in (["*"] if only is None else only))
-        paths = [path for folder in folders if self._files.any_match(path := _table_path(folder, table))]
+        candidates = [self.pattern(table)] if only is None else (self.version(number).table(table) for number in only)
+        paths = list(filter(self._files.any_match, candidates))
         return self._read(paths, StructType([*_parsed(schema), StructField(VERSION, LongType())]))
 
     def latest(self, schema: Schema, table: str | None = None) -> DataFrame:

@@ -66,6 +66,15 @@ def materialize(frame: DataFrame, path: str | None = None, compression: str | No
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` only once within a block. It keeps its lineage, so lost partitions are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Have an operator, whose first argument is a DataFrame, store its result and remove its intermediate tables."""
 

@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import StrEnum
@@ -11,9 +11,11 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickrank.functions.epoch import DAY, SECOND, interval_text, millis
 from clickrank.operators.parsing import LineParser, OnMalformed
+from clickrank.sources.tables import file_stream
 from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VERSION, Version, VersionedFolder
@@ -77,7 +79,9 @@ class StreamJob:
         self._files = Files(spark)
         self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._feeders: list[str] = []
         self._end_marker: str | None = None
+        self._unused_options = {name for name in ("release_every", "max_clock_lead") if getattr(options, name)}
 
     def identity(self) -> str:
         """A random name that lasts as long as the job's saved progress."""
@@ -90,6 +94,11 @@ class StreamJob:
         """Refuse to go on from state that was built with other ``settings``, since it would be misread."""
         require_unchanged(self.spark, self._folder, **settings)
 
+    def release_every(self) -> timedelta | None:
+        """That option, for a job that honours it. A job that never asks refuses to run with it."""
+        self._unused_options.discard("release_every")
+        return self.options.release_every
+
     def parse(self, lines: DataFrame, parser: LineParser) -> DataFrame:
         """The events in a stream of lines. The options say whether malformed ones go to the ``quarantine`` table."""
         parsed = parser(lines, strict=self.options.on_malformed == OnMalformed.FAIL)
@@ -108,6 +117,7 @@ class StreamJob:
         whose ``ts`` lies in the far future and whose other columns are null, so that it counts for nothing.
         """
         if self.options.max_clock_lead is not None:
+            self._unused_options.discard("max_clock_lead")
             ahead = _clock_lead_ms(events) > millis(self.options.max_clock_lead)
             self.append("fast_clocks", events.where(ahead))
             events = events.where(~ahead)
@@ -172,6 +182,11 @@ class StreamJob:
 
         self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
 
+    def follow(self, name: str, table: str, schema: StructType) -> DataFrame:
+        """A stream of the rows that query ``name`` commits to ``table``. A bounded run finishes that query first."""
+        self._feeders.append(name)
+        return file_stream(self.spark, None).schema(schema).parquet(self.store(name).pattern(table))
+
     def store(self, name: str) -> VersionedFolder:
         """The versioned tables that the job keeps under ``name``."""
         return VersionedFolder(self.spark, f"{self._folder}/{name}")
@@ -182,39 +197,60 @@ class StreamJob:
 
     def run(self) -> "StreamJob":
         """Run all queries for as long as the options say. If one fails, the others are stopped."""
+        followers = [name for name in self._writers if name not in self._feeders]
+        if self.options.until == RunUntil.STOPPED:
+            with self.running() as queries:
+                while not any(query.awaitTermination(1) for query in queries):
+                    pass
+            if self._feeders:
+                self._catch_up(followers)
+            return self
+
         ends = self.options.until == RunUntil.END_OF_INPUT
-        ended = self._end_marker is not None and self._files.exists(self._end_marker)
-        if ended and not ends:
-            raise ValueError(f"the input of the job in {self._folder} has ended and all its windows are closed")
-        if self._end_marker and ends and not ended:
+        self._check_can_run(ends)
+        if self._end_marker and ends and not self._has_ended():
             if self.options.batch_limit:
                 # The marker would overtake input that does not fit into the first micro-batch.
-                self._run_queries()
+                self._catch_up(self._feeders, followers)
             self._files.write_text(self._end_marker, "end of input\n")
-        self._run_queries()
+        self._catch_up(self._feeders, followers)
         return self
 
-    def _run_queries(self) -> None:
+    @contextmanager
+    def running(self) -> Iterator[list[StreamingQuery]]:
+        """Keep all queries processing their input for the length of a ``with`` block."""
+        self._check_can_run(ends=False)
+        with self._started(list(self._writers), long_running=True) as queries:
+            yield queries
+
+    def _check_can_run(self, ends: bool) -> None:
+        if self._unused_options:
+            raise ValueError(f"this job does not support {' or '.join(sorted(self._unused_options))}")
+        if not ends and self._has_ended():
+            raise ValueError(f"the input of the job in {self._folder} has ended and all its windows are closed")
+
+    def _has_ended(self) -> bool:
+        return self._end_marker is not None and self._files.exists(self._end_marker)
+
+    def _catch_up(self, *stages: Sequence[str]) -> None:
+        for names in filter(None, stages):
+            with self._started(names, long_running=False) as queries:
+                for query in queries:
+                    query.awaitTermination()
+                    self._warn_of_late_rows(query)
+
+    @contextmanager
+    def _started(self, names: Sequence[str], long_running: bool) -> Iterator[list[StreamingQuery]]:
+        interval = interval_text(self.options.trigger_interval)
+        trigger = {"processingTime": interval} if long_running else {"availableNow": True}
         with ExitStack() as running:
             queries = []
-            with stream_settings(self.spark, long_running=self.options.until == RunUntil.STOPPED):
-                for name, writer in self._writers.items():
-                    queries.append(self._start(name, writer))
+            with stream_settings(self.spark, long_running):
+                for name in names:
+                    writer = self._writers[name].trigger(**trigger)
+                    queries.append(writer.option("checkpointLocation", f"{self._folder}/progress/{name}").start())
                     running.callback(queries[-1].stop)
-            if self.options.until == RunUntil.STOPPED:
-                while not any(query.awaitTermination(1) for query in queries):
-                    pass
-                return
-            for query in queries:
-                query.awaitTermination()
-                self._warn_of_late_rows(query)
-
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        if self.options.until == RunUntil.STOPPED:
-            writer = writer.trigger(processingTime=interval_text(self.options.trigger_interval))
-        else:
-            writer = writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self._folder}/progress/{name}").start()
+            yield queries
 
     def _warn_of_late_rows(self, query: StreamingQuery) -> None:
         dropped = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import interval_text
+from clickrank.functions.epoch import interval_text, millis, period_start_ms
 from clickrank.operators.hits import Hits
 from clickrank.operators.ranking import rank_runs
 from clickrank.operators.windows import FIRST, LAST, WINDOW_END, SlidingWindow, merge_spans, per_window
@@ -32,8 +32,8 @@ class WindowCounter:
     that are open. With ``release_every``, the windows that start within one such period close together, with the last
     of them. State then holds spans instead of single windows, which makes it smaller by nearly the windows' overlap.
 
-    Events that agree in key, time and the ``identity`` columns count once. They share a state row, which goes when
-    its windows close. Unlike ``dropDuplicates``, this merges copies before the shuffle, however many there are.
+    Events that agree in key, time and the ``identity`` columns count once. Repeats are removed before the windows are
+    formed, at one state row per event, which goes when the event's last window closes.
     """
 
     hits: Hits
@@ -44,27 +44,25 @@ class WindowCounter:
     @property
     def period(self) -> timedelta:
         """The time between two releases: ``release_every`` in whole slides."""
-        return self.window.slides_in(self.release_every or self.window.slide) * self.window.slide
+        return self.window.whole_slides(self.release_every)
 
     def closed(self, events: DataFrame) -> DataFrame:
         """An append stream of spans of closed windows, each with its key and ``cnt``, from a watermarked stream."""
         window, key = self.window, self.hits.key
-        group = F.window("ts", interval_text(window.size + self.period - window.slide), interval_text(self.period))
+        group = F.window("ts", interval_text(window.reach(self.period)), interval_text(self.period))
         first = window.last_started_by(F.unix_millis("window.start"))
         last = first + (window.slides_in(self.period) - 1)
-        state_key, count = [group, key], F.col("count")
+        state_key = [group, key]
         if self.period > window.slide:
             state_key += [FIRST, LAST]
             first, last = F.greatest(FIRST, first), F.least(LAST, last)
-        if self.identity:
-            state_key += ["time_us", *self.identity]
-            count = F.lit(1).cast("bigint")
+        hits = keep_behind_watermark(events, self.hits.condition())
         return (
-            keep_behind_watermark(events, self.hits.condition())
-            .select("*", F.unix_micros("ts").alias("time_us"), *window.span())
+            (self._without_repeats(hits) if self.identity else hits)
+            .select("*", *window.span())
             .groupBy(*state_key)
             .count()
-            .select(key, first.alias(FIRST), last.alias(LAST), count.alias("cnt"))
+            .select(key, first.alias(FIRST), last.alias(LAST), F.col("count").alias("cnt"))
         )
 
     def counts(self, batch: DataFrame) -> DataFrame:
@@ -75,7 +73,14 @@ class WindowCounter:
         """The leaderboard of every window in a micro-batch of ``closed``."""
         return rank_runs(self._runs(batch), self.hits.key, self.window, n)
 
+    def _without_repeats(self, hits: DataFrame) -> DataFrame:
+        # Spark drops and forgets rows by the column whose metadata marks it as event time. For this step the mark is
+        # moved to the closing of a hit's last window, so that a late hit still reaches those that are open.
+        event_time = hits.schema["ts"].metadata
+        closes_ms = period_start_ms(F.unix_millis("ts"), self.period) + millis(self.window.reach(self.period))
+        closes_at = F.timestamp_millis(closes_ms).alias("closes_at", metadata=event_time)
+        distinct = hits.select(self.hits.key, *self.identity, F.unix_micros("ts").alias("time_us"), closes_at).distinct()
+        return distinct.select(self.hits.key, F.timestamp_micros("time_us").alias("ts", metadata=event_time))
+
     def _runs(self, spans: DataFrame) -> DataFrame:
-        if self.identity:
-            spans = spans.groupBy(self.hits.key, FIRST, LAST).agg(F.sum("cnt").alias("cnt"))
         return merge_spans(spans, [self.hits.key]) if self.period > self.window.slide else spans

@@ -1,6 +1,9 @@
 """Builders for small inputs, and plain Python versions of the results to expect."""
 
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +11,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from clickrank import RunUntil, StreamOptions
+
 START = datetime(2017, 11, 26, 1, tzinfo=UTC)
 START_S = int(START.timestamp())
 
@@ -127,6 +132,26 @@ def forget_last_commit(output, query):
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@contextmanager
+def running(spark, job):
+    """Run a job until the end of the block, and yield the future of its result."""
+    with ThreadPoolExecutor(1) as pool:
+        try:
+            yield pool.submit(job, options=StreamOptions(RunUntil.STOPPED, trigger_interval=timedelta(seconds=0.2)))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def wait_for(path, job):
+    """Wait until a running job has written ``path``."""
+    deadline = time.monotonic() + 120
+    while not path.exists():
+        assert not job.done(), job.exception()
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def rows_of(result, *columns):
     """A DataFrame's rows as a sorted list of tuples."""
     rows = (result.select(*columns) if columns else result).collect()

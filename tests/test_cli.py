@@ -1,6 +1,7 @@
 import pytest
 
 from clickrank import cli
+from clickrank.sources.topics import KafkaTopic
 from tests.support import SAMPLE, SAMPLE_VIEWS, expected_board, land_log, line, rows_of
 
 
@@ -17,6 +18,21 @@ def test_a_bad_duration_is_explained(capsys):
     assert "expected a number and one of ms, s, m, h, d" in capsys.readouterr().err
 
 
+def test_the_start_and_client_properties_reach_the_connector(spark, output, monkeypatch):
+    def refuse(topic, *_):
+        raise ConnectionError(topic.read_options())
+
+    monkeypatch.setattr(KafkaTopic, "stream", refuse)
+    flags = ["--output", output, "--start", "0:17,1:4", "--kafka", "security.protocol=SSL", "--kafka", "client.id=a=b"]
+    with pytest.raises(ConnectionError) as refusal:
+        cli.main(["ingest-topic", "--brokers", "broker.example:9092", *flags])
+    options = refusal.value.args[0]
+    assert options["startingOffsets"] == '{"hotitems": {"0": 17, "1": 4}}'
+    assert (options["kafka.security.protocol"], options["kafka.client.id"]) == ("SSL", "a=b")
+    with pytest.raises(SystemExit, match="--brokers only"):
+        cli.main(["ingest-topic", "--records", output, *flags])
+
+
 def test_logs_are_published_and_ranked(spark, inbox, output, tmp_path):
     land_log(inbox, [line(*fields) for fields in SAMPLE])
     topic = ["--records", str(tmp_path / "topic"), "--topic", "clicks", "--show", "0"]

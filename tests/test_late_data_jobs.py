@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from clickrank.functions.epoch import epoch_ms
+from clickrank.functions.epoch import HOUR, epoch_ms
 from clickrank.jobs.corrections import publish_boards, read_boards, repair_boards
 from clickrank.jobs.late_events import count_pages_keeping_late
 from clickrank.jobs.leaderboards import count_item_events
@@ -19,7 +19,7 @@ from clickrank.plans.late_data import (
 )
 from clickrank.sources.replay import by_arrival_date, replay
 from clickrank.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from clickrank.streaming.job import RUN_TO_END
+from clickrank.streaming.job import RUN_TO_END, StreamOptions
 from tests.support import (
     SAMPLE,
     SAMPLE_VIEWS,
@@ -66,6 +66,18 @@ def test_the_sql_changelog_retracts_outdated_rows_and_repeats_nothing_after_a_cr
     assert rows_of(ranking, *ENTRY) == expected_board(SAMPLE_VIEWS)
 
 
+def test_windows_that_the_sql_changelog_releases_together_share_a_state_row(spark, inbox, output):
+    def run():
+        ranking = log_item_ranking_changes(spark, inbox, output, options=StreamOptions(release_every=HOUR))
+        state = spark.read.format("statestore").load(f"{output}/progress/leaderboard")
+        return rows_of(ranking, *ENTRY), rows_of(state, "key.item_id")
+
+    land_log(inbox, [line(1, 0), line(1, 900)])
+    assert run() == (expected_board([(1, 0), (1, 900)]), [(1,), (1,)])
+    land_log(inbox, [line(2, 3600, "buy")])
+    assert run() == (expected_board([(1, 0), (1, 900)]), [(1,)])
+
+
 def test_a_retried_delivery_writes_no_change_twice(spark, inbox, output):
     land(inbox, "behavior_events", [event(*fields) for fields in SAMPLE[:11]])
     keep_item_leaderboard(spark, inbox, output)

@@ -1,16 +1,15 @@
 """When windows close, what late events do, and how the leaderboard jobs survive stops and crashes."""
 
 import random
-import time
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickrank import OnMalformed, RunUntil, SlidingWindow, StreamOptions
+from clickrank import OnMalformed, SlidingWindow, StreamOptions
 from clickrank.functions.epoch import HOUR, MINUTE, SECOND
 from clickrank.jobs import leaderboards
 from clickrank.jobs.leaderboards import (
@@ -21,6 +20,7 @@ from clickrank.jobs.leaderboards import (
     rank_topic_items,
     report_top_items,
 )
+from clickrank.jobs.live import keep_item_leaderboard
 from clickrank.plans.event_streams import top_items_restart
 from clickrank.sources.topics import FolderTopic
 from clickrank.streaming.job import RUN_TO_END, UNLIMITED_DELAY
@@ -37,6 +37,8 @@ from tests.support import (
     ms,
     record,
     rows_of,
+    running,
+    wait_for,
     window_ends,
 )
 
@@ -45,8 +47,8 @@ def land_events(inbox, *events):
     land(inbox, "behavior_events", [event(*fields) for fields in events])
 
 
-def state(spark, output, query):
-    return spark.read.format("statestore").load(f"{output}/progress/{query}")
+def state(spark, output, query, operator=0):
+    return spark.read.format("statestore").load(f"{output}/progress/{query}", operatorId=operator)
 
 
 def test_a_purchase_closes_windows_and_their_state_is_dropped(spark, inbox, output):
@@ -178,23 +180,43 @@ def test_retries_count_once_and_are_forgotten_with_their_last_window(spark, inbo
     land(inbox, "behavior_topic", [record(2, retry), record(3, late), record(4, tick)])
     counts = rows_of(run(), "item_id", "window_end_ms", "cnt")
     assert counts == expected_counts([(1, 0)]) + [(2, ms(end), 1) for end in range(900, 3601, 300)]
-    assert state(spark, output, "ranking").isEmpty()
+    assert state(spark, output, "ranking").isEmpty() and state(spark, output, "ranking", operator=1).isEmpty()
+
+
+@pytest.mark.parametrize("drop_retries, state_rows", [(False, [12]), (True, [12, 1000])])
+def test_views_of_one_item_share_their_windows_state(spark, inbox, output, drop_retries, state_rows):
+    run = partial(rank_topic_items, spark, FolderTopic(inbox), output, drop_retries=drop_retries)
+    records = [record(user, line(1, 0, user=user)) for user in range(1000)]
+    land(inbox, "behavior_topic", records)
+    run()
+    operators = range(len(list(Path(output, "progress", "ranking", "state").iterdir())))
+    assert [state(spark, output, "ranking", operator).count() for operator in operators] == state_rows
+    land(inbox, "behavior_topic", records[::2])
+    assert rows_of(run(options=RUN_TO_END), "cnt") == [(1000,)] * 12
+
+
+def test_log_files_are_ranked_in_sql_while_the_job_runs(spark, inbox, output):
+    land_log(inbox, [line(1, 0), line(2, 300)])
+    with running(spark, partial(rank_logged_items, spark, inbox, output, view="running_counts")) as job:
+        wait_for(Path(output, "counts", "version=1"), job)
+        assert rows_of(spark.read.parquet(f"{output}/ranking"), "item_id", "window_end_ms") == [(1, ms(300))]
+        assert rows_of(spark.sql("SELECT * FROM running_counts")) == [(1, ms(300), 1)]
+        assert not job.done()
+
+
+def test_an_option_that_a_job_would_ignore_is_refused(spark, inbox, output):
+    with pytest.raises(ValueError, match="does not support max_clock_lead or release_every"):
+        keep_item_leaderboard(spark, inbox, output, options=StreamOptions(release_every=HOUR, max_clock_lead=MINUTE))
 
 
 def test_a_never_ending_job_publishes_as_files_land(spark, inbox, output, tmp_path):
-    options = StreamOptions(RunUntil.STOPPED, trigger_interval=SECOND / 5)
     delivery = tmp_path / "delivery"
     delivery.mkdir()
     land_events(delivery, (1, 0), (2, 300))
-    with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(rank_item_events, spark, inbox, output, options=options)
+    with running(spark, partial(rank_item_events, spark, inbox, output)) as job:
         delivery.rename(Path(inbox) / "delivery")
-        deadline = time.monotonic() + 120
-        while not (Path(output, "ranking", "version=1").exists() or job.done() or time.monotonic() > deadline):
-            time.sleep(0.2)
-        for query in spark.streams.active:
-            query.stop()
-        assert rows_of(job.result()) == [(ms(300), 1, 1, 1)]
+        wait_for(Path(output, "ranking", "version=1"), job)
+    assert rows_of(job.result()) == [(ms(300), 1, 1, 1)]
 
 
 def test_jobs_close_windows_whatever_the_session_says_and_leave_its_settings_alone(spark, inbox, output):
