@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.epoch import HOUR, period_number
+from clickrank.functions.epoch import HOUR, period_number, utc_date
 from clickrank.operators.hits import BUY, CART, FAVOUR, VIEW, with_values
 from clickrank.operators.joins import lookup_stored
 from clickrank.operators.ranking import DEFAULT_N, top_n
@@ -47,6 +47,22 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """For each UTC date on which users were first active, how many of them were active ``day_no`` days later.
+
+    Events are reduced to one row per user and date before the shuffle, so the busiest account costs a row a day.
+    """
+    days = with_values(events, "user_id", "ts").select("user_id", utc_date(F.unix_millis("ts")).alias("date")).distinct()
+    return (
+        days.withColumn("cohort_date", F.min("date").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_date", F.datediff("date", "cohort_date").alias("day_no"))
+        .agg(F.count("*").alias("active_cnt"))
+        .withColumn("cohort_cnt", F.max("active_cnt").over(Window.partitionBy("cohort_date")))
+        .select("cohort_date", "day_no", "cohort_cnt", "active_cnt")
+        .withColumn("retained_share", F.col("active_cnt") / F.col("cohort_cnt"))
+    )
+
+
 def viewed_together(views: DataFrame, n: int = DEFAULT_N, max_basket: int = 50, min_users: int = 2) -> DataFrame:
     """For each item, the ``n`` others that the most users viewed within the same clock hour.
 

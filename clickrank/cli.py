@@ -15,6 +15,7 @@ from clickrank.functions.epoch import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from clickrank.jobs import (
     backfill,
     corrections,
+    history,
     incremental,
     ingest,
     late_events,
@@ -53,6 +54,7 @@ JOBS: list[Callable[..., Any]] = [
     rejects.quarantine_folder,
     strict_load.load_folder_strictly,
     incremental.add_folder_to_counts,
+    history.roll_up_counts,
     leaderboards.count_item_events,
     leaderboards.rank_item_events,
     leaderboards.rank_page_events,
@@ -118,6 +120,9 @@ _FLAGS = {
     "min_share": ("--min-share", float, "least share of an hour's requests to be listed"),
     "lookback": ("--lookback", duration, "how long before a purchase a view counts"),
     "cutoff": ("--cutoff", datetime.fromisoformat, "end of the training data, in UTC unless it has an offset"),
+    "as_of": ("--as-of", datetime.fromisoformat, "time of this run, from which ages are measured"),
+    "hourly_after": ("--hourly-after", duration, "age at which counts are merged into hours"),
+    "daily_after": ("--daily-after", duration, "age at which counts are merged into days"),
     "end_time": ("--end-time", datetime.fromisoformat, "stop at the first record stored at or after this time"),
     "fallback": ("--fallback", takeover.Fallback, "where a partition without a position starts: earliest or latest"),
 }

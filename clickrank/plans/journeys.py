@@ -104,3 +104,20 @@ reached(user_id, origin_id) AS (
 SELECT *, count(*) OVER (PARTITION BY lead_user_id) AS account_cnt
 FROM (SELECT user_id, min(origin_id) AS lead_user_id FROM reached GROUP BY user_id)
 """
+
+
+def user_retention_cohorts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How many of each day's new users are active on each later day, to see whether the traffic comes back."""
+    return shoppers.retention_cohorts(BEHAVIOR_EVENTS.read(spark, data_folder))
+
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH days AS (
+    SELECT DISTINCT user_id, {sql.date_of("ts_ms")} AS active_on FROM {sql.BEHAVIOR}
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+users AS (SELECT user_id, min(active_on) AS cohort_date FROM days GROUP BY user_id),
+cohorts AS (SELECT cohort_date, count(*) AS cohort_cnt FROM users GROUP BY cohort_date)
+SELECT cohort_date, CAST(active_on - cohort_date AS INTEGER) AS day_no, cohort_cnt, count(*) AS active_cnt,
+       count(*) / cohort_cnt AS retained_share
+FROM days JOIN users USING (user_id) JOIN cohorts USING (cohort_date) GROUP BY cohort_date, day_no, cohort_cnt
+"""

@@ -1,11 +1,19 @@
 """How rankings and traffic change over time."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.analyses import trends
+from clickrank.functions.epoch import DAY, epoch_ms
+from clickrank.jobs import history
 from clickrank.operators.ranking import leaderboard
 from clickrank.plans import sql_parts as sql
-from clickrank.sources.tables import read_requests, read_views
+from clickrank.sources.tables import BEHAVIOR_EVENTS, read_requests, read_views
+from clickrank.storage.workspace import new_folder
+
+_FIRST_ROLL_UP = datetime(2024, 3, 2, tzinfo=UTC)
 
 
 def decayed_item_popularity(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -94,3 +102,21 @@ LEFT JOIN {sql.counted(sql.in_windows(sql.REQUESTS), "url")} hours
     ON hours.url = slots.url AND hours.window_end_ms = slot_start_ms
 WHERE slots.cnt >= 5 AND 12 * slots.cnt >= 5 * prior_cnt
 """
+
+
+def roll_up_count_history(spark: SparkSession, data_folder: str, first_run: datetime = _FIRST_ROLL_UP) -> DataFrame:
+    """The item counts after two nightly runs: by five minutes for the last day, by hour before, and then by day."""
+    events, output = BEHAVIOR_EVENTS.read(spark, data_folder), new_folder(spark, "count-history")
+    arrived = F.col("arrived_at") < F.timestamp_millis(F.lit(epoch_ms(first_run)))
+    history.roll_up_counts(events.where(arrived), output, first_run)
+    return history.roll_up_counts(events.where(~arrived), output, first_run + DAY)
+
+
+ROLL_UP_COUNT_HISTORY_SQL = f"""
+SELECT item_id, CAST(floor(ts_ms / (period_min * 60000)) AS BIGINT) * period_min * 60000 AS period_start_ms, period_min,
+       count(*) AS cnt
+FROM (SELECT *, CASE WHEN ts_ms >= {epoch_ms(_FIRST_ROLL_UP)} THEN 5
+                     WHEN ts_ms >= {epoch_ms(_FIRST_ROLL_UP - DAY)} THEN 60 ELSE 1440 END AS period_min
+      FROM {sql.VIEWS})
+GROUP BY ALL
+"""

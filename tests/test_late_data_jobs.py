@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from clickrank.functions.epoch import HOUR, epoch_ms
 from clickrank.jobs.corrections import publish_boards, read_boards, repair_boards
+from clickrank.jobs.history import roll_up_counts
 from clickrank.jobs.late_events import count_pages_keeping_late
 from clickrank.jobs.leaderboards import count_item_events
 from clickrank.jobs.live import keep_item_leaderboard, keep_page_leaderboard, log_item_ranking_changes
@@ -23,6 +24,7 @@ from clickrank.streaming.job import RUN_TO_END, StreamOptions
 from tests.support import (
     SAMPLE,
     SAMPLE_VIEWS,
+    at,
     event,
     expected_board,
     forget_last_commit,
@@ -188,3 +190,15 @@ def test_a_repair_merges_its_corrections_and_a_second_one_changes_nothing(spark,
     files = sorted(Path(output).rglob("*"))
     assert rows_of(repair_boards(events, output)) == corrections
     assert sorted(Path(output).rglob("*")) == files
+
+
+def test_a_roll_up_takes_late_views_and_rewrites_only_the_dates_that_change(spark, output):
+    def run(day, *times):
+        events = frame(spark, "behavior_events", [event(1, seconds) for seconds in times])
+        return rows_of(roll_up_counts(events, output, at(day * DAY_S)), "period_start_ms", "period_min", "cnt")
+
+    first = run(9, 0, DAY_S, 8 * DAY_S, 8 * DAY_S + 300)
+    assert [row[1:] for row in first] == [(1440, 1), (1440, 1), (5, 1), (5, 1)]
+    expected = [(ms(-3600), 1440, 2), (ms(DAY_S - 3600), 1440, 1), (ms(8 * DAY_S), 60, 2)]
+    assert run(10, 7200) == run(10, 7200) == expected
+    assert len(list(Path(output, f"version={ms(10 * DAY_S)}", "table=counts").glob("part=*"))) == 2
