@@ -114,7 +114,7 @@ class VersionedFolder:
         delivery thus leaves a large part unwritten, while a part never has more than logarithmically many pieces.
         """
         index, absorbed = self._index(table), {}
-        for number, row_cnt in rows.groupBy(part).count().collect():
+        for number, row_cnt in rows.select(part.alias(PART)).groupBy(PART).count().collect():
             pieces, absorbed[number] = index.setdefault(number, []), []
             while pieces and pieces[-1].row_cnt <= 2 * row_cnt:
                 absorbed[number].append(pieces.pop())
