@@ -52,9 +52,10 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
 
     Events are reduced to one row per user and date before the shuffle, so the busiest account costs a row a day.
     """
-    days = with_values(events, "user_id", "ts").select("user_id", utc_date(F.unix_millis("ts")).alias("date")).distinct()
+    days = with_values(events, "user_id", "ts").select("user_id", utc_date(F.unix_millis("ts")).alias("date"))
     return (
-        days.withColumn("cohort_date", F.min("date").over(Window.partitionBy("user_id")))
+        days.distinct()
+        .withColumn("cohort_date", F.min("date").over(Window.partitionBy("user_id")))
         .groupBy("cohort_date", F.datediff("date", "cohort_date").alias("day_no"))
         .agg(F.count("*").alias("active_cnt"))
         .withColumn("cohort_cnt", F.max("active_cnt").over(Window.partitionBy("cohort_date")))

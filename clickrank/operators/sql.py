@@ -65,7 +65,7 @@ def count_views_in_sql(events: DataFrame, window: SlidingWindow) -> DataFrame:
 
 
 def count_views_by_period_in_sql(events: DataFrame, window: SlidingWindow, period: timedelta) -> DataFrame:
-    """Like ``count_views_in_sql``, but on a stream the windows of one ``period`` share a state row and close together."""
+    """Like ``count_views_in_sql``, but a stream's windows of one ``period`` share a state row and close together."""
     if window.slides_in(period) > MAX_WINDOWS_PER_PERIOD:
         raise ValueError(f"at most {MAX_WINDOWS_PER_PERIOD} windows can be released together here")
     size_ms, slide_ms = millis(window.size), millis(window.slide)

@@ -1,5 +1,6 @@
 """Running the streaming queries of one job against one output folder."""
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -26,7 +27,7 @@ logger = logging.getLogger(__name__)
 # A delay longer than the span of all four-digit years: nothing is late, and only the end of the input closes windows.
 UNLIMITED_DELAY = 10_000 * 366 * DAY
 
-_END_OF_TIME_MS = 3 * millis(UNLIMITED_DELAY)
+_END_MARKER = json.dumps({"ts": 3 * (UNLIMITED_DELAY // SECOND)})
 
 
 class RunUntil(StrEnum):
@@ -80,7 +81,7 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._feeders: list[str] = []
-        self._end_marker: str | None = None
+        self._markers: str | None = None
         self._unused_options = {name for name in ("release_every", "max_clock_lead") if getattr(options, name)}
 
     def identity(self) -> str:
@@ -121,11 +122,10 @@ class StreamJob:
             ahead = _clock_lead_ms(events) > millis(self.options.max_clock_lead)
             self.append("fast_clocks", events.where(ahead))
             events = events.where(~ahead)
-        folder = f"{self._folder}/progress/end-of-input"
-        self._files.make_folder(folder)
-        self._end_marker = f"{folder}/marker"
-        marker = self.spark.readStream.text(folder).select(F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias("ts"))
-        return events.unionByName(marker, allowMissingColumns=True)
+        self._markers = f"{self._folder}/progress/end-of-input"
+        self._files.make_folder(self._markers)
+        # The marker is read as data. Made of constants, it would be optimized away in a batch with nothing else.
+        return events.union(self.spark.readStream.schema(events.schema).json(self._markers))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append a stream's rows to a Parquet table."""
@@ -208,11 +208,12 @@ class StreamJob:
 
         ends = self.options.until == RunUntil.END_OF_INPUT
         self._check_can_run(ends)
-        if self._end_marker and ends and not self._has_ended():
+        if self._markers and ends:
             if self.options.batch_limit:
                 # The marker would overtake input that does not fit into the first micro-batch.
                 self._catch_up(self._feeders, followers)
-            self._files.write_text(self._end_marker, "end of input\n")
+            # Each run sends its own, in case an earlier one failed after reading its marker but before closing.
+            self._files.write_text(f"{self._markers}/{uuid.uuid4().hex}", _END_MARKER)
         self._catch_up(self._feeders, followers)
         return self
 
@@ -230,7 +231,7 @@ class StreamJob:
             raise ValueError(f"the input of the job in {self._folder} has ended and all its windows are closed")
 
     def _has_ended(self) -> bool:
-        return self._end_marker is not None and self._files.exists(self._end_marker)
+        return self._markers is not None and bool(self._files.names(self._markers))
 
     def _catch_up(self, *stages: Sequence[str]) -> None:
         for names in filter(None, stages):

@@ -115,6 +115,12 @@ def test_the_replayed_restart_falls_between_written_and_open_windows(spark, tmp_
     assert 0 < written[0] < written[1]
 
 
+def test_the_end_of_the_input_closes_windows_when_nothing_new_has_landed(spark, inbox, output):
+    land_events(inbox, (1, 0))
+    count_item_events(spark, inbox, output)
+    assert rows_of(count_item_events(spark, inbox, output, options=RUN_TO_END)) == expected_counts([(1, 0)])
+
+
 def test_the_end_of_the_input_waits_for_every_micro_batch(spark, inbox, output):
     hits = [(1, 9000), (2, 10), (1, 20)]
     for hit in hits:
