@@ -17,7 +17,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +27,7 @@ from pyspark.sql.types import StructType
 from clickrank.llm.columns import or_empty
 from clickrank.llm.transfers import Transfer, cheapest_transfers
 from clickrank.operators.joins import lookup_stored
+from clickrank.sources.logs import literal_paths
 from clickrank.storage.workspace import materialize, scratch_space
 
 _MANIFEST = "shard int, file string, n_rows long, n_bytes long"
@@ -139,8 +139,7 @@ class ShardedTable:
         )
 
     def _read(self, files: list[str]) -> DataFrame:
-        literal_paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files)
-        return self.spark.read.schema(self.schema).parquet(*literal_paths)
+        return self.spark.read.schema(self.schema).parquet(*literal_paths(files))
 
     def _read_with(self, facts: Sequence[tuple], schema: str) -> DataFrame:
         """The rows of the files that ``facts`` name first, each joined with the facts of its file."""

@@ -123,7 +123,7 @@ def _upper_levels(fingerprints: DataFrame, simhash: SimHash) -> tuple[DataFrame,
     rows = fingerprints.withColumns({"rank": F.col("fingerprint"), "node": F.lit(0).cast("long"), "full": F.lit(True)})
     for shift in GRAY_SHIFTS:
         rows = rows.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
-    pairs = fingerprints.sparkSession.sql("SELECT 0L AS left, 0L AS right")
+    pairs = fingerprints.sparkSession.range(0, 1, numPartitions=1).select("id", "id").toDF("left", "right")
 
     for free_bits in range(64 - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
         child = F.when(F.col("full"), F.col("rank").bitwiseAND(-1 << free_bits)).otherwise(F.col("node"))
