@@ -57,13 +57,10 @@ def drop_exact_duplicates(
 
 def _groups(docs: DataFrame, carried: Column, keep: Keep, normalise: Callable[[Column], Column]) -> DataFrame:
     preference = F.col("doc_id") if Keep(keep) == Keep.SMALLEST_ID else F.bitwise_not("doc_id")
-    rows = docs.select(
-        "doc_id",
-        nulls_last(preference).alias("preference"),
-        normalise(or_empty()).cast("binary").alias("content"),
-        carried.alias("carried"),
-    )
-    runs = materialize(_sorted_runs(rows))
+    content = normalise(or_empty()).cast("binary")
+    ranges = Ranges.sampled(docs, F.struct(*_range_key(content, preference)))
+    rows = docs.select("doc_id", content.alias("content"), carried.alias("carried"))
+    runs = materialize(_sorted_runs(rows.select("*", *_range_key(F.col("content"), preference)), ranges))
 
     same_text = Window.partitionBy("end_content")
     joined_up = (
@@ -87,12 +84,17 @@ def _groups(docs: DataFrame, carried: Column, keep: Keep, normalise: Callable[[C
     )
 
 
-def _sorted_runs(rows: DataFrame) -> DataFrame:
+def _range_key(content: Column, preference: Column) -> list[Column]:
+    return [
+        F.substring(content, 1, _HEAD_BYTES).alias("head"),
+        F.sha2(content, 256).alias("text_sha256"),
+        nulls_last(preference).alias("preference"),
+    ]
+
+
+def _sorted_runs(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """Number the runs of equal ``content`` in each range. Only a range's first and last row keep their content."""
-    rows = rows.withColumns({"head": F.substring("content", 1, _HEAD_BYTES), "text_sha256": F.sha2("content", 256)})
     key = F.struct("head", "text_sha256", "preference")
-    ranges = Ranges.sampled(rows, key)
-
     in_order = Window.partitionBy("range").orderBy("head", "text_sha256", "content", "preference")
     at_an_end = F.lag(F.lit(False), default=True).over(in_order) | F.lead(F.lit(False), default=True).over(in_order)
     compared = (

@@ -27,7 +27,7 @@ class Ranges:
 
     @classmethod
     def sampled(cls, rows: DataFrame, key: Column) -> "Ranges":
-        """One range per shuffle partition, each with about the same number of ``rows``."""
+        """One range per shuffle partition, each with about as many ``rows``. Only the sample's keys are computed."""
         count = max(shuffle_partitions(rows.sparkSession), 2)
         wanted = min(count * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
         sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(key.alias("key")).limit(2 * wanted)
