@@ -1,7 +1,10 @@
 """What tokenizers share, and an adapter for the vocabularies of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Callable
+from functools import cached_property
+from itertools import compress
 from typing import Protocol
 
 import numpy as np
@@ -16,6 +19,11 @@ TOKENIZER_SLICE_BYTES = 2 * BATCH_BYTES
 _MEMO_BYTES = 12 << 20
 _NEW_WORD_BYTES = 256 << 10
 _ID_LISTS = pa.list_(pa.int32())
+# The Latin, Greek and Cyrillic letters, none of which is normalised together with its neighbour.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# Punctuation that starts a new piece after a letter. The bar is left out, since special tokens contain it.
+_ENDS_LETTERS = np.isin(np.arange(256), list(string.punctuation.replace("|", "").encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Tokenizer(Protocol):
@@ -65,35 +73,51 @@ class LibraryTokenizer:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(list(map(self._ids, texts.to_pylist())), _ID_LISTS)
+        return pa.array([self._ids(text.decode(errors="replace")) for text in texts.to_pylist()], _ID_LISTS)
 
-    def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class LowerCaseWordTokenizer(LibraryTokenizer):
-    """The same ids several times faster, for files that fold case, drop white space and split letters from punctuation.
+    """The same ids many times faster, for files that mark word ends, drop white space and split off punctuation.
 
-    Such a tokenizer treats a word alike wherever it stands, so the library is asked about each distinct word once.
+    Such a tokenizer treats a word alike wherever it stands, so the library is asked about each distinct word once. A
+    run of plain letters is one piece. It is spelled as the library spells each letter, and goes straight to the model.
     """
 
     def __init__(self, path: str):
         super().__init__(path)
         self._memo = WordMemo()
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        pieces = {letter: split(normalise(letter)) for letter in _PLAIN_LETTERS}
+        self._letters = frozenset(letter for letter in pieces if len(pieces[letter]) == 1)
+        self._spellings = {ord(letter): pieces[letter][0][0] for letter in self._letters} | {ord(" "): " "}
+        if not (word_end := self._tokenizer.model.end_of_word_suffix):
+            raise ValueError(f"{path} does not mark the ends of words")
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        self._ends_word = np.array([token.endswith(word_end) for token in tokens])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(texts)
         data = np.frombuffer(data.tobytes().replace(b"\n", b" "), np.uint8)
-        before, after = data[:-1], data[1:]
         starts_word = data == ord(" ")
-        starts_word[1:] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
+        marks = 1 + np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_ENDS_LETTERS), bool))
+        starts_word[marks] = _IS_LETTER[data[marks - 1]]
         return self._memo.encode(data, bounds, starts_word, self._encode_words)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        # Normalising and splitting would only lower-case a run of ASCII letters, so that goes straight to the model.
-        tokenize = self._tokenizer.model.tokenize
-        ids = [
-            [token.id for token in tokenize(word.lower().decode())] if word.isalpha() else self._ids(word)
-            for word in map(bytes.lstrip, words.to_pylist())
-        ]
-        return pa.array(ids, _ID_LISTS)
+    def _encode_words(self, spaced: pa.Array) -> pa.ListArray:
+        words = [word.lstrip().decode("utf-8", "replace") for word in spaced.to_numpy(zero_copy_only=False)]
+        is_plain = np.array([bool(word) and self._letters.issuperset(word) for word in words])
+        spelled = " ".join(compress(words, is_plain)).translate(self._spellings)
+        ids = np.array(self._model_alone.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, np.int32)
+        plain = list_array(ids, np.append(0, 1 + np.flatnonzero(self._ends_word[ids])))
+        others = pa.array(list(map(self._ids, compress(words, ~is_plain))), _ID_LISTS)
+        original_order = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(original_order)
+
+    @cached_property
+    def _model_alone(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+        return tokenizer

@@ -43,6 +43,11 @@ def test_tokenising_by_word_equals_tokenising_whole_texts(library, tokenizer, te
     assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_character_of_the_first_alphabets_is_spelled_as_the_library_does(library, tokenizer):
+    text = " ".join(f"a{chr(point) * 2}b Σ{chr(point)}" for point in range(0x600))
+    assert tokenizer.encode(pa.array([text.encode()])).to_pylist() == [with_end(library, text)[:-1].tolist()]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 200), min_size=1, max_size=7), st.integers(3, 5))
 def test_no_code_within_the_length_limit_is_shorter(counts, max_bits):
