@@ -72,6 +72,12 @@ class LibraryTokenizer:
         self._tokenizer = tokenizers.Tokenizer.from_file(path)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        # The library's word cache outlives its model, so a reused worker would gain one with every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return pa.array([self._ids(text.decode(errors="replace")) for text in texts.to_pylist()], _ID_LISTS)
 
