@@ -2,7 +2,7 @@
 
 A shard is an ordered list of Parquet files, recorded in a manifest. A minimum-cost flow says how many bytes each old
 shard gives to each new one, and each transfer takes one contiguous block of the old shard. A file inside a block is
-just listed under its new shard. Only the files in which a block ends are rewritten, and texts are never shuffled.
+just listed under its new shard. Only the files in which a block ends are rewritten, and that needs no shuffle.
 
 The plan is made from one entry per file, as Spark's own file listing is. Old files are neither changed nor removed.
 
@@ -79,7 +79,8 @@ class ShardedTable:
         for entry in self.files:
             places.append((entry.file, entry.shard, filled[entry.shard]))
             filled[entry.shard] += entry.n_rows
-        rows = self._read_with(places, "file string, shard int, first_slot long")
+        places = _frame(self.spark, places, "file string, shard int, first_slot long")
+        rows = lookup_stored(_located(self._read([entry.file for entry in self.files])), places, ["file"])
         return rows.select("shard", (F.col("first_slot") + F.col("row_index")).alias("slot"), "doc")
 
     def reshard(
@@ -108,7 +109,9 @@ class ShardedTable:
             shard_column += "_"
         with scratch_space(self.spark, "row-sizes"):
             blocks = self._first_rows(cut_files).groupBy("file").agg(F.sort_array(F.collect_list("block"))).collect()
-        rows = self._read_with(blocks, "file string, blocks array<struct<first_row: long, shard: int>>")
+        # There is at most one cut file per transfer, so this plan grows with the shards and not with the data.
+        plan = F.broadcast(_frame(self.spark, blocks, "file string, blocks array<struct<first_row: long, shard: int>>"))
+        rows = _located(self._read([file for file, _ in blocks])).join(plan, "file")
         begun = F.filter("blocks", lambda block: block["first_row"] <= F.col("row_index"))
         shard = F.element_at(begun, -1)["shard"].alias(shard_column)
         rows.select("doc.*", shard).write.partitionBy(shard_column).parquet(folder)
@@ -141,11 +144,6 @@ class ShardedTable:
     def _read(self, files: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*literal_paths(files))
 
-    def _read_with(self, facts: Sequence[tuple], schema: str) -> DataFrame:
-        """The rows of the files that ``facts`` name first, each joined with the facts of its file."""
-        rows = _located(self._read([file for file, *_ in facts]))
-        return lookup_stored(rows, _frame(self.spark, facts, schema), ["file"])
-
 
 def row_size(text: Column) -> Column:
     return F.octet_length(or_empty(text)).cast("long") + 1
