@@ -24,16 +24,19 @@ SELECT item_id, cnt, unix_millis(period.start) + position * {slide_ms:d}L + {siz
 FROM (
     SELECT item_id, period, array({counters}) AS counts
     FROM (
-        SELECT item_id, unix_millis(ts) AS time_ms, window(ts, '{reach}', '{period}') AS period
-        FROM {events}
-        WHERE CASE WHEN behavior = 'pv' AND item_id IS NOT NULL THEN ts END IS NOT NULL
+        SELECT item_id, period, unix_millis(ts) - unix_millis(period.start) AS offset_ms
+        FROM (
+            SELECT item_id, ts, window(ts, '{reach}', '{period}') AS period
+            FROM {events}
+            WHERE CASE WHEN behavior = 'pv' AND item_id IS NOT NULL THEN ts END IS NOT NULL
+        )
     )
     GROUP BY item_id, period
 )
 LATERAL VIEW posexplode(counts) AS position, cnt
 WHERE cnt > 0
 """
-_COUNTER = "count_if(time_ms - unix_millis(period.start) BETWEEN {first_ms:d} AND {last_ms:d})"
+_COUNTER = "count_if(offset_ms BETWEEN {first_ms:d} AND {last_ms:d})"
 MAX_WINDOWS_PER_PERIOD = 64
 
 RANK_COUNTS = """

@@ -80,7 +80,8 @@ class WindowCounter:
         closes_ms = period_start_ms(F.unix_millis("ts"), self.period) + millis(self.window.reach(self.period))
         closes_at = F.timestamp_millis(closes_ms).alias("closes_at", metadata=event_time)
         identities = hits.select(self.hits.key, *self.identity, F.unix_micros("ts").alias("time_us"), closes_at)
-        return identities.distinct().select(self.hits.key, F.timestamp_micros("time_us").alias("ts", metadata=event_time))
+        ts = F.timestamp_micros("time_us").alias("ts", metadata=event_time)
+        return identities.distinct().select(self.hits.key, ts)
 
     def _runs(self, spans: DataFrame) -> DataFrame:
         return merge_spans(spans, [self.hits.key]) if self.period > self.window.slide else spans
