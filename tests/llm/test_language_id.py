@@ -79,6 +79,12 @@ def test_small_models_reject_other_languages_and_noise(spark, stored_docs, corpu
     assert_keeps(drop_unidentified(docs, models), docs, native)
 
 
+def test_limits_do_not_depend_on_the_order_or_partitioning_of_the_rows(stored_docs):
+    layouts = stored_docs.repartition(1), stored_docs.repartition(7, "doc_id").sortWithinPartitions(F.desc("text"))
+    one, other = (train_language_models(docs).limits for docs in layouts)
+    assert one == other and len(one) == 4
+
+
 def test_odd_rows_and_tied_languages(odd_docs):
     models = train_language_models(odd_docs.withColumn("lang", F.explode(F.lit(["b", "a", None]))))
     assert bag(identify_languages(odd_docs, models), "doc_id", "lang_pred", "score") == Counter(
