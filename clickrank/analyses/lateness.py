@@ -12,7 +12,7 @@ from clickrank.operators.hits import Hits, with_values
 from clickrank.operators.joins import lookup
 from clickrank.operators.ordered import max_before
 from clickrank.operators.windows import DEFAULT_WINDOW, FIRST, LAST, SlidingWindow
-from clickrank.storage.workspace import materialize
+from clickrank.storage.workspace import materialize, stores_only_result
 
 CANDIDATE_DELAYS = tuple(seconds * SECOND for seconds in (0, 10, 60, 300, 3600))
 
@@ -20,12 +20,14 @@ _CHUNK_LINES = 100_000
 _CHUNK_MICROSECONDS = 10_000_000
 
 
+@stores_only_result
 def order_audit(events: DataFrame, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per ``file_name``, the events that lie behind an event with a smaller ``line_no``, and by how much at most.
 
     ``missed_window_cnt`` counts the events for which that earlier line had already closed a window.
     """
-    timed = events.select("file_name", "line_no", F.unix_millis("ts").alias("time_ms"))
+    # The times are needed twice, and are far smaller than the lines that they are parsed from.
+    timed = materialize(events.select("file_name", "line_no", F.unix_millis("ts").alias("time_ms")))
     chunk = floor_div(F.col("line_no"), _CHUNK_LINES)
     lag_ms = F.greatest(F.col("clock_ms") - F.col("time_ms"), F.lit(0))
     return (

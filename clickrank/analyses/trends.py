@@ -81,7 +81,7 @@ def peak_windows(events: DataFrame, key: str, window: SlidingWindow = DEFAULT_WI
             F.sum(F.col(LAST) - F.col(FIRST) + 1).alias("window_cnt"),
         )
     )
-    return events.groupBy(key).agg(F.count("*").alias("event_cnt")).join(peaks, key)
+    return spans.groupBy(key).agg(F.sum("cnt").alias("event_cnt")).join(peaks, key)
 
 
 def traffic_spikes(

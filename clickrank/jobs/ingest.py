@@ -37,5 +37,6 @@ def _ingest_files(
 ) -> DataFrame:
     job = StreamJob(spark, output_folder, options)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parser)
-    job.append("events", dated(events), partition_by=["event_date"])
+    # Otherwise every task would write a file for the date of each straggler. Adaptive execution splits busy dates.
+    job.append("events", dated(events).hint("rebalance", "event_date"), partition_by=["event_date"])
     return job.run().table("events")
