@@ -33,7 +33,7 @@ from clickrank.operators.parsing import OnMalformed, parse_access_lines, parse_b
 from clickrank.operators.windows import DEFAULT_WINDOW, SlidingWindow
 from clickrank.plans import catalog
 from clickrank.session import session_builder
-from clickrank.sources.tables import BEHAVIOR_EVENTS, OFFSET_COMMITS
+from clickrank.sources.tables import ACCOUNT_BANS, BEHAVIOR_EVENTS, OFFSET_COMMITS
 from clickrank.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic
 from clickrank.streaming.job import CATCH_UP, RunUntil, StreamOptions
 
@@ -73,6 +73,7 @@ JOBS: list[Callable[..., Any]] = [
     scoring.run_cart_prediction,
     scoring.run_recommender,
     scoring.run_gaming_detection,
+    scoring.run_burst_review,
     catalog.query,
 ]
 
@@ -196,7 +197,7 @@ def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
             _add_malformed_flag(command)
         case "parser":
             add("--kind", choices=_PARSERS, required=True, help="format of the log")
-        case "events" | "commits":
+        case "events" | "commits" | "bans":
             add(f"--{parameter.name}", required=True, help=f"Parquet table of {parameter.name}")
         case "name":
             add("name", choices=catalog.QUERIES, metavar="name", help="one of the queries below")
@@ -236,6 +237,8 @@ def _value(name: str, arguments: argparse.Namespace, spark: SparkSession) -> Any
             return _PARSERS[arguments.kind]
         case "events":
             return spark.read.schema(BEHAVIOR_EVENTS.schema).parquet(arguments.events)
+        case "bans":
+            return spark.read.schema(ACCOUNT_BANS.schema).parquet(arguments.bans)
         case "commits":
             return spark.read.schema(OFFSET_COMMITS.schema).parquet(arguments.commits)
         case _:

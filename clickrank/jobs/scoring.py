@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from clickrank.models.bursts import review_quality, score_bursts
 from clickrank.models.carts import predict_purchases, prediction_quality
 from clickrank.models.forecast import forecast_quality, forecast_views
 from clickrank.models.gaming import score_entries, suspicion_summary
@@ -54,6 +55,11 @@ def run_gaming_detection(
     return _run(ITEM_VIEWS.of(events), partial(score_entries, window=window, n=n), suspicion_summary, output_folder)
 
 
+def run_burst_review(events: DataFrame, bans: DataFrame, output_folder: str, cutoff: datetime) -> ModelRun:
+    """Score the bursts of views from the cutoff on for manipulation, and report how well later bans agree."""
+    return _run(ITEM_VIEWS.of(events), partial(score_bursts, bans=bans, cutoff=cutoff), review_quality, output_folder)
+
+
 def _run(events: DataFrame, predict: Step, evaluate: Step, output_folder: str) -> ModelRun:
     store = VersionedFolder(events.sparkSession, output_folder)
     with scratch_space(events.sparkSession, "model"), store.commit() as draft:

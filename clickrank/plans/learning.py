@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.jobs import scoring
 from clickrank.models import rhythms
-from clickrank.sources.tables import BEHAVIOR_EVENTS, read_views
+from clickrank.sources.tables import ACCOUNT_BANS, BEHAVIOR_EVENTS, MARKET_EVENTS, read_views
 from clickrank.storage.workspace import new_folder
 
 DEFAULT_CUTOFF = datetime(2024, 3, 2, tzinfo=UTC)
@@ -39,3 +39,9 @@ def detect_leaderboard_gaming(spark: SparkSession, data_folder: str) -> DataFram
     """Every leaderboard entry, scored for signs of reloading or coordinated accounts."""
     events = BEHAVIOR_EVENTS.read(spark, data_folder)
     return scoring.run_gaming_detection(events, new_folder(spark, "gaming")).predictions
+
+
+def review_market_bursts(spark: SparkSession, data_folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The marketplace's bursts of views, scored for rings and reloading by a model learned from earlier bans."""
+    events, bans = MARKET_EVENTS.read(spark, data_folder), ACCOUNT_BANS.read(spark, data_folder)
+    return scoring.run_burst_review(events, bans, new_folder(spark, "bursts"), cutoff).predictions

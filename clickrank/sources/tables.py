@@ -48,6 +48,8 @@ BEHAVIOR_EVENTS = Table(
     "behavior_events",
     "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts TIMESTAMP, arrived_at TIMESTAMP",
 )
+MARKET_EVENTS = Table("market_events", BEHAVIOR_EVENTS.schema)
+ACCOUNT_BANS = Table("account_bans", "ban_id BIGINT, user_id BIGINT, banned_at TIMESTAMP")
 ACCESS_EVENTS = Table(
     "access_events",
     "ip STRING, user_id STRING, ts TIMESTAMP, http_method STRING, url STRING, arrived_at TIMESTAMP",

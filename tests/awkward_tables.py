@@ -103,6 +103,8 @@ def write_awkward_tables(folder):
             (_time(dice).replace(tzinfo=None), 1, dice.choice(["view", "view", "View", None]), props)
             for props in _PROPS * 8
         ],
+        "market_events": _behavior_events(dice),
+        "account_bans": [(number, user, _time(dice)) for number, user in enumerate([1, 1, None, 99, 2**63 - 1])],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -56,7 +56,9 @@ SCHEMAS = {
         }
     ),
     "events": pa.schema({"ts": pa.timestamp("us"), "user_id": _LONG, "event_type": _TEXT, "props": _TEXT}),
+    "account_bans": pa.schema({"ban_id": _LONG, "user_id": _LONG, "banned_at": _INSTANT}),
 }
+SCHEMAS["market_events"] = SCHEMAS["behavior_events"]
 
 # A short log with a repeat viewer, both sides of a window's border, a tie at the fifth place and other behaviors.
 SAMPLE = [
