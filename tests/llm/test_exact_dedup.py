@@ -44,6 +44,15 @@ def test_large_groups_and_shared_beginnings_are_spread_by_one_native_shuffle(spa
     assert stored[0].groupBy("range").count().agg(F.max("count")).first()[0] < len(rows) / 5
 
 
+def test_a_large_input_gets_more_ranges_than_the_session_has_shuffle_partitions(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda runs: stored.append(materialize(runs)) or stored[0])
+    docs = spark.range(0, 3000, numPartitions=30).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    assert bag(find_exact_duplicates(docs)) == expected_groups(docs.collect(), min)
+    sizes = [size for _, size in stored[0].groupBy("range").count().collect()]
+    assert len(sizes) == 30 and max(sizes) < 200
+
+
 def test_no_rows(no_docs):
     assert find_exact_duplicates(no_docs).collect() == []
 

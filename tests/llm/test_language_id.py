@@ -79,6 +79,18 @@ def test_small_models_reject_other_languages_and_noise(spark, stored_docs, corpu
     assert_keeps(drop_unidentified(docs, models), docs, native)
 
 
+@pytest.mark.parametrize("max_grams", [1000, 3000])
+def test_a_language_of_equally_rare_grams_outlasts_the_bound(spark, max_grams):
+    # The ideographs are drawn at random for the test, so that no n-gram occurs twice.
+    ideographs = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x9FFF), k=3000)))
+    rows = [(1, ideographs, "wide"), (2, "the cat sat on the mat", "narrow")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = train_language_models(docs, max_grams=max_grams)
+    assert bag(identify_languages(docs, models), "doc_id", "lang_pred") == {(1, "wide"): 1, (2, "narrow"): 1}
+    assert models.models["narrow"].size == len(set(grams_of(rows[1][1], 4)))
+    assert 0.95 * max_grams < sum(model.size for model in models.models.values()) <= max_grams
+
+
 def test_limits_do_not_depend_on_the_order_or_partitioning_of_the_rows(stored_docs):
     layouts = stored_docs.repartition(1), stored_docs.repartition(7, "doc_id").sortWithinPartitions(F.desc("text"))
     one, other = (train_language_models(docs).limits for docs in layouts)
