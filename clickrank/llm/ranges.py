@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType
 
 _SAMPLES_PER_RANGE = 50
 _MAX_SAMPLES = 500_000
+# Every task is sent the splitters, so an input asks for at most this many ranges. Beyond that they grow, and spill.
+_MAX_RANGES_FOR_INPUT = 50_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -27,10 +29,16 @@ class Ranges:
 
     @classmethod
     def sampled(cls, rows: DataFrame, key: Column) -> "Ranges":
-        """One range per shuffle partition, each with about as many ``rows``. Only the sample's keys are computed."""
-        count = max(shuffle_partitions(rows.sparkSession), 2)
+        """Ranges with about as many ``rows`` each. Only the sample's keys are computed.
+
+        There is one per partition of ``rows``, or per shuffle partition if those are more, so that a larger input gets
+        more ranges and not larger ones.
+        """
+        partitions = rows.select((F.spark_partition_id() + 1).alias("number"))
+        total, last_partition = partitions.agg(F.count("*"), F.max("number")).first()
+        count = max(min(last_partition or 0, _MAX_RANGES_FOR_INPUT), shuffle_partitions(rows.sparkSession), 2)
         wanted = min(count * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
-        sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(key.alias("key")).limit(2 * wanted)
+        sample = rows.sample(wanted / max(total, wanted), seed=0).select(key.alias("key")).limit(2 * wanted)
         evenly_spaced = F.transform(
             F.sequence(F.lit(1), F.lit(count - 1)),
             lambda number: F.get("keys", (number / count * F.size("keys")).cast("int")),
