@@ -78,13 +78,14 @@ class _HashArray(NamedTuple):
 
 
 class KneserNey:
-    """A model of one language, from the counts of its distinct longest n-grams.
+    """A model of one language, from the counts of its ``size`` distinct longest n-grams.
 
     Shorter n-grams count the distinct symbols that precede them. Every order keeps two sorted hash arrays: the
     discounted share of each n-gram, and the weight that each context leaves to the order below.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.size = len(grams)
         self._orders: list[tuple[_HashArray, _HashArray]] = []
         for suffixes in _suffixes(grams):
             counts = np.bincount(suffixes.of_longer, counts)
