@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.batches import map_values
 from clickrank.llm.columns import utf8, whole_row
+from clickrank.llm.passages import stream_words
 from clickrank.llm.suffix_automaton import WindowAutomaton
 from clickrank.storage.workspace import materialize
 
 _NORMALISED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_MASKED = bytes(byte if byte == ord(" ") else ord("x") for byte in range(256))
 _WORD = re.compile(rb"[^ ]+")
 _FINDINGS = "struct<n_words: long, spans: array<struct<start: long, end: long>>, item_ids: array<string>, rest: binary>"
 
@@ -96,15 +98,15 @@ def _item_blocks(benchmark: DataFrame, limits: Limits) -> Iterator[list[tuple[st
 
 def _add_findings(automaton: WindowAutomaton, so_far: dict) -> tuple:
     normalised = so_far["text"].translate(_NORMALISED)
-    words = normalised.split()
     hits = [(span["start"], span["end"]) for span in so_far["spans"] or ()]
     item_sets = {frozenset(so_far["item_ids"] or ())}
-    for start, end, item_ids in automaton.occurrences(words):
+    for start, end, item_ids in automaton.occurrences(stream_words(normalised)):
         hits.append((start, end))
         item_sets.add(item_ids)
     spans = _united(hits)
     rest = _without(so_far["text"], normalised, spans) if spans else None
-    return len(words), spans, sorted(set().union(*item_sets) - {None}), rest
+    n_words = (b" " + normalised).translate(_MASKED).count(b" x")
+    return n_words, spans, sorted(set().union(*item_sets) - {None}), rest
 
 
 def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -118,6 +120,7 @@ def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _without(text: bytes, normalised: bytes, spans: list[tuple[int, int]]) -> bytes:
-    places = [word.span() for word in _WORD.finditer(normalised)]
+    outer_words = {number for start, end in spans for number in (start, end - 1)}
+    places = {number: word.span() for number, word in enumerate(_WORD.finditer(normalised)) if number in outer_words}
     edges = [0, *(edge for start, end in spans for edge in (places[start][0], places[end - 1][1])), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

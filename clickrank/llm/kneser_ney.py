@@ -1,14 +1,16 @@
 """Character n-grams of batches of texts, and interpolated Kneser-Ney models over them (Chen and Goodman, 1998)."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 from clickrank.llm.batches import bounds_of
+from clickrank.llm.passages import passages
 
 # Roughly the number of letters in Unicode, over which the probability of unseen ones is spread.
 ALPHABET_SIZE = 1 << 17
@@ -35,7 +37,17 @@ class GramReader:
     def __init__(self, order: int):
         self.order = order
 
-    def read(self, texts: Sequence[bytes]) -> Grams:
+    def read_passages(self, texts: Sequence[bytes]) -> Iterator[Grams]:
+        """The same n-grams as ``read`` gives, in steps that each hold one passage of every text."""
+        contexts = np.full((len(texts), self.order - 1), _BORDER, np.uint32)
+        for parts in zip_longest(*map(passages, texts), fillvalue=b""):
+            yield (grams := self.read(parts, contexts))
+            has_letters = grams.lengths > 0
+            last_grams = grams.sequence[np.cumsum(grams.lengths)[has_letters] - 1]
+            contexts[has_letters] = grams.distinct[last_grams, 1:]
+
+    def read(self, texts: Sequence[bytes], contexts: np.ndarray | int = _BORDER) -> Grams:
+        """The n-grams of ``texts``, each of which follows the symbols in its row of ``contexts``."""
         lead = np.arange(self.order - 1)
         padded = [" " * len(lead) + text.decode(errors="replace") + " " for text in texts]
         starts = bounds_of(list(map(len, padded)))[:-1]
@@ -44,6 +56,7 @@ class GramReader:
         wanted = is_letter | np.roll(is_letter, 1)
         lengths = np.add.reduceat(wanted, starts, dtype=np.int64)
         wanted[starts[:, None] + lead] = True
+        symbols[starts[:, None] + lead] = contexts
 
         symbols = np.pad(symbols[wanted], (0, self.order), constant_values=_BORDER)
         windows = np.lib.stride_tricks.sliding_window_view(symbols, self.order)[:-1]
@@ -110,14 +123,24 @@ class KneserNey:
         return [model._probabilities(by_order) for model in models]
 
 
-def cross_entropies(models: Sequence[KneserNey], grams: Grams) -> np.ndarray:
-    """Bits per symbol, with a row for each text and a column for each model. Zero for a text without letters."""
+def cross_entropies(models: Sequence[KneserNey], steps: Iterable[Grams]) -> tuple[np.ndarray, np.ndarray]:
+    """The bits per symbol of texts that are read in ``steps``, and their numbers of symbols.
+
+    The bits have a row for each text and a column for each model. They are zero for a text without letters.
+    """
+    bits = lengths = 0
+    for grams in steps:
+        bits, lengths = bits + _total_bits(models, grams), lengths + grams.lengths
+    return bits / np.maximum(lengths, 1)[:, None], lengths
+
+
+def _total_bits(models: Sequence[KneserNey], grams: Grams) -> np.ndarray:
     has_letters = grams.lengths > 0
     starts = bounds_of(grams.lengths)[:-1][has_letters]
     bits = np.zeros((len(grams.lengths), len(models)))
     for column, probabilities in enumerate(KneserNey.probabilities(models, grams.distinct)):
         bits[has_letters, column] = -np.add.reduceat(np.log2(probabilities).take(grams.sequence), starts)
-    return bits / np.maximum(grams.lengths, 1)[:, None]
+    return bits
 
 
 class _Suffixes(NamedTuple):

@@ -11,7 +11,7 @@ Equal fingerprints enter the index once, and tasks return spanning links, so no
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from clickrank.llm.batches import map_values
 from clickrank.llm.columns import nulls_last, utf8, whole_row
 from clickrank.llm.gray_index import GRAY_SHIFTS, GrayIndex
+from clickrank.llm.passages import stream_words
 from clickrank.llm.ranges import shuffle_partitions
 from clickrank.operators.graphs import connected_components
 from clickrank.operators.joins import lookup, lookup_stored
 from clickrank.storage.workspace import materialize, stores_only_result
 
 _BITS_PER_LEVEL = 4
+_VOTES_PER_STEP = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,14 @@ class SimHash:
 
         Words are split at ASCII white space after lower-casing A-Z. Too few words form one shingle; none give zero.
         """
-        words = text.lower().split()
-        shingles = zip(*(words[start:] for start in range(min(self.shingle_words, len(words)))))
+        words = stream_words(text.lower())
+        first = list(islice(words, self.shingle_words))
+        shingles = zip(*(islice(copy, start, None) for start, copy in enumerate(tee(chain(first, words), len(first)))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(self.seed)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.int64)
+        for start in range(0, len(hashes), _VOTES_PER_STEP):
+            bits = np.unpackbits(hashes[start : start + _VOTES_PER_STEP].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

@@ -2,7 +2,7 @@
 
 import sys
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 
 class WindowAutomaton:
@@ -28,7 +28,7 @@ class WindowAutomaton:
             self._windows[state] = self._windows[self._link[state]] + here
         self._shortest = [windows[0][0] if windows else sys.maxsize for windows in self._windows]
 
-    def occurrences(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, frozenset]]:
+    def occurrences(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, frozenset]]:
         """The start, the end and the items' labels of every occurrence of a window."""
         moves, link, length, shortest = self._moves, self._link, self._length, self._shortest
         state = matched = 0

@@ -44,12 +44,14 @@ def stored_docs(spark, corpus_folder):
     return queries.DOCUMENTS.read(spark, corpus_folder)
 
 
+@pytest.mark.parametrize("passage_bytes", [1, 100])
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_cross_entropy_is_that_of_the_textbook_formula(order):
+def test_cross_entropy_is_that_of_the_textbook_formula(order, passage_bytes, monkeypatch):
+    monkeypatch.setattr("clickrank.llm.passages.PASSAGE_BYTES", passage_bytes)
     texts = ["the cat", "...", "A zebra, 東京!", "t", ""]
     counts = Counter(gram for text in TRAINING for gram in grams_of(text, order))
     bits = [[-math.log2(textbook_probability(gram, counts)) for gram in grams_of(text, order)] for text in texts]
-    found = cross_entropies([fitted(order)], GramReader(order).read([text.encode() for text in texts]))
+    found, _ = cross_entropies([fitted(order)], GramReader(order).read_passages([text.encode() for text in texts]))
     assert found[:, 0].tolist() == pytest.approx([sum(each) / max(len(each), 1) for each in bits])
 
 
