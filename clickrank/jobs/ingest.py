@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.jobs.landing import LANDED, dated, land_stream, landed_events
+from clickrank.jobs.landing import LANDED, by_date, land_stream, landed_events
 from clickrank.operators.parsing import LineParser, parse_access_lines, parse_behavior_lines
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.topics import Topic
@@ -37,6 +37,5 @@ def _ingest_files(
 ) -> DataFrame:
     job = StreamJob(spark, output_folder, options)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parser)
-    # Otherwise every task would write a file for the date of each straggler. Adaptive execution splits busy dates.
-    job.append("events", dated(events).hint("rebalance", "event_date"), partition_by=["event_date"])
+    job.append("events", by_date(events), partition_by=["event_date"])
     return job.run().table("events")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clickrank.analyses.lateness import order_audit
 from clickrank.analyses.trends import peak_windows
-from clickrank.jobs.ingest import ingest_behavior_files
+from clickrank.jobs.ingest import ingest_behavior_files, ingest_topic
 from clickrank.sources.tables import read_views
-from tests.support import land_log, line, rows_of
+from clickrank.sources.topics import FolderTopic
+from tests.support import land, land_log, line, record, rows_of
 
 
 def test_peak_windows_scan_the_events_once(spark, shop_data, capsys):
@@ -43,3 +44,17 @@ def test_stragglers_share_a_file_and_a_busy_day_is_split(spark, inbox, output, f
     assert ingest_behavior_files(session, inbox, output).count() == 8008
     quiet, busy = (len(list(day.glob("*.parquet"))) for day in sorted(Path(output, "events").glob("event_date=*")))
     assert quiet == 1 and (busy > 1) == busy_day_is_split
+
+
+@pytest.mark.parametrize("file_size, busy_day_is_split", [("64m", False), ("4k", True)])
+def test_a_topic_lands_in_files_of_the_same_shape(spark, inbox, output, file_size, busy_day_is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", file_size)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for partition in range(8):
+        lines = [line(partition, -7200), *(line(1000 * partition + item, item) for item in range(1000))]
+        land(inbox, "behavior_topic", [record(*numbered, partition=partition) for numbered in enumerate(lines)])
+    assert ingest_topic(session, FolderTopic(inbox), output).count() == 8008
+    days = sorted(Path(output, "landed").glob("version=0/table=events/event_date=*"))
+    quiet, busy = (len(list(day.glob("*.parquet"))) for day in days)
+    assert quiet == 1 and (busy > 1) == busy_day_is_split
