@@ -9,14 +9,12 @@ nor bursts are compared pair by pair.
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.analyses.trends import traffic_spikes
 from clickrank.functions.epoch import HOUR, epoch_ms, millis, period_start_ms
+from clickrank.models.logistic import fit_probability
 from clickrank.operators.hits import with_values
 from clickrank.operators.joins import lookup
 from clickrank.operators.ordered import neighbours
@@ -114,6 +112,4 @@ def _scored(bursts: DataFrame, training: DataFrame) -> DataFrame:
     known_cnt, banned_cnt = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if banned_cnt in (0, known_cnt):
         return bursts.withColumn("score", F.lit((banned_cnt + 1) / (known_cnt + 2)))
-    assembler = VectorAssembler(inputCols=SIGNALS, outputCol="features")
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5).fit(assembler.transform(training))
-    return model.transform(assembler.transform(bursts)).withColumn("score", vector_to_array("probability")[1])
+    return bursts.withColumn("score", fit_probability(training, SIGNALS, "label"))

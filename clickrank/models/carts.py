@@ -2,13 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.epoch import HOUR, epoch_ms, millis, period_number
+from clickrank.models.logistic import fit_probability
 from clickrank.operators.hits import BUY, CART, FAVOUR, with_values
 from clickrank.operators.joins import lookup
 from clickrank.operators.ordered import count_in_range
@@ -39,11 +37,8 @@ def predict_purchases(events: DataFrame, cutoff: datetime, horizon: timedelta =
         carts = _with_rate(carts, history, "user_id", prior=base_rate)
         features = {f"{key}_odds": _log_odds(F.col(f"{key}_rate")) for key in ("category_id", "item_id", "user_id")}
         features["interest"] = F.col("favoured").cast("double")
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        carts = assembler.transform(materialize(carts.withColumns(features)))
-        training = carts.where("known").withColumn("label", F.col("bought").cast("double"))
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5).fit(training)
-        scored = model.transform(carts).withColumn("score", vector_to_array("probability")[1])
+        carts = materialize(carts.withColumns(features))
+        scored = carts.withColumn("score", fit_probability(carts.where("known"), list(features), "bought"))
     else:
         scored = carts.withColumn("score", base_rate)
     return scored.where(F.col("cart_ms") >= epoch_ms(cutoff)).select("user_id", "item_id", "cart_ms", "bought", "score")

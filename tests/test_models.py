@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickrank import ITEM_VIEWS
@@ -13,6 +14,7 @@ from clickrank.jobs import scoring
 from clickrank.models.carts import predict_purchases
 from clickrank.models.forecast import forecast_views
 from clickrank.models.gaming import score_entries
+from clickrank.models.logistic import fit_probability
 from clickrank.models.recommend import recommend
 from clickrank.models.rhythms import cluster_rhythms
 from clickrank.plans import learning
@@ -80,6 +82,14 @@ CART_OUTCOMES = f"""
     AND ts_ms >= {CUTOFF_MS} ORDER BY ALL"""
 
 
+def test_probabilities_are_learned_in_a_session_that_has_observed_a_query(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    rows = session.range(200).selectExpr("double(id % 2) AS odd", "id < if(id % 2 = 1, 160, 40) AS outcome")
+    scores = rows.select("odd", fit_probability(rows, ["odd"], "outcome")).distinct()
+    assert dict(scores.collect()) == pytest.approx({0: 0.2, 1: 0.8}, abs=0.01)
+
+
 def test_cart_scores_rank_purchases_without_seeing_the_future(events, shop_data, output):
     predictions, quality = scoring.run_cart_prediction(events, output, CUTOFF)
     rows = rows_of(predictions)
