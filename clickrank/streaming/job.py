@@ -50,7 +50,7 @@ class StreamOptions:
     batch_limit: int | None = None
     """The most files, or Kafka records, in a micro-batch."""
     release_every: timedelta | None = None
-    """Close windows in groups about this far apart. That takes far less state, which suits a backlog."""
+    """Close windows in groups about this far apart. They then share their state, which suits a backlog."""
     max_clock_lead: timedelta | None = None
     """Set aside events dated more than this after their arrival, since one such event could close every window."""
     trigger_interval: timedelta = 30 * SECOND

@@ -11,6 +11,7 @@ from clickrank.functions.epoch import interval_text, millis, period_start_ms
 from clickrank.operators.hits import Hits
 from clickrank.operators.ranking import rank_runs
 from clickrank.operators.windows import FIRST, LAST, WINDOW_END, SlidingWindow, merge_spans, per_window
+from clickrank.streaming.bundles import BUNDLE, bundle, unbundle
 
 
 def keep_behind_watermark(events: DataFrame, condition: Column) -> DataFrame:
@@ -28,9 +29,9 @@ class WindowCounter:
     ``closed`` is the streaming half. All counts of a window leave it in the same micro-batch, so ``counts`` and
     ``ranking`` finish that batch with the ordinary batch operators, and no window's keys are ever collected in one row.
 
-    By default there is one state row per key and open window, and a late event still counts in those of its windows
-    that are open. With ``release_every``, the windows that start within one such period close together, with the last
-    of them. State then holds spans instead of single windows, which makes it smaller by nearly the windows' overlap.
+    By default each open window holds the counts of its keys in bundles, and a late event still counts in those of its
+    windows that are open. With ``release_every``, the windows that start within one such period close together, with
+    the last of them. State then holds one row per key and span, which is not repeated for each window.
 
     Events that agree in key, time and the ``identity`` columns count once. Repeats are removed before the windows are
     formed, at one state row per event, which goes when the event's last window closes.
@@ -47,7 +48,7 @@ class WindowCounter:
         return self.window.whole_slides(self.release_every)
 
     def closed(self, events: DataFrame) -> DataFrame:
-        """An append stream of spans of closed windows, each with its key and ``cnt``, from a watermarked stream."""
+        """An append stream of what the closed windows of a watermarked stream held, for ``counts`` or ``ranking``."""
         window, key = self.window, self.hits.key
         group = F.window("ts", interval_text(window.reach(self.period)), interval_text(self.period))
         first = window.last_started_by(F.unix_millis("window.start"))
@@ -57,6 +58,13 @@ class WindowCounter:
             state_key += [FIRST, LAST]
             first, last = F.greatest(FIRST, first), F.least(LAST, last)
         hits = keep_behind_watermark(events, self.hits.condition())
+        if self._is_bundled:
+            return (
+                bundle(hits.select(key, "ts", *window.span()), shared=[FIRST, LAST])
+                .groupBy(group, FIRST, LAST, BUNDLE)
+                .agg(F.count("*").alias("copies"))
+                .select(F.struct(FIRST, LAST).alias("span"), BUNDLE, "copies", first.alias("number"))
+            )
         return (
             (self._without_repeats(hits) if self.identity else hits)
             .select("*", *window.span())
@@ -73,6 +81,11 @@ class WindowCounter:
         """The leaderboard of every window in a micro-batch of ``closed``."""
         return rank_runs(self._runs(batch), self.hits.key, self.window, n)
 
+    @property
+    def _is_bundled(self) -> bool:
+        # Removing repeats shuffles the hits, after which they cannot be bundled.
+        return self.period == self.window.slide and not self.identity
+
     def _without_repeats(self, hits: DataFrame) -> DataFrame:
         # Spark drops and forgets rows by the column whose metadata marks it as event time. For this step the mark is
         # moved to the closing of a hit's last window, so that a late hit still reaches those that are open.
@@ -83,5 +96,16 @@ class WindowCounter:
         ts = F.timestamp_micros("time_us").alias("ts", metadata=event_time)
         return identities.distinct().select(self.hits.key, ts)
 
-    def _runs(self, spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, [self.hits.key]) if self.period > self.window.slide else spans
+    def _runs(self, batch: DataFrame) -> DataFrame:
+        if self._is_bundled:
+            return merge_spans(_bundled_spans(batch), [self.hits.key])
+        return merge_spans(batch, [self.hits.key]) if self.period > self.window.slide else batch
+
+
+def _bundled_spans(batch: DataFrame) -> DataFrame:
+    """Each key's spans, from opening a bundle once for all those of its windows that closed in this micro-batch.
+
+    A late copy of a bundle reaches only the later windows, so those with equally many ``copies`` are consecutive.
+    """
+    bundles = batch.groupBy("span", BUNDLE, "copies").agg(F.min("number").alias(FIRST), F.max("number").alias(LAST))
+    return unbundle(bundles.drop("span")).withColumn("cnt", F.col("cnt") * F.col("copies")).drop("copies")

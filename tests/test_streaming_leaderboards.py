@@ -233,3 +233,18 @@ def test_jobs_close_windows_whatever_the_session_says_and_leave_its_settings_alo
     land_events(inbox, (1, 0))
     assert rows_of(count_item_events(session, inbox, output, options=RUN_TO_END)) == expected_counts([(1, 0)])
     assert session.conf.getAll == before
+
+
+def test_thousands_of_items_take_two_state_rows_per_window(spark, inbox, output):
+    hits = [(item, item % 300) for item in range(3000)]
+    land_events(inbox, *hits)
+    count_item_events(spark, inbox, output)
+    assert state(spark, output, "counts").count() == 2 * 12
+    assert rows_of(count_item_events(spark, inbox, output, options=RUN_TO_END)) == expected_counts(hits)
+
+
+def test_a_late_copy_of_a_delivery_counts_again_in_its_open_windows_only(spark, inbox, output):
+    for is_last in (False, True):
+        land_events(inbox, (1, 0), (1, 1), (2, 700, "buy"))
+        counts = count_item_events(spark, inbox, output, options=RUN_TO_END.ending_if(is_last))
+    assert rows_of(counts) == [(1, ms(end), 2 if end < 700 else 4) for end in range(300, 3601, 300)]
