@@ -174,7 +174,7 @@ def serve_counts(job: StreamJob, events: DataFrame, window: SlidingWindow, n: in
         finished = materialize(counter.counts(batch), draft.path)
         if not rankings.has(draft.number):
             with rankings.commit(draft.number) as ranking:
-                rank_counts_in_sql(finished, n).write.parquet(ranking.path)
+                rank_counts_in_sql(finished, n, stored=True).write.parquet(ranking.path)
 
     @cache
     def expose_folder() -> None:

@@ -48,6 +48,23 @@ FROM (
 WHERE row_num <= {n:d}
 """
 
+# The counts that fewer than n others beat in their window, so that the rest need not be sorted. This reads a stored
+# table twice: a histogram first gives the lowest such count, in one row per window however many items there are.
+CONTENDERS = """(
+    SELECT /*+ BROADCAST(cuts) */ item_id, cnt, window_end_ms
+    FROM {counts}
+    JOIN (
+        SELECT window_end_ms, min(cnt) AS lowest_cnt
+        FROM (
+            SELECT *, sum(item_cnt) OVER (PARTITION BY window_end_ms ORDER BY cnt DESC) - item_cnt AS better_cnt
+            FROM (SELECT window_end_ms, cnt, count(*) AS item_cnt FROM {counts} GROUP BY window_end_ms, cnt)
+        )
+        WHERE better_cnt < {n:d}
+        GROUP BY window_end_ms
+    ) AS cuts USING (window_end_ms)
+    WHERE cnt >= lowest_cnt
+)"""
+
 
 @contextmanager
 def named_view(frame: DataFrame, label: str) -> Iterator[str]:
@@ -85,7 +102,8 @@ def count_views_by_period_in_sql(events: DataFrame, window: SlidingWindow, perio
         return events.sparkSession.sql(statement)
 
 
-def rank_counts_in_sql(counts: DataFrame, n: int) -> DataFrame:
-    """The ``n`` greatest of each window's item counts, with ``row_num``."""
+def rank_counts_in_sql(counts: DataFrame, n: int, stored: bool = False) -> DataFrame:
+    """The ``n`` greatest of each window's item counts, with ``row_num``. ``stored`` counts are cheap to read twice."""
     with named_view(counts, "item_counts") as name:
-        return counts.sparkSession.sql(RANK_COUNTS.format(counts=name, n=n))
+        candidates = CONTENDERS.format(counts=name, n=n) if stored else name
+        return counts.sparkSession.sql(RANK_COUNTS.format(counts=candidates, n=n))

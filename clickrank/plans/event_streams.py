@@ -16,7 +16,7 @@ from clickrank.functions.epoch import SECOND, epoch_ms
 from clickrank.jobs import leaderboards, monitors
 from clickrank.operators.hits import with_values
 from clickrank.operators.ranking import DEFAULT_N
-from clickrank.operators.sql import RANK_COUNTS
+from clickrank.operators.sql import CONTENDERS, RANK_COUNTS
 from clickrank.operators.windows import DEFAULT_WINDOW, WINDOW_END
 from clickrank.plans import sql_parts as sql
 from clickrank.sources.replay import by_event_time, held_back, replay
@@ -89,6 +89,7 @@ def serve_running_sql_leaderboard(spark: SparkSession, data_folder: str) -> Data
     events = with_values(BEHAVIOR_EVENTS.read(spark, data_folder), "ts")
     delivery = sum(((F.unix_millis("ts") >= cut).cast("int") for cut in _READING_CUTS_MS), F.lit(1))
     view, readings = f"item_counts_{uuid.uuid4().hex}", []
+    contenders = CONTENDERS.format(counts=view, n=DEFAULT_N)
     with temporary_folder(spark, "served-counts") as output, held_back(events, delivery) as (inbox, _, land):
         job = StreamJob(spark, output, StreamOptions(trigger_interval=SECOND / 10))
         arriving = job.watermarked(BEHAVIOR_EVENTS.stream(spark, inbox), leaderboards.BEHAVIOR_DELAY)
@@ -96,7 +97,7 @@ def serve_running_sql_leaderboard(spark: SparkSession, data_folder: str) -> Data
             for number in range(1, len(_READING_CUTS_MS) + 2):
                 land(number)
                 counting.processAllAvailable()
-                ranking = spark.sql(RANK_COUNTS.format(counts=view, n=DEFAULT_N))
+                ranking = spark.sql(RANK_COUNTS.format(counts=contenders, n=DEFAULT_N))
                 readings.append(materialize(ranking.withColumn("reading_no", F.lit(number))))
     spark.catalog.dropTempView(view)
     return reduce(DataFrame.union, readings).select("reading_no", "item_id", WINDOW_END, "cnt", "row_num")
