@@ -248,3 +248,13 @@ def test_a_late_copy_of_a_delivery_counts_again_in_its_open_windows_only(spark,
         land_events(inbox, (1, 0), (1, 1), (2, 700, "buy"))
         counts = count_item_events(spark, inbox, output, options=RUN_TO_END.ending_if(is_last))
     assert rows_of(counts) == [(1, ms(end), 2 if end < 700 else 4) for end in range(300, 3601, 300)]
+
+
+def test_a_restart_adds_up_an_items_views_from_the_few_state_rows_of_each_run(spark, inbox, output):
+    before = [(item, 0) for item in range(1000)] + [(7, 300)]
+    after = [(item, 310) for item in range(995, 2000)]
+    land_events(inbox, *before)
+    assert rank_item_events(spark, inbox, output).count() == 5
+    assert state(spark, output, "ranking").count() == 11 + 12
+    land_events(inbox, *after)
+    assert rows_of(rank_item_events(spark, inbox, output, options=RUN_TO_END)) == expected_board(before + after)
