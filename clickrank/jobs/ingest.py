@@ -9,6 +9,7 @@ from clickrank.operators.parsing import LineParser, parse_access_lines, parse_be
 from clickrank.sources.logs import stream_lines
 from clickrank.sources.topics import Topic
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
+from clickrank.streaming.tuning import unsorted_writes
 
 
 def ingest_behavior_files(
@@ -38,4 +39,5 @@ def _ingest_files(
     job = StreamJob(spark, output_folder, options)
     events = job.parse(stream_lines(spark, input_folder, options.batch_limit), parser)
     job.append("events", by_date(events), partition_by=["event_date"])
-    return job.run().table("events")
+    with unsorted_writes(spark):
+        return job.run().table("events")
