@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from clickrank.functions.epoch import interval_text, millis
+from clickrank.operators.partitions import partitions_for
 from clickrank.operators.windows import SlidingWindow
 
 # The condition mentions ts so that, on a stream, it stays behind the watermark and every behavior advances time.
@@ -18,6 +19,40 @@ WHERE CASE WHEN behavior = 'pv' AND item_id IS NOT NULL THEN ts END IS NOT NULL
 GROUP BY item_id, window(ts, '{size}', '{slide}')
 """
 
+# The same counts for a table, without copying each view into each of its windows. The views of a span raise an item's
+# count at their first window and lower it after their last, so a running sum gives its runs of windows with one count.
+COUNT_STORED_VIEWS = """
+WITH views AS (
+    SELECT item_id, unix_millis(ts) AS ts_ms
+    FROM {events}
+    WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL
+),
+spans AS (
+    SELECT /*+ REPARTITION({partitions:d}, item_id) */
+        item_id,
+        ts_ms - pmod(ts_ms - {size_ms:d}L, {slide_ms:d}L) + {slide_ms:d}L AS first_end_ms,
+        ts_ms - pmod(ts_ms, {slide_ms:d}L) + {size_ms:d}L AS last_end_ms,
+        count(*) AS cnt
+    FROM views
+    GROUP BY ALL
+),
+steps AS (
+    SELECT item_id, stack(2, first_end_ms, cnt, last_end_ms + {slide_ms:d}L, -cnt) AS (first_end_ms, gain)
+    FROM spans
+),
+runs AS (
+    SELECT
+        item_id,
+        first_end_ms,
+        lead(first_end_ms) OVER (PARTITION BY item_id ORDER BY first_end_ms) - {slide_ms:d}L AS last_end_ms,
+        sum(gain) OVER (PARTITION BY item_id ORDER BY first_end_ms ROWS UNBOUNDED PRECEDING) AS cnt
+    FROM steps
+)
+SELECT item_id, cnt, explode(sequence(first_end_ms, last_end_ms, {slide_ms:d}L)) AS window_end_ms
+FROM runs
+WHERE first_end_ms <= last_end_ms AND cnt > 0
+"""
+
 # The same counts from one group per item and period, which has a counter for each window that starts in the period.
 COUNT_VIEWS_BY_PERIOD = """
 SELECT item_id, cnt, unix_millis(period.start) + position * {slide_ms:d}L + {size_ms:d}L AS window_end_ms
@@ -79,9 +114,14 @@ def named_view(frame: DataFrame, label: str) -> Iterator[str]:
 
 def count_views_in_sql(events: DataFrame, window: SlidingWindow) -> DataFrame:
     """``item_id``, ``cnt`` and ``window_end_ms`` for a table or stream of behavior events."""
+    spark, size, slide = events.sparkSession, window.size, window.slide
     with named_view(events.select("item_id", "behavior", "ts"), "behavior_events") as name:
-        statement = COUNT_VIEWS.format(events=name, size=interval_text(window.size), slide=interval_text(window.slide))
-        return events.sparkSession.sql(statement)
+        if events.isStreaming:
+            return spark.sql(COUNT_VIEWS.format(events=name, size=interval_text(size), slide=interval_text(slide)))
+        partitions = partitions_for(spark, events.count() * window.overlap)
+        return spark.sql(
+            COUNT_STORED_VIEWS.format(events=name, partitions=partitions, size_ms=millis(size), slide_ms=millis(slide))
+        )
 
 
 def count_views_by_period_in_sql(events: DataFrame, window: SlidingWindow, period: timedelta) -> DataFrame:
