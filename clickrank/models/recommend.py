@@ -9,6 +9,7 @@ from clickrank.functions.epoch import HOUR, epoch_ms, period_number
 from clickrank.operators.hits import with_values
 from clickrank.operators.joins import lookup, lookup_stored
 from clickrank.operators.ordered import row_numbers, with_range_bucket
+from clickrank.operators.partitions import partitions_for
 from clickrank.operators.ranking import DEFAULT_N, top_n
 from clickrank.storage.workspace import materialize
 
@@ -99,17 +100,21 @@ def _best_unseen(visits: DataFrame, shelves: DataFrame, seen: DataFrame, n: int)
     ordered = row_numbers(sortable, per=["shelf"], chunk=["deficit", "bucket"], order=["item_id"])
     positions = materialize(ordered.select("shelf", F.col("row_num").alias("position"), "item_id", "weight"))
 
-    depth = F.col("seen_cnt") + n
+    visits, depth = materialize(visits), F.col("seen_cnt") + n
+    look_cnt = visits.agg(F.sum(depth)).first()[0] or 0
+    partitions = partitions_for(visits.sparkSession, look_cnt + seen.count())
     last = F.least(F.col("start") + (_POSITIONS_PER_ROW - 1), depth)
     looks = (
         visits.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
-        .repartition("user_id", "start")
+        .repartition(partitions, "user_id", "start")
         .withColumn("position", F.explode(F.sequence("start", last)))
     )
     score = (F.col("weight") * F.col("pull")).alias("score")
     offers = lookup_stored(looks, positions, ["shelf", "position"]).select("user_id", "item_id", score)
     unseen = (
         offers.unionByName(seen, allowMissingColumns=True)
+        # A user and item have at most three rows, so grouping them before the shuffle would only fill memory.
+        .repartition(partitions, "user_id", "item_id")
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("seen"))
         .where(~F.col("seen"))
