@@ -68,7 +68,7 @@ def match_purchases(
     matcher = PurchaseMatcher(lookback, settle_every=job.release_every() or lookback)
     job.require_unchanged(lookback=lookback, settle_every=matcher.settle_every)
     events = job.watermarked(BEHAVIOR_EVENTS.stream(spark, input_folder, options.batch_limit), delay)
-    job.append_finished("purchases", matcher.settled(events), matcher.matches)
+    job.append_finished("purchases", matcher.settled(events), matcher.matches, rereads=True)
     return job.run().table("purchases")
 
 

@@ -1,7 +1,7 @@
 """Matching purchases with the views that led up to them.
 
 A stream-to-stream join would pair every purchase with every earlier view, and send a busy user and item to one task.
-Here events wait in the state store under their own time instead, and are matched by running counts when they leave it.
+Here events wait in the state store in bundles instead, and are matched by running counts when they leave it.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clickrank.functions.epoch import HOUR, interval_text, millis, period_number
 from clickrank.operators.hits import BUY, VIEW
 from clickrank.operators.ordered import count_in_range
+from clickrank.operators.windows import FIRST, LAST, SlidingWindow
+from clickrank.streaming.bundles import BUNDLE, bundle, unbundle
 from clickrank.streaming.windows import keep_behind_watermark
 
 
@@ -27,32 +29,41 @@ class PurchaseMatcher:
     settle_every: timedelta = HOUR
 
     def settled(self, events: DataFrame) -> DataFrame:
-        """An append stream of each period's purchases together with every view that could match one of them."""
-        period = F.window("ts", interval_text(self.lookback + self.settle_every), interval_text(self.settle_every))
+        """An append stream of bundles: each period's purchases, and every view that could match one of them."""
+        periods = SlidingWindow(self.lookback + self.settle_every, self.settle_every)
+        period = F.window("ts", interval_text(periods.size), interval_text(periods.slide))
         relevant = F.col("behavior").isin(VIEW, BUY) & F.isnotnull("user_id") & F.isnotnull("item_id")
-        is_view = F.col("behavior") == VIEW
+        time_ms, start_ms = F.unix_millis("ts").alias("time_ms"), F.unix_millis("window.start")
+        moments = keep_behind_watermark(events, relevant).select(
+            "user_id", "item_id", time_ms, (F.col("behavior") == VIEW).alias("is_view"), "ts", *periods.span()
+        )
         return (
-            keep_behind_watermark(events, relevant)
-            .select(period, "user_id", "item_id", F.unix_millis("ts").alias("time_ms"), "behavior")
-            .where(is_view | (F.col("time_ms") >= F.unix_millis("window.start") + millis(self.lookback)))
-            .groupBy("window", "user_id", "item_id", "time_ms")
-            .agg(F.bool_or(is_view).alias("viewed"), F.bool_or(~is_view).alias("bought"))
+            bundle(moments, shared=[FIRST, LAST, "is_view"])
+            .select(period, time_ms, "is_view", BUNDLE)
+            .where(F.col("is_view") | (F.col("time_ms") >= start_ms + millis(self.lookback)))
+            .groupBy("window", "is_view", BUNDLE)
+            .count()
+            .select(start_ms.alias("period"), "is_view", BUNDLE)
         )
 
     def matches(self, batch: DataFrame) -> DataFrame:
-        """One row per purchase in a micro-batch of ``settled``.
+        """One row per purchase in a micro-batch of ``settled``, which is read more than once.
 
         A user's events on an item are put in order one lookback at a time, with the views of the lookback before.
+        Most views have no purchase in their own lookback or the next, and are left out first.
         """
-        own = period_number(F.col("time_ms"), self.lookback)
-        first = period_number(F.unix_millis("window.start"), self.lookback) + 1
-        last = period_number(F.unix_millis("window.end") - 1, self.lookback)
-        timeline = Window.partitionBy("user_id", "item_id", "stretch", "window").orderBy("time_ms")
+        own, pair = period_number(F.col("time_ms"), self.lookback), ["user_id", "item_id", "period"]
+        views, purchases = unbundle(batch.where(F.col("is_view"))), unbundle(batch.where(~F.col("is_view")))
+        reached = purchases.select(*pair, F.explode(F.array(own - 1, own)).alias("stretch")).distinct()
+        near = views.withColumn("stretch", own).join(reached.hint("merge"), [*pair, "stretch"], "left_semi")
+        timeline = Window.partitionBy(*pair, "stretch").orderBy("time_ms")
         view_cnt = count_in_range(F.col("viewed"), timeline, -millis(self.lookback), 1)
         last_view_ms = F.max(F.when(F.col("viewed"), F.col("time_ms"))).over(timeline)
         return (
-            batch.withColumn("stretch", F.explode(F.array(own, own + 1)))
-            .where(F.col("stretch").between(first, last))
+            purchases.unionByName(near.drop("stretch"))
+            .groupBy(*pair, "time_ms")
+            .agg(F.bool_or("is_view").alias("viewed"), F.bool_or(~F.col("is_view")).alias("bought"))
+            .withColumn("stretch", F.explode(F.array(own, own + 1)))
             .withColumns({"view_cnt": view_cnt, "last_view_ms": F.when(view_cnt > 0, last_view_ms)})
             .where(F.col("bought") & (F.col("stretch") == own))
             .select("user_id", "item_id", F.col("time_ms").alias("buy_ms"), "view_cnt", "last_view_ms")

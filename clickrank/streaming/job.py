@@ -20,6 +20,7 @@ from clickrank.sources.tables import file_stream
 from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VERSION, Version, VersionedFolder
+from clickrank.storage.workspace import cached
 from clickrank.streaming.tuning import stream_settings
 
 logger = logging.getLogger(__name__)
@@ -139,15 +140,20 @@ class StreamJob:
         rows: DataFrame,
         finish: Callable[[DataFrame], DataFrame],
         announce: Callable[[DataFrame], None] | None = None,
+        rereads: bool = False,
     ) -> None:
         """Append ``finish(batch)`` for each micro-batch, for steps such as ranking that only batches support.
 
-        ``announce`` is called with the new rows once they are stored, and never twice for the same rows.
+        ``announce`` is called with the new rows once they are stored, and never twice for the same rows. If
+        ``finish`` ``rereads`` its batch, that is taken from the state store once and cached.
         """
         schema = finish(rows).schema
 
         def write(batch: DataFrame, draft: Version) -> None:
-            finish(batch).write.parquet(draft.path)
+            with ExitStack() as held:
+                if rereads:
+                    held.enter_context(cached(batch)).count()
+                finish(batch).write.parquet(draft.path)
 
         def on_commit(batch_id: int) -> None:
             if announce:

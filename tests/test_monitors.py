@@ -51,3 +51,12 @@ def test_frequent_pages_are_found_among_more_urls_than_the_state_can_hold(spark,
     assert rows_of(pages, "url", "hour_request_cnt") == [("/hot", 30_000), ("/one-percent", 30_000)]
     estimates = dict(rows_of(pages, "url", "est_cnt"))
     assert 0 <= estimates["/hot"] - 1560 <= 150 and 0 <= estimates["/one-percent"] - 300 <= 150
+
+
+def test_views_wait_for_purchases_in_few_state_rows(spark, inbox, output):
+    land(inbox, "behavior_events", [event(1, seconds, user=seconds % 100) for seconds in range(1000)])
+    match_purchases(spark, inbox, output)
+    assert spark.read.format("statestore").load(f"{output}/progress/purchases").count() == 2
+    land(inbox, "behavior_events", [event(1, 4100, "buy", user=user) for user in (0, 100)])
+    matches = match_purchases(spark, inbox, output, options=RUN_TO_END)
+    assert rows_of(matches) == [(0, 1, ms(4100), 5, ms(900)), (100, 1, ms(4100), 0, None)]
