@@ -24,6 +24,7 @@ from clickrank.sources.topics import Topic
 from clickrank.storage.versions import VERSION, Version
 from clickrank.storage.workspace import materialize
 from clickrank.streaming.job import CATCH_UP, StreamJob, StreamOptions
+from clickrank.streaming.tuning import adaptive_shuffles
 from clickrank.streaming.windows import WindowCounter
 
 # Behavior events are sent in time order; web servers log a request up to a minute after it began.
@@ -171,10 +172,11 @@ def serve_counts(job: StreamJob, events: DataFrame, window: SlidingWindow, n: in
     closed, counts, rankings = counter.closed(events), job.store("counts"), job.store("ranking")
 
     def write(batch: DataFrame, draft: Version) -> None:
-        finished = materialize(counter.counts(batch), draft.path)
-        if not rankings.has(draft.number):
-            with rankings.commit(draft.number) as ranking:
-                rank_counts_in_sql(finished, n, stored=True).write.parquet(ranking.path)
+        with adaptive_shuffles(job.spark, batch):
+            finished = materialize(counter.counts(batch), draft.path)
+            if not rankings.has(draft.number):
+                with rankings.commit(draft.number) as ranking:
+                    rank_counts_in_sql(finished, n, stored=True).write.parquet(ranking.path)
 
     @cache
     def expose_folder() -> None:

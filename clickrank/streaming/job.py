@@ -21,7 +21,7 @@ from clickrank.storage.files import Files
 from clickrank.storage.settings import require_unchanged
 from clickrank.storage.versions import VERSION, Version, VersionedFolder
 from clickrank.storage.workspace import cached
-from clickrank.streaming.tuning import stream_settings
+from clickrank.streaming.tuning import adaptive_shuffles, stream_settings
 
 logger = logging.getLogger(__name__)
 
@@ -150,7 +150,7 @@ class StreamJob:
         schema = finish(rows).schema
 
         def write(batch: DataFrame, draft: Version) -> None:
-            with ExitStack() as held:
+            with adaptive_shuffles(self.spark, batch), ExitStack() as held:
                 if rereads:
                     held.enter_context(cached(batch)).count()
                 finish(batch).write.parquet(draft.path)
