Shuffle a stream's counts before repeating them per window

Symptom: stream_closed_top_pages wrote and read 104 MB of shuffle for 17 MB of requests.
Evidence: Each bundle of counts was copied into its 12 windows and the copies were scattered: 47 MB went into the state and 44 MB came out of it.
Fix: Shuffle a bundle first and keep its windows in one state partition, where they merge before the next shuffle. Bundled jobs turn off Spark's internal useStrictDistribution for this and add up state rows wherever they lie. Saved progress still resumes, but only new jobs get the saving.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 860 s, shuffle 1.31 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1582 -> 1461 s, shuffle 7.37 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 862 -> 870 s, shuffle 1.14 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -207,6 +207,8 @@ def append_ranking(
 def _counter(job: StreamJob, hits: Hits, window: SlidingWindow, identity: Sequence[str]) -> WindowCounter:
     counter = WindowCounter(hits, window, job.release_every(), identity)
     job.require_unchanged(keys=[hits.key, *identity], size=window.size, slide=window.slide, period=counter.period)
+    if counter.is_bundled:
+        job.declare_state_additive()
     return counter
 
 

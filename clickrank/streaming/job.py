@@ -83,6 +83,7 @@ class StreamJob:
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._feeders: list[str] = []
         self._markers: str | None = None
+        self._additive_state = False
         self._unused_options = {name for name in ("release_every", "max_clock_lead") if getattr(options, name)}
 
     def identity(self) -> str:
@@ -96,6 +97,10 @@ class StreamJob:
         """Refuse to go on from state that was built with other ``settings``, since it would be misread."""
         require_unchanged(self.spark, self._folder, **settings)
 
+    def declare_state_additive(self) -> None:
+        """Promise that state rows with equal keys are added up, so that they may lie in any partition."""
+        self._additive_state = True
+
     def release_every(self) -> timedelta | None:
         """That option, for a job that honours it. A job that never asks refuses to run with it."""
         self._unused_options.discard("release_every")
@@ -252,7 +257,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if long_running else {"availableNow": True}
         with ExitStack() as running:
             queries = []
-            with stream_settings(self.spark, long_running):
+            with stream_settings(self.spark, long_running, self._additive_state):
                 for name in names:
                     writer = self._writers[name].trigger(**trigger)
                     queries.append(writer.option("checkpointLocation", f"{self._folder}/progress/{name}").start())

@@ -25,6 +25,9 @@ _EVERY_RUN = {
 _LONG_RUN = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 # A backlog creates and evicts far more state than it leaves. The next run should load the rest, not replay it all.
 _BOUNDED_RUN = {"spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true"}
+# Rows that were shuffled by part of their state key are not shuffled again. Spark keeps this setting internal, since
+# a later run with another plan may then start a second row for a key. It is safe only where such rows are added up.
+_ADDITIVE_STATE = {"spark.sql.streaming.statefulOperator.useStrictDistribution": "false"}
 
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 # Shuffled counts take a few bytes each, and are multiplied before they are sorted.
@@ -37,9 +40,11 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def stream_settings(spark: SparkSession, long_running: bool) -> Iterator[None]:
+def stream_settings(spark: SparkSession, long_running: bool, additive_state: bool = False) -> Iterator[None]:
     """Apply the settings for one block. A streaming query copies the session's settings when it starts."""
     defaults = _EVERY_RUN | (_LONG_RUN if long_running else _BOUNDED_RUN)
+    if additive_state:
+        defaults |= _ADDITIVE_STATE
     if on_one_machine(spark):
         # Each partition has a state store of its own, and adaptive execution cannot merge them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

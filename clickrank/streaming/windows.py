@@ -50,6 +50,9 @@ class WindowCounter:
     def closed(self, events: DataFrame) -> DataFrame:
         """An append stream of what the closed windows of a watermarked stream held, for ``counts`` or ``ranking``."""
         window, key = self.window, self.hits.key
+        hits = keep_behind_watermark(events, self.hits.condition())
+        if self.is_bundled:
+            return _closed_bundles(bundle(hits.select(key, "ts", *window.span()), shared=[FIRST, LAST]), window)
         group = F.window("ts", interval_text(window.reach(self.period)), interval_text(self.period))
         first = window.last_started_by(F.unix_millis("window.start"))
         last = first + (window.slides_in(self.period) - 1)
@@ -57,14 +60,6 @@ class WindowCounter:
         if self.period > window.slide:
             state_key += [FIRST, LAST]
             first, last = F.greatest(FIRST, first), F.least(LAST, last)
-        hits = keep_behind_watermark(events, self.hits.condition())
-        if self._is_bundled:
-            return (
-                bundle(hits.select(key, "ts", *window.span()), shared=[FIRST, LAST])
-                .groupBy(group, FIRST, LAST, BUNDLE)
-                .agg(F.count("*").alias("copies"))
-                .select(F.struct(FIRST, LAST).alias("span"), BUNDLE, "copies", first.alias("number"))
-            )
         return (
             (self._without_repeats(hits) if self.identity else hits)
             .select("*", *window.span())
@@ -82,7 +77,8 @@ class WindowCounter:
         return rank_runs(self._runs(batch), self.hits.key, self.window, n)
 
     @property
-    def _is_bundled(self) -> bool:
+    def is_bundled(self) -> bool:
+        """Whether the state consists of bundles, whose rows are added up wherever they lie."""
         # Removing repeats shuffles the hits, after which they cannot be bundled.
         return self.period == self.window.slide and not self.identity
 
@@ -97,15 +93,40 @@ class WindowCounter:
         return identities.distinct().select(self.hits.key, ts)
 
     def _runs(self, batch: DataFrame) -> DataFrame:
-        if self._is_bundled:
+        if self.is_bundled:
             return merge_spans(_bundled_spans(batch), [self.hits.key])
         return merge_spans(batch, [self.hits.key]) if self.period > self.window.slide else batch
 
 
+def _closed_bundles(bundles: DataFrame, window: SlidingWindow) -> DataFrame:
+    """An append stream with a row per bundle and closed window: its ``number``, and the ``copies`` that reached it.
+
+    A bundle is shuffled before it is repeated for its windows. In a job that declares its state additive, these rows
+    stay in one partition, where ``_bundled_spans`` merges them again before its own shuffle.
+    """
+    # Spark forgets how rows are partitioned in ``F.window``, but not in ``explode``.
+    end_ms = window.end_ms(F.col("number"))
+    bounds = F.struct(F.timestamp_millis(end_ms - millis(window.size)), F.timestamp_millis(end_ms))
+    # This metadata has the watermark close a window at its end.
+    group = bounds.cast("struct<start:timestamp,end:timestamp>").alias("window", metadata=bundles.schema["ts"].metadata)
+    return (
+        bundles.repartition(FIRST, LAST, BUNDLE)
+        .withColumn("number", F.explode(F.sequence(FIRST, LAST)))
+        .select(group, FIRST, LAST, BUNDLE)
+        .groupBy("window", FIRST, LAST, BUNDLE)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("number", window.ending_at(F.unix_millis("window.end")))
+        .select(F.struct(FIRST, LAST).alias("span"), BUNDLE, "copies", "number")
+    )
+
+
 def _bundled_spans(batch: DataFrame) -> DataFrame:
     """Each key's spans, from opening a bundle once for all those of its windows that closed in this micro-batch.
 
-    A late copy of a bundle reaches only the later windows, so those with equally many ``copies`` are consecutive.
+    A late copy of a bundle misses only windows that closed in earlier micro-batches, so those of one micro-batch have
+    equally many ``copies``. They may have them in several rows, if the stream was partitioned anew between two runs.
     """
-    bundles = batch.groupBy("span", BUNDLE, "copies").agg(F.min("number").alias(FIRST), F.max("number").alias(LAST))
+    first, last = F.min("number"), F.max("number")
+    copies = F.call_function("div", F.sum("copies"), last - first + 1)
+    bundles = batch.groupBy("span", BUNDLE).agg(copies.alias("copies"), first.alias(FIRST), last.alias(LAST))
     return unbundle(bundles.drop("span")).withColumn("cnt", F.col("cnt") * F.col("copies")).drop("copies")
